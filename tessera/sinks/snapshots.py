@@ -1,0 +1,93 @@
+"""Keyed tables updated batch by batch, kept as one Parquet snapshot per committed batch.
+
+A streaming ``foreachBatch`` sink calls :meth:`SnapshotTable.merge_batch` with the
+batch's rows and its epoch id. The merge reads the latest snapshot committed before
+that epoch, combines it with the batch, writes ``snapshots/epoch=N`` and then records a
+commit marker ``commits/epoch=N``. A batch that is replayed after a failure rewrites the
+same snapshot from the same inputs, so the table neither loses nor double-counts rows.
+Readers take the snapshot of the highest committed epoch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MergeFn = Callable[[DataFrame | None, DataFrame], DataFrame]
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _snapshot_path(self, epoch: int) -> str:
+        return f"{self.root}/snapshots/epoch={epoch}"
+
+    def _commit_path(self, epoch: int) -> str:
+        return f"{self.root}/commits/epoch={epoch}"
+
+    def latest_epoch(self, before: int | None = None) -> int | None:
+        """Highest committed epoch (strictly below ``before`` when given)."""
+        try:
+            commits = self.spark.read.json(f"{self.root}/commits")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        if "epoch" not in commits.columns:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("epoch") < before)
+        row = commits.agg(F.max("epoch").alias("m")).first()
+        return None if row is None or row["m"] is None else int(row["m"])
+
+    def read(self, epoch: int | None = None) -> DataFrame | None:
+        """The snapshot of ``epoch``, or of the latest committed epoch; None when empty."""
+        epoch = self.latest_epoch() if epoch is None else epoch
+        if epoch is None:
+            return None
+        return self.spark.read.parquet(self._snapshot_path(epoch))
+
+    def merge_batch(self, batch: DataFrame, epoch: int, merge: MergeFn) -> None:
+        previous_epoch = self.latest_epoch(before=epoch)
+        previous = None if previous_epoch is None else self.read(previous_epoch)
+        merged = merge(previous, batch)
+        merged.write.mode("overwrite").parquet(self._snapshot_path(epoch))
+        (self.spark.range(1).select(F.lit(epoch).cast("bigint").alias("epoch"))
+         .write.mode("overwrite").json(self._commit_path(epoch)))
+
+
+def replace_by_key(keys: list[str]) -> MergeFn:
+    """Merge where a batch row replaces the stored row with the same key (running totals)."""
+    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if previous is None:
+            return batch
+        kept = previous.join(batch.select(*keys), on=keys, how="left_anti")
+        return kept.unionByName(batch)
+    return merge
+
+
+def latest_by_key(keys: list[str], order: list[str]) -> MergeFn:
+    """Merge where, per key, the row with the greatest ``order`` tuple wins, whichever
+    side it comes from. Deletion markers are kept as rows so that an older record
+    arriving later cannot bring a deleted key back; readers filter them out."""
+    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = batch if previous is None else previous.unionByName(batch)
+        return latest_rows(rows, keys, order)
+    return merge
+
+
+def latest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key, the row with the greatest ``order`` tuple.
+
+    Written as ``max`` over a struct that starts with the order columns, an ordinary
+    hash aggregate with a map-side partial step, so a key holding a third of the rows
+    is reduced before the shuffle instead of landing whole in one task.
+    """
+    others = [c for c in rows.columns if c not in keys and c not in order]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])
+    best = rows.groupBy(*keys).agg(F.max(packed).alias("__best"))
+    return best.select(*keys, *[F.col("__best")[c].alias(c) for c in order + others])
