@@ -85,22 +85,30 @@ class MergeableAggregate:
 
     ``buffer_schema`` and ``output_schema`` are DDL strings without the key columns.
     ``zero`` is one buffer row for an empty input (global aggregates only), so that no
-    input still yields one output row.
+    input still yields one output row. ``post`` is an optional last step as column
+    expressions over the finished rows, run in the JVM; use it where a value must not
+    pass through Arrow, which turns a floating-point NaN into null.
     """
 
     def __init__(self, buffer_schema: str, output_schema: str,
                  partial: Callable[[pd.DataFrame, list[str]], pd.DataFrame],
                  merge: Callable[[pd.DataFrame, list[str]], pd.DataFrame],
                  finish: Callable[[pd.DataFrame], pd.DataFrame],
-                 zero: dict | None = None):
+                 zero: dict | None = None,
+                 post: Callable[[DataFrame, list[str]], DataFrame] | None = None):
         self.buffer_schema = buffer_schema
         self.output_schema = output_schema
         self.partial = partial
         self.merge = merge
         self.finish = finish
         self.zero = zero
+        self.post = post
 
     def aggregate(self, df: DataFrame, keys: list[str] | None, inputs: list[str]) -> DataFrame:
+        result = self._aggregate(df, keys, inputs)
+        return self.post(result, list(keys or [])) if self.post else result
+
+    def _aggregate(self, df: DataFrame, keys: list[str] | None, inputs: list[str]) -> DataFrame:
         ship_package(df.sparkSession)
         keys = list(keys or [])
         key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema) if keys else ""
@@ -123,7 +131,7 @@ class MergeableAggregate:
             zero_row = df.sparkSession.createDataFrame([tuple(self.zero.values())], self.buffer_schema)
             partials = partials.unionByName(zero_row)
 
-        def merge_group(group_key, buffers: pd.DataFrame) -> pd.DataFrame:
+        def merge_group(group_key, buffers):
             merged = merge(buffers, keys)
             out = finish(merged)
             for name, value in zip(keys, group_key):
@@ -164,34 +172,34 @@ def _average_merge(buffers: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     return pd.DataFrame({c: [int(buffers[c].sum())] for c in _BUFFER})
 
 
-def _average_finish(output: str, rows_output: str | None):
-    def finish(buffers: pd.DataFrame) -> pd.DataFrame:
-        count = buffers["buffer_count"].astype("float64")
-        result = buffers["buffer_sum"].astype("float64") / count.where(count != 0)
-        out = pd.DataFrame({output: result.fillna(float("nan")).astype("float64")})
-        if rows_output:
-            out.insert(0, rows_output, buffers["buffer_rows"].astype("int64").to_numpy())
-        return out
-    return finish
+def _buffers_out(buffers: pd.DataFrame) -> pd.DataFrame:
+    return buffers[_BUFFER].astype("int64").reset_index(drop=True)
 
 
 def mergeable_average(value: str, output: str = "average", reject_nulls: bool = False,
                       rows_output: str | None = None) -> MergeableAggregate:
     """Average as a :class:`MergeableAggregate` with a (sum, count, rows) buffer.
 
-    The sum is exact (64-bit integers) and divided in floating point at the end, so a
-    group without values gives NaN. With ``reject_nulls`` a null value fails the job,
-    the typed form that reads whole records; otherwise nulls are skipped. With
+    The sum is exact (64-bit integers) and divided in floating point at the end, in the
+    JVM, so a group without values gives NaN. With ``reject_nulls`` a null value fails
+    the job, the typed form that reads whole records; otherwise nulls are skipped. With
     ``rows_output`` the number of rows of each group is returned as well.
     """
-    rows_ddl = f"{rows_output} bigint, " if rows_output else ""
+    def post(merged: DataFrame, keys: list[str]) -> DataFrame:
+        columns = [F.col(k) for k in keys]
+        if rows_output:
+            columns.append(F.col("buffer_rows").alias(rows_output))
+        columns.append(average_finish(F.col("buffer_sum"), F.col("buffer_count")).alias(output))
+        return merged.select(*columns)
+
     return MergeableAggregate(
         buffer_schema="buffer_sum bigint, buffer_count bigint, buffer_rows bigint",
-        output_schema=f"{rows_ddl}{output} double",
+        output_schema="buffer_sum bigint, buffer_count bigint, buffer_rows bigint",
         partial=_average_partial(value, reject_nulls),
         merge=_average_merge,
-        finish=_average_finish(output, rows_output),
+        finish=_buffers_out,
         zero={"buffer_sum": 0, "buffer_count": 0, "buffer_rows": 0},
+        post=post,
     )
 
 

@@ -20,7 +20,6 @@ from tessera.operators.messages import (
     live_keys,
     partition_offsets,
 )
-from tessera.operators.sketches import approx_distinct
 from tessera.runtime import fresh_path
 from tessera.sinks.snapshots import SnapshotTable, latest_by_key
 from tessera.sources.files import read_parquet, read_table
@@ -35,9 +34,10 @@ def messages(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     return read_table(spark, data_dir, MESSAGE_LOG, columns)
 
 
-def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message-log table replayed as a file stream."""
-    return replay_files(spark, data_dir, MESSAGE_LOG_SCHEMA, glob=f"{MESSAGE_LOG}.parquet",
+def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                   glob: str = f"{MESSAGE_LOG}.parquet") -> DataFrame:
+    """The message-log files of ``data_dir`` (those matching ``glob``) replayed as a stream."""
+    return replay_files(spark, data_dir, MESSAGE_LOG_SCHEMA, glob=glob,
                         max_files_per_trigger=max_files_per_trigger)
 
 
@@ -110,7 +110,8 @@ def compact_latest_per_key(spark: SparkSession, data_dir: str, table_root: str |
 
 def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                             watermark: str | None = None, timeout_s: float = 900.0) -> DataFrame:
+                             watermark: str | None = None, timeout_s: float = 900.0,
+                             glob: str = f"{MESSAGE_LOG}.parquet") -> DataFrame:
     """Ingest the message log as a stream into a Parquet table partitioned by topic,
     exactly once: repeated deliveries are dropped across batches by a streaming
     de-duplication on (topic, part_no, msg_offset), and the checkpoint plus the file
@@ -122,7 +123,7 @@ def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str |
     """
     out_path = out_path or fresh_path(spark, "messages-table")
     checkpoint = checkpoint or fresh_path(spark, "messages-table-checkpoint")
-    stream = message_stream(spark, data_dir, max_files_per_trigger)
+    stream = message_stream(spark, data_dir, max_files_per_trigger, glob)
     if watermark:
         unique = stream.withWatermark("msg_ts", watermark).dropDuplicates(RECORD_ID + ["msg_ts"])
     else:
