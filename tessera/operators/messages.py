@@ -45,13 +45,25 @@ def partition_offsets(records: DataFrame) -> DataFrame:
 
 def hourly_records(records: DataFrame) -> DataFrame:
     """Distinct records per topic and UTC hour of producer time, with keyed records and
-    payload bytes. Late records count in the hour of their own timestamp."""
-    distinct = distinct_records(records.select(*RECORD_ID, "msg_ts", "msg_key", "msg_value"))
-    hour = F.date_trunc("hour", F.col("msg_ts").cast("timestamp"))
-    return distinct.groupBy("topic", hour.alias("hour_start")).agg(
+    payload bytes. Late records count in the hour of their own timestamp.
+
+    Copies of a record are identical, so each record is first reduced to fixed-width
+    facts (hour, keyed, payload bytes) and de-duplicated with a hash aggregate on its id;
+    the binary key and payload never enter an aggregation buffer, which would force a
+    sort-based aggregate.
+    """
+    facts = records.select(
+        *RECORD_ID,
+        F.date_trunc("hour", F.col("msg_ts").cast("timestamp")).alias("hour_start"),
+        F.col("msg_key").isNotNull().cast("int").alias("keyed"),
+        byte_length("msg_value").alias("payload_bytes"))
+    distinct = facts.groupBy(*RECORD_ID).agg(
+        F.max("hour_start").alias("hour_start"), F.max("keyed").alias("keyed"),
+        F.max("payload_bytes").alias("payload_bytes"))
+    return distinct.groupBy("topic", "hour_start").agg(
         F.count("*").alias("records"),
-        F.count("msg_key").alias("keyed_records"),
-        F.sum(byte_length("msg_value")).cast("bigint").alias("payload_bytes"))
+        F.sum("keyed").cast("bigint").alias("keyed_records"),
+        F.sum("payload_bytes").cast("bigint").alias("payload_bytes"))
 
 
 def latest_per_key(records: DataFrame) -> DataFrame:

@@ -19,17 +19,16 @@ def gap_sessions(events: DataFrame, id_col: str, ts_col: str, gap_seconds: int)
     Instead of sorting every event of an id in one task (an id can hold a third of all
     events), time is cut into buckets of one gap. Two events in the same bucket are
     less than a gap apart, so only the first event of a bucket can start a session, and
-    it does exactly when the previous non-empty bucket of the id is not the one just
-    before it, or that bucket's last event is at least a gap earlier. The steps:
+    it does exactly when the id's previous non-empty bucket ended at least a gap
+    earlier (or there is none). The steps:
 
     1. ``groupBy(id, bucket)``: first and last timestamp and event count, a hash
        aggregate with a map-side partial step, so a hot id is reduced before the shuffle.
-    2. Join each bucket to the id's preceding bucket (``bucket - 1``), a one-to-one
-       equi-join, to flag session starts.
-    3. A running maximum of start buckets over each id's buckets, ordered by bucket,
-       names each bucket's session. This window sees one row per non-empty bucket,
-       bounded by the id's time span divided by the gap, not by its event count.
-    4. ``groupBy(id, session)`` sums the buckets into sessions.
+    2. One window per id ordered by bucket: ``lag`` gives the previous bucket's last
+       event, which flags session starts, and a running maximum of start buckets names
+       each bucket's session. The window sees one row per non-empty bucket, bounded by
+       the id's time span divided by the gap, not by its event count.
+    3. ``groupBy(id, session)`` sums the buckets into sessions, on the same partitioning.
 
     Output: ``id, session_start, session_end, duration_ms, num_events``.
     """
@@ -40,11 +39,11 @@ def gap_sessions(events: DataFrame, id_col: str, ts_col: str, gap_seconds: int)
     stamped = events.select(F.col(id_col).alias("id"), ms.alias("ms"))
     buckets = stamped.groupBy("id", F.floor(F.col("ms") / gap_ms).alias("bucket")).agg(
         F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"), F.count("*").alias("events"))
-    previous = buckets.select(
-        "id", (F.col("bucket") + 1).alias("bucket"), F.col("last_ms").alias("prev_last_ms"))
-    flagged = buckets.join(previous, on=["id", "bucket"], how="left").withColumn(
-        "starts", F.col("prev_last_ms").isNull() | (F.col("first_ms") - F.col("prev_last_ms") >= gap_ms))
-    running = Window.partitionBy("id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy("id").orderBy("bucket")
+    previous_last = F.lag("last_ms").over(ordered)
+    flagged = buckets.withColumn(
+        "starts", previous_last.isNull() | (F.col("first_ms") - previous_last >= gap_ms))
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
     labelled = flagged.withColumn("session", F.max(F.when(F.col("starts"), F.col("bucket"))).over(running))
     sessions = labelled.groupBy("id", "session").agg(
         F.min("first_ms").alias("start_ms"), F.max("last_ms").alias("end_ms"),

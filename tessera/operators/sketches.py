@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.runtime import ship_package
+from tessera.runtime import checkpoint_root, ship_package
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01, by: list[str] | None = None,
@@ -83,11 +83,14 @@ def heavy_hitters(items: DataFrame, col: str, support: float, error: float) -> D
     summaries = items.select(col).mapInPandas(summarise, summary_ddl)
     merged = summaries.groupBy("is_total", "item").agg(
         F.sum("counter").alias("counter"), F.sum("slack").alias("slack"), F.sum("rows").alias("rows"))
+    # The merged summaries hold at most k + 1 rows per input partition. They are
+    # checkpointed once to the shared checkpoint folder, so the input is scanned and
+    # summarised a single time; the global totals are then one small row.
+    checkpoint_root(items.sparkSession)
+    merged = merged.checkpoint(eager=True)
     totals = merged.where("is_total").agg(
-        F.sum("slack").alias("total_slack"), F.sum("rows").alias("total_rows")).withColumn("__one", F.lit(1))
-    candidates = merged.where(~F.col("is_total")).withColumn("__one", F.lit(1))
-    # ``totals`` is a global aggregate: exactly one row, so broadcasting it is safe.
-    joined = candidates.join(F.broadcast(totals), on="__one")
-    estimate = (F.col("counter") + F.col("total_slack")).cast("bigint")
-    return (joined.where(estimate > F.lit(support) * F.col("total_rows"))
+        F.coalesce(F.sum("slack"), F.lit(0)).alias("slack"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
+    threshold = support * float(totals["rows"])
+    estimate = (F.col("counter") + F.lit(int(totals["slack"]))).cast("bigint")
+    return (merged.where(~F.col("is_total") & (estimate > F.lit(threshold)))
             .select(F.col("item"), estimate.alias("count_estimate")))
