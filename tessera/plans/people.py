@@ -73,6 +73,25 @@ def read_quarantine(spark: SparkSession, ingest_path: str) -> DataFrame:
         "line_id", "raw_value", "error")
 
 
+def people_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid people JSON lines: ``line_id, raw_value, error``. ``error`` is 'not a JSON
+    object with a name' for empty, truncated or non-object lines and objects without a
+    ``name``, and 'name is not a JSON string' when ``name`` holds another JSON value."""
+    parsed = parse_people_json(people_json(spark, data_dir), keep=["line_id"], fields=["name"])
+    return parsed.where(~F.col("valid")).select("line_id", "raw_value", "error")
+
+
+PEOPLE_QUARANTINE_SQL = f"""
+SELECT line_id, value AS raw_value,
+       CASE WHEN coalesce(try(json_type(value)), '') <> 'OBJECT' THEN 'not a JSON object with a name'
+            WHEN try(json_type(value, '$.name')) IS NULL THEN 'not a JSON object with a name'
+            ELSE 'name is not a JSON string' END AS error
+FROM person_json
+WHERE coalesce(try(json_type(value)), '') <> 'OBJECT'
+   OR coalesce(try(json_type(value, '$.name')), '') <> 'VARCHAR'
+"""
+
+
 def people_age_plus_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, name, age_plus_one``; a null age stays null."""
     people = clean_people_json(people_json(spark, data_dir), keep=["line_id"], fields=["name", "age"])
@@ -158,6 +177,29 @@ WHERE regexp_matches(age_text, '^[+-]?[0-9]+$')
 """
 
 
+def rejected_name_age_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'name, age' lines that fail strict parsing: ``line_id, raw_value, error``."""
+    rows = teenager_rows(spark, data_dir)
+    return rows.where(~F.col("valid")).select("line_id", "raw_value", "error")
+
+
+REJECTED_NAME_AGE_LINES_SQL = """
+WITH parts AS (
+  SELECT line_id, value, string_split(value, ',') AS p FROM person_lines),
+checked AS (
+  SELECT line_id, value,
+         len(p) >= 2 AND len(list_filter(p[2:], lambda x: x <> '')) > 0 AS present,
+         regexp_replace(p[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS age_text
+  FROM parts)
+SELECT line_id, value AS raw_value,
+       CASE WHEN NOT present THEN 'no age field'
+            WHEN NOT regexp_matches(age_text, '^[+-]?[0-9]+$') THEN 'age is not an integer'
+            ELSE 'age is outside the 32-bit range' END AS error
+FROM checked
+WHERE NOT present OR NOT regexp_matches(age_text, '^[+-]?[0-9]+$') OR TRY_CAST(age_text AS INTEGER) IS NULL
+"""
+
+
 def people_dynamic_fields(spark: SparkSession, data_dir: str, field_names: str = "name age") -> DataFrame:
     """Delimited lines under field names given at run time (space-separated), every
     field a nullable string: ``line_id, <fields...>``."""

@@ -27,6 +27,8 @@ CASES = [
     (text.explode_timed_tokens, text.EXPLODE_TIMED_TOKENS_SQL),
     (text.hit_rate, text.HIT_RATE_SQL),
     (people.people_json_ingest, people.PEOPLE_JSON_INGEST_SQL),
+    (people.people_quarantine, people.PEOPLE_QUARANTINE_SQL),
+    (people.rejected_name_age_lines, people.REJECTED_NAME_AGE_LINES_SQL),
     (people.people_age_plus_one, people.PEOPLE_AGE_PLUS_ONE_SQL),
     (people.people_older_than, people.PEOPLE_OLDER_THAN_SQL),
     (people.people_count_by_age, people.PEOPLE_COUNT_BY_AGE_SQL),
