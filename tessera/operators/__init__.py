@@ -26,6 +26,14 @@ from tessera.operators.people import (
     parse_people_csv_lines,
     parse_people_json,
 )
+from tessera.operators.schemas import (
+    conform,
+    generate_range,
+    infer_json_schema,
+    keyed_records,
+    parse_json_strings,
+    rename_columns,
+)
 from tessera.operators.sessions import gap_sessions, session_updates
 from tessera.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tessera.operators.udf import filter_values, flat_map_rows, java_space_split, map_values
@@ -37,6 +45,7 @@ __all__ = [
     "approx_quantiles",
     "average_finish",
     "clean_people_json",
+    "conform",
     "count_matching_lines",
     "decode_messages",
     "distinct_records",
@@ -44,9 +53,12 @@ __all__ = [
     "filter_values",
     "flat_map_rows",
     "gap_sessions",
+    "generate_range",
     "heavy_hitters",
     "hit_rate",
     "hourly_records",
+    "infer_json_schema",
+    "keyed_records",
     "java_space_split",
     "latest_per_key",
     "line_profile",
@@ -55,12 +67,14 @@ __all__ = [
     "matching_line_length",
     "mergeable_average",
     "parse_delimited_fields",
+    "parse_json_strings",
     "parse_name_age_lines",
     "parse_people_csv_lines",
     "parse_people_json",
     "partition_offsets",
     "reduce_values",
     "register_average_finish",
+    "rename_columns",
     "session_updates",
     "split_to_array",
     "sum_by_key",

@@ -6,6 +6,7 @@ from tessera.streaming.runner import (
     drain_and_stop,
     start_append_sink,
     start_batch_append_sink,
+    start_sink,
     start_snapshot_sink,
     wait_for_consumed,
     wait_until,
@@ -32,6 +33,7 @@ __all__ = [
     "socket_lines",
     "start_append_sink",
     "start_batch_append_sink",
+    "start_sink",
     "start_snapshot_sink",
     "timed_tokens",
     "wait_for_consumed",

@@ -32,6 +32,24 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def start_sink(result: DataFrame, output_mode: str, fmt: str = "console", checkpoint: str | None = None,
+               trigger: str | None = None, options: dict[str, str] | None = None,
+               name: str | None = None) -> StreamingQuery:
+    """Start a query into any sink format (``console`` with ``{"truncate": "false"}``,
+    ``memory`` for small interactive checks, ``parquet``, ...). ``trigger`` None keeps
+    Spark's default of starting each batch as soon as the previous one ends."""
+    writer = result.writeStream.outputMode(output_mode).format(fmt)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    if name:
+        writer = writer.queryName(name)
+    if trigger is not None:
+        writer = _trigger(writer, trigger)
+    return writer.start()
+
+
 def start_snapshot_sink(result: DataFrame, table_root: str, checkpoint: str, output_mode: str,
                         merge: MergeFn, trigger: str | None = "availableNow",
                         state_partitions: int | None = None, name: str | None = None) -> StreamingQuery:
