@@ -37,7 +37,14 @@ from tessera.operators.schemas import (
 from tessera.operators.sessions import gap_sessions, session_updates
 from tessera.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tessera.operators.udf import filter_values, flat_map_rows, java_space_split, map_values
-from tessera.operators.words import explode_tokens, split_to_array, token_totals, top_words, word_count
+from tessera.operators.words import (
+    explode_tokens,
+    sort_splitting_ties,
+    split_to_array,
+    token_totals,
+    top_words,
+    word_count,
+)
 
 __all__ = [
     "MergeableAggregate",
@@ -76,6 +83,7 @@ __all__ = [
     "register_average_finish",
     "rename_columns",
     "session_updates",
+    "sort_splitting_ties",
     "split_to_array",
     "sum_by_key",
     "sum_values",

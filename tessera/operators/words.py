@@ -40,6 +40,18 @@ def word_count(lines: DataFrame, text_col: str = "value", by: list[str] | None =
     return words.groupBy(*by, "word").count()
 
 
+def sort_splitting_ties(df: DataFrame, *keys) -> DataFrame:
+    """Global sort on ``keys`` whose equal keys may come in any order.
+
+    A seeded random tie-breaker is added as the last sort key, so the range partitioner
+    can cut a run of equal keys (a key holding a third of the rows) across several
+    tasks instead of sorting it in one. The tie-breaker is dropped after the sort, which
+    keeps the order.
+    """
+    ordered = df.withColumn("__tie", F.rand(17)).orderBy(*keys, F.col("__tie"))
+    return ordered.drop("__tie")
+
+
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words: ``rank, word, count``, ties by word in code-point order.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import bracketed_pair, key_value_label
 from tessera.operators.aggregates import sum_values as sum_of
+from tessera.operators.words import sort_splitting_ties
 from tessera.runtime import fresh_path
 from tessera.sinks.catalog import create_database, drop_table, save_table
 from tessera.sinks.files import write_json, write_lines, write_static_partition
@@ -54,7 +55,8 @@ KV_ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS rows FROM kv_pairs"
 def kv_small_keys_labeled(spark: SparkSession, data_dir: str, bound: int = 100) -> DataFrame:
     """Rows with ``foo < bound`` in ascending foo, labelled 'Key: k, Value: v'."""
     kept = kv_pairs(spark, data_dir).where(F.col("foo") < bound)
-    return kept.orderBy("foo").select("foo", key_value_label("foo", "bar").alias("label"))
+    labelled = kept.select("foo", key_value_label("foo", "bar").alias("label"))
+    return sort_splitting_ties(labelled, F.col("foo").asc())
 
 
 KV_SMALL_KEYS_LABELED_SQL = """
@@ -71,8 +73,9 @@ def kv_top_labels(spark: SparkSession, data_dir: str, bound: int = 100, k: int =
 
 
 def order_kv_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole table in ascending ``foo``, nulls first (a range-partitioned global sort)."""
-    return kv_pairs(spark, data_dir).orderBy(F.col("foo").asc_nulls_first())
+    """The whole table in ascending ``foo``, nulls first (a range-partitioned global sort
+    that can split a hot key over several tasks)."""
+    return sort_splitting_ties(kv_pairs(spark, data_dir), F.col("foo").asc_nulls_first())
 
 
 ORDER_KV_BY_KEY_SQL = KV_SQL

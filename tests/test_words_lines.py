@@ -113,3 +113,21 @@ def test_line_profile_per_file(spark):
     f1 = [v for f, v in PROSE if f == "f1"]
     assert got["f1"] == (len(f1), 2, sum(utf16_units(v) for v in f1), max(utf16_units(v) for v in f1))
     assert got["f3"][0] == 3 and got["f3"][1] == 0
+
+
+def test_sort_splitting_ties_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators import sort_splitting_ties
+    df = spark.range(0, 60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).when(F.col("id") % 3 == 1, F.lit(0)).otherwise(F.col("id")).alias("k"))
+    ordered = sort_splitting_ties(df, F.col("k").asc_nulls_first())
+    keys = [r.k for r in ordered.collect()]
+    assert keys == sorted(keys, key=lambda k: (k is not None, k))
+    # Small test data would otherwise be coalesced into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in ordered.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < 0.5 * 60000
