@@ -2,7 +2,6 @@ import math
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from tessera.operators import approx_distinct, approx_quantiles, heavy_hitters
 
