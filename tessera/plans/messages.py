@@ -25,7 +25,7 @@ from tessera.sinks.snapshots import SnapshotTable, latest_by_key
 from tessera.sources.files import read_parquet, read_table
 from tessera.streaming.queries import running_word_count
 from tessera.streaming.runner import await_finish, start_append_sink, start_snapshot_sink
-from tessera.streaming.sources import MESSAGE_LOG_SCHEMA, replay_files, replay_messages
+from tessera.streaming.sources import MESSAGE_LOG_SCHEMA, replay_messages, table_stream, table_stream_path
 
 MESSAGE_LOG = "msg_log"
 
@@ -35,10 +35,9 @@ def messages(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
 
 
 def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                   glob: str = f"{MESSAGE_LOG}.parquet") -> DataFrame:
-    """The message-log files of ``data_dir`` (those matching ``glob``) replayed as a stream."""
-    return replay_files(spark, data_dir, MESSAGE_LOG_SCHEMA, glob=glob,
-                        max_files_per_trigger=max_files_per_trigger)
+                   table: str = MESSAGE_LOG) -> DataFrame:
+    """The message-log table of ``data_dir`` replayed as a stream."""
+    return table_stream(spark, data_dir, table, MESSAGE_LOG_SCHEMA, max_files_per_trigger)
 
 
 def msg_partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def compact_latest_per_key(spark: SparkSession, data_dir: str, table_root: str |
 def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                              watermark: str | None = None, timeout_s: float = 900.0,
-                             glob: str = f"{MESSAGE_LOG}.parquet") -> DataFrame:
+                             table: str = MESSAGE_LOG) -> DataFrame:
     """Ingest the message log as a stream into a Parquet table partitioned by topic,
     exactly once: repeated deliveries are dropped across batches by a streaming
     de-duplication on (topic, part_no, msg_offset), and the checkpoint plus the file
@@ -123,7 +122,7 @@ def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str |
     """
     out_path = out_path or fresh_path(spark, "messages-table")
     checkpoint = checkpoint or fresh_path(spark, "messages-table-checkpoint")
-    stream = message_stream(spark, data_dir, max_files_per_trigger, glob)
+    stream = message_stream(spark, data_dir, max_files_per_trigger, table)
     if watermark:
         unique = stream.withWatermark("msg_ts", watermark).dropDuplicates(RECORD_ID + ["msg_ts"])
     else:
@@ -146,7 +145,7 @@ def stream_message_word_count(spark: SparkSession, data_dir: str, subscribe_type
     Returns the final table: ``word, count``."""
     table_root = table_root or fresh_path(spark, "message-word-count")
     checkpoint = checkpoint or fresh_path(spark, "message-word-count-checkpoint")
-    records = replay_messages(spark, data_dir, subscribe_type, topics, glob=f"{MESSAGE_LOG}.parquet",
+    records = replay_messages(spark, table_stream_path(data_dir, MESSAGE_LOG), subscribe_type, topics,
                               max_files_per_trigger=max_files_per_trigger)
     payloads = records.select(decode_utf8("value").alias("value"))
     counts = running_word_count(payloads)

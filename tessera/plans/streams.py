@@ -25,7 +25,7 @@ from tessera.streaming.runner import (
     wait_for_consumed,
     wait_until,
 )
-from tessera.streaming.sources import replay_files
+from tessera.streaming.sources import table_stream
 
 TIMED_LINES_SCHEMA = "value string, ts timestamp"
 PERSON_JSON_SCHEMA = "line_id bigint, value string"
@@ -33,8 +33,7 @@ PERSON_JSON_SCHEMA = "line_id bigint, value string"
 
 def timed_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The timed-lines table replayed as a stream of (value, timestamp)."""
-    stream = replay_files(spark, data_dir, TIMED_LINES_SCHEMA, glob="timed_lines.parquet",
-                          max_files_per_trigger=max_files_per_trigger)
+    stream = table_stream(spark, data_dir, "timed_lines", TIMED_LINES_SCHEMA, max_files_per_trigger)
     return stream.select("value", F.col("ts").alias("timestamp"))
 
 
@@ -234,8 +233,7 @@ def stream_people_json_ingest(spark: SparkSession, data_dir: str, table_path: st
     Returns the clean table (see :func:`read_people_stream_quarantine` for the rest)."""
     table_path = table_path or fresh_path(spark, "people-stream")
     checkpoint = checkpoint or fresh_path(spark, "people-stream-checkpoint")
-    arriving = replay_files(spark, data_dir, PERSON_JSON_SCHEMA, glob="person_json.parquet",
-                            max_files_per_trigger=max_files_per_trigger)
+    arriving = table_stream(spark, data_dir, "person_json", PERSON_JSON_SCHEMA, max_files_per_trigger)
     parsed = parse_people_json(arriving, keep=["line_id"], fields=["name", "age", "city", "state"])
     outcome = F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
     rows = parsed.select("line_id", "name", "age", "city", "state",

@@ -18,6 +18,8 @@ from tessera.streaming.sources import (
     replay_files,
     replay_messages,
     socket_lines,
+    table_stream,
+    table_stream_path,
 )
 
 __all__ = [
@@ -35,6 +37,8 @@ __all__ = [
     "start_batch_append_sink",
     "start_sink",
     "start_snapshot_sink",
+    "table_stream",
+    "table_stream_path",
     "timed_tokens",
     "wait_for_consumed",
     "wait_until",

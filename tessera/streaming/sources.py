@@ -75,17 +75,35 @@ def replay_files(spark: SparkSession, folder: str, schema: str, fmt: str = "parq
     return reader.load(folder)
 
 
+def table_stream_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir`` for a file stream.
+
+    The braces make the path a glob, and a file stream accepts a glob whether it
+    matches a single Parquet file or a folder of part files (a folder keeps being
+    listed, so files added to it later are picked up).
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay table ``name`` of ``data_dir`` as a stream under a declared schema."""
+    return replay_files(spark, table_stream_path(data_dir, name), schema,
+                        max_files_per_trigger=max_files_per_trigger)
+
+
 MESSAGE_LOG_SCHEMA = ("topic string, part_no int, msg_offset bigint, msg_ts timestamp, "
                       "msg_key binary, msg_value binary")
 
 
-def replay_messages(spark: SparkSession, folder: str, subscribe_type: str, topics: str,
+def replay_messages(spark: SparkSession, path: str, subscribe_type: str, topics: str,
                     glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay message-log files as a stream with Kafka's column names, selecting records
+    """Replay message-log files (a folder, or a path glob as from
+    :func:`table_stream_path`) as a stream with Kafka's column names, selecting records
     with the same ``assign`` / ``subscribe`` / ``subscribePattern`` rules as Kafka
     (a pattern must match the whole topic name)."""
     _check_subscription(subscribe_type, topics)
-    records = replay_files(spark, folder, MESSAGE_LOG_SCHEMA, glob=glob,
+    records = replay_files(spark, path, MESSAGE_LOG_SCHEMA, glob=glob,
                            max_files_per_trigger=max_files_per_trigger)
     if subscribe_type == "subscribe":
         chosen = F.col("topic").isin([t.strip() for t in topics.split(",") if t.strip()])

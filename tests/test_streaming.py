@@ -104,10 +104,11 @@ def test_stream_message_ingest_is_exactly_once_across_restarts(spark, scratch):
     out, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
     for i, chunk in enumerate([rows[:3], rows[2:]]):
         write_batch_file(spark, src, chunk, MESSAGE_SCHEMA, i)
-        os.replace(f"{src}/part-{i:03d}.parquet", f"{src}/msg_log-{i}.parquet")
-        stream_messages_to_table(spark, src, out_path=out, checkpoint=ckpt, glob="msg_log-*.parquet")
+        os.makedirs(f"{src}/msg_log.parquet", exist_ok=True)
+        os.replace(f"{src}/part-{i:03d}.parquet", f"{src}/msg_log.parquet/part-{i}.parquet")
+        stream_messages_to_table(spark, src, out_path=out, checkpoint=ckpt)
     # Run again from the same checkpoint: nothing new, nothing repeated.
-    result = stream_messages_to_table(spark, src, out_path=out, checkpoint=ckpt, glob="msg_log-*.parquet")
+    result = stream_messages_to_table(spark, src, out_path=out, checkpoint=ckpt)
     got = sorted((r.topic, r.part_no, r.msg_offset, r.msg_key, r.text) for r in result.collect())
     assert got == [
         ("t1", 0, 0, "k1", "hello world"), ("t1", 0, 1, "k2", None), ("t1", 1, 0, None, "no key"),
