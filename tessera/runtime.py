@@ -43,8 +43,12 @@ def unique_name(label: str) -> str:
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Session with the settings these jobs assume: UTC time zone, adaptive execution, no UI."""
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
+    """Session with the settings these jobs assume: UTC time zone, adaptive execution
+    with skew-join splitting, no UI. With ``rocksdb_state`` streaming state is kept in
+    RocksDB with changelog checkpointing, so running counts, windows and sessions that
+    outgrow the executor heap spill to local disk; for small state the default
+    in-memory store is faster."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -56,6 +60,10 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = (builder.config("spark.sql.streaming.stateStore.providerClass",
+                                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+                   .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     return builder.getOrCreate()
 
 

@@ -13,7 +13,8 @@ from tessera.sinks.snapshots import MergeFn, SnapshotTable
 
 def _with_state_partitions(spark: SparkSession, partitions: int | None, start: Callable[[], StreamingQuery]) -> StreamingQuery:
     """Start a query with ``partitions`` shuffle partitions (fixed into its checkpoint on
-    the first start, one state store each), restoring the session value afterwards."""
+    the first start, one state store each), restoring the session value afterwards.
+    The state store provider is the session's (see :func:`tessera.runtime.build_session`)."""
     if not partitions:
         return start()
     previous = spark.conf.get("spark.sql.shuffle.partitions")
