@@ -1,6 +1,6 @@
 """Column expressions used across the jobs."""
 
-from tessera.functions.binary import byte_length, decode_utf8, epoch_millis, hashed_unit_coordinate
+from tessera.functions.binary import byte_length, decode_utf8, epoch_millis, hashed_unit_coordinate, uniform_draw
 from tessera.functions.json import PERSON_JSON_SCHEMA, json_integral, json_string, parse_person, person_columns
 from tessera.functions.text import (
     bracketed_pair,
@@ -8,6 +8,7 @@ from tessera.functions.text import (
     is_blank,
     key_value_label,
     name_label,
+    parse_int,
     text_or_null_word,
     tokens,
     tokens_without_empty,
@@ -28,11 +29,13 @@ __all__ = [
     "json_string",
     "key_value_label",
     "name_label",
+    "parse_int",
     "parse_person",
     "person_columns",
     "text_or_null_word",
     "tokens",
     "tokens_without_empty",
     "trim_control",
+    "uniform_draw",
     "utf16_length",
 ]

@@ -38,3 +38,9 @@ def hashed_unit_coordinate(row_id, first_hex_digit: int) -> Column:
     digest = F.md5(as_column(row_id).cast("string"))
     word = F.conv(F.substring(digest, first_hex_digit + 1, 8), 16, 10).cast("bigint")
     return word.cast("double") / F.lit(2.0 ** 31) - F.lit(1.0)
+
+
+def uniform_draw(seed: int) -> Column:
+    """A uniform draw in [-1, 1) per row from ``rand(seed)``. Repeatable only for the
+    same partitioning; :func:`hashed_unit_coordinate` does not depend on it."""
+    return F.rand(seed) * 2.0 - 1.0

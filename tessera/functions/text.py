@@ -87,3 +87,17 @@ def bracketed_pair(first, second) -> Column:
 def name_label(name) -> Column:
     """'Name: x', with a null name written as 'null'."""
     return F.concat(F.lit("Name: "), text_or_null_word(name))
+
+
+def parse_int(text, strict: bool = True) -> Column:
+    """Text to a 32-bit integer, as ``Integer.parseInt``: an optional sign and decimal
+    digits within range. Strict mode fails the query on anything else (null stays
+    null); lenient mode gives null."""
+    text = as_column(text)
+    valid = text.rlike("^[+-]?[0-9]+$")
+    value = F.when(valid, text.try_cast("int"))
+    if not strict:
+        return value
+    return F.when(text.isNull(), F.lit(None).cast("int")).when(
+        value.isNotNull(), value).otherwise(
+        F.raise_error(F.concat(F.lit("not a 32-bit integer: "), text)).cast("int"))
