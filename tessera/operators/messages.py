@@ -54,7 +54,9 @@ def hourly_records(records: DataFrame) -> DataFrame:
     """
     facts = records.select(
         *RECORD_ID,
-        F.date_trunc("hour", F.col("msg_ts").cast("timestamp")).alias("hour_start"),
+        # Whole UTC hours from epoch seconds, whatever the session time zone.
+        F.timestamp_seconds(F.floor(F.unix_seconds(F.col("msg_ts").cast("timestamp")) / 3600) * 3600)
+        .alias("hour_start"),
         F.col("msg_key").isNotNull().cast("int").alias("keyed"),
         byte_length("msg_value").alias("payload_bytes"))
     distinct = facts.groupBy(*RECORD_ID).agg(

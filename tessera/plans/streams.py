@@ -200,7 +200,7 @@ def stream_session_expiry(spark: SparkSession, data_dir: str, timeout_ms: int =
     out_path = out_path or fresh_path(spark, "session-expiry")
     checkpoint = checkpoint or fresh_path(spark, "session-expiry-checkpoint")
     updates = session_updates(_session_events(spark, data_dir, None), "word", "ts", timeout_ms)
-    query = start_batch_append_sink(updates, out_path, checkpoint, "update", trigger="1 second",
+    query = start_batch_append_sink(updates, out_path, checkpoint, "update", trigger="500 milliseconds",
                                     state_partitions=spark.sparkContext.defaultParallelism)
 
     def all_expired() -> bool:
@@ -215,7 +215,7 @@ def stream_session_expiry(spark: SparkSession, data_dir: str, timeout_ms: int =
 
     try:
         wait_for_consumed(query)
-        wait_until(all_expired, deadline_s, poll_s=2.0)
+        wait_until(all_expired, deadline_s, poll_s=0.5)
     finally:
         query.stop()
     return read_parquet(spark, out_path).select("id", "duration_ms", "num_events", "expired")
