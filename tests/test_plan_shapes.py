@@ -76,7 +76,7 @@ def test_sessions_shuffle_twice_without_join(spark, data_root):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet="a \t", max_size=6), min_size=1, max_size=30))
-def test_tokens_match_python_reference(spark, lines):
+def test_tokens_match_python_split(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
     got = {r.i: r.t for r in df.select("i", tokens("v").alias("t")).collect()}
     assert all(got[i] == java_space_split(v) for i, v in enumerate(lines))
