@@ -19,13 +19,18 @@ JSON_LINES = [
     (11, '{"Name":"Hal","age":3}'),
     (12, '{"name":"Ivy","age":12345678901234567890}'),
     (13, '{"name":"Jo","age":-4}'),
+    (14, '{"name":null}'),
+    (15, '{"name":"Kai"} trailing'),
+    (16, ' {"name":"Lu"} '),
 ]
 
 
 def test_people_json_validity_and_integral_age(spark):
     df = spark.createDataFrame(JSON_LINES, "line_id long, value string")
     got = {r.line_id: r for r in parse_people_json(df, keep=["line_id"]).collect()}
-    assert {i for i, r in got.items() if r.valid} == {1, 2, 3, 4, 5, 6, 12, 13}
+    assert {i for i, r in got.items() if r.valid} == {1, 2, 3, 4, 5, 6, 12, 13, 16}
+    assert got[14].error == "name is not a JSON string"
+    assert got[15].error == "not a JSON object with a name"
     assert got[1].age == 30 and got[2].age == 30 and got[2].name == "  Bob  "
     assert got[3].age is None and got[4].age is None and got[5].age is None and got[12].age is None
     assert got[13].age == -4
