@@ -35,7 +35,7 @@ def kv_table_scan(spark: SparkSession, data_dir: str, database: str = "kv_store"
     """Save the table as ``database.table`` in the catalog (creating the database,
     replacing an older table) and read it back by its qualified name."""
     path = path or fresh_path(spark, "kv-table")
-    create_database(spark, database)
+    create_database(spark, database, location=fresh_path(spark, f"{database}-db"))
     drop_table(spark, f"{database}.{table}")
     save_table(kv_pairs(spark, data_dir), f"{database}.{table}", path)
     return read_qualified_table(spark, database, table)
