@@ -23,7 +23,7 @@ from tessera.sinks.catalog import drop_table, save_bucketed_table
 from tessera.sinks.files import write_parquet
 from tessera.sources.files import read_csv, read_parquet, read_table
 
-# DuckDB SQL for the validity rule and the integral-age rule, used by the reference queries.
+# DuckDB SQL for the validity rule and the integral-age rule, used by the SQL statements of results below.
 VALID_PERSON_SQL = ("json_valid(value) AND json_type(value) = 'OBJECT' "
                     "AND json_type(value, '$.name') = 'VARCHAR'")
 AGE_SQL = ("CASE WHEN json_type(value, '$.age') IN ('BIGINT', 'UBIGINT') "

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.binary import hashed_unit_coordinate
-from tessera.functions.text import contains_text
+from tessera.functions.text import contains_text, utf16_length
 from tessera.operators.aggregates import hit_rate as hit_rate_of
 from tessera.operators.lines import count_matching_lines as count_matching
 from tessera.operators.lines import line_profile
@@ -30,7 +30,7 @@ from tessera.runtime import fresh_path
 from tessera.sinks.files import write_key_value_lines
 from tessera.sources.files import read_table, read_text
 
-# The space tokeniser written in DuckDB SQL, for the reference queries below.
+# The space tokeniser written in DuckDB SQL, for the SQL statements of results below.
 TOKENS_SQL = ("CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] "
               "ELSE string_split(rtrim(value, ' '), ' ') END")
 # UTF-16 length in DuckDB SQL: code points plus one per character outside the BMP.
@@ -185,7 +185,6 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, support: float = 0.01
 def approx_line_length_quantiles(spark: SparkSession, data_dir: str,
                                  quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate quantiles of UTF-16 line length: ``q, length``."""
-    from tessera.functions.text import utf16_length
     lengths = lines_of(spark, data_dir).select(utf16_length("value").alias("length"))
     return approx_quantiles(lengths, "length", list(quantiles), value_name="length")
 

@@ -1,4 +1,4 @@
-"""Each job with a fixed result is compared with its reference SQL, run by DuckDB over
+"""Each job with a fixed result is compared with SQL stating the same result, run by DuckDB over
 the same tables, at the smallest scale and on the odd tables (nulls, repeats, repeated keys)."""
 
 import datetime
@@ -99,7 +99,7 @@ def duck(data_root):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, duck, scale, job, sql):
+def test_job_matches_its_sql(spark, data_root, duck, scale, job, sql):
     got = job(spark, os.path.join(data_root, scale)).collect()
     expected = duck[scale].sql(sql).fetchall()
     assert rows_of(got) == rows_of(expected)
