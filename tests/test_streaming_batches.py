@@ -76,3 +76,34 @@ def test_people_stream_lands_each_line_once_across_restarts(spark, scratch):
         (1, "Ann", 30, None), (3, "Cy", None, "Oslo")]
     quarantine = streams.read_people_stream_quarantine(spark, f"{scratch}/people").collect()
     assert [(r.line_id, r.raw_value) for r in quarantine] == [(2, '{"name":"Bo"')]
+
+
+def test_session_updates_across_batches(spark, scratch):
+    data = f"{scratch}/data"
+    schema = "value string, ts timestamp"
+    folder = f"{data}/timed_lines.parquet"
+    add_part(spark, folder, [("a", at(5)), ("a", at(8)), ("b", at(6))], schema, 0)
+    # An older event in a later batch raises the count but does not move the start.
+    add_part(spark, folder, [("a", at(1)), ("a", at(9))], schema, 1)
+    updates = streams.stream_session_updates(spark, data, timeout_ms=600_000, max_files_per_trigger=1,
+                                             out_path=f"{scratch}/u", checkpoint=f"{scratch}/c")
+    rows = sorted((r.id, r.duration_ms, r.num_events, r.expired) for r in updates.collect())
+    assert rows == [("a", 3000, 2, False), ("a", 4000, 4, False), ("b", 0, 1, False)]
+
+
+def test_exports_refuse_an_existing_folder(spark, scratch, data_root):
+    import pytest
+
+    from tessera.plans import keyvalue, people, text
+    folder = os.path.join(data_root, "sf0.001")
+    target = f"{scratch}/out"
+    text.word_count_export(spark, folder, out_path=target)
+    with pytest.raises(Exception):
+        text.word_count_export(spark, folder, out_path=target)
+    assert text.word_count_export(spark, folder, out_path=target, overwrite=True).count() > 0
+    keyvalue.export_kv_text(spark, folder, out_path=f"{scratch}/kv")
+    with pytest.raises(Exception):
+        keyvalue.export_kv_text(spark, folder, out_path=f"{scratch}/kv")
+    people.json_to_parquet(spark, folder, out_path=f"{scratch}/pq")
+    with pytest.raises(Exception):
+        people.json_to_parquet(spark, folder, out_path=f"{scratch}/pq")
