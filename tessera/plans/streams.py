@@ -15,7 +15,7 @@ from tessera.operators.people import parse_people_json
 from tessera.operators.sessions import gap_sessions, session_updates
 from tessera.plans.text import TOKENS_SQL
 from tessera.runtime import fresh_path
-from tessera.sinks.snapshots import SnapshotTable, replace_by_key
+from tessera.sinks.snapshots import PartitionedSnapshotTable, SnapshotTable, replace_by_key
 from tessera.sources.files import read_parquet, read_table
 from tessera.streaming.queries import running_word_count, timed_tokens, windowed_word_count
 from tessera.streaming.runner import (
@@ -137,16 +137,23 @@ def stream_windowed_count_watermark(spark: SparkSession, data_dir: str, window_s
     """Sliding-window counts in update mode with an event-time watermark: windows more
     than ``watermark`` behind the latest event time are finalised and their state
     freed, and rows arriving after that are dropped. Each batch's changed windows are
-    upserted into a table keyed by (window_start, window_end, word)."""
+    upserted into a table keyed by (window_start, window_end, word), partitioned by the
+    UTC day of the window start: a batch rewrites only the days it changed, and with the
+    watermark those are the recent ones."""
     table_root = table_root or fresh_path(spark, "watermarked-windows")
     checkpoint = checkpoint or fresh_path(spark, "watermarked-windows-checkpoint")
     lines = timed_line_stream(spark, data_dir, max_files_per_trigger)
     counts = windowed_word_count(lines, window_seconds, slide_seconds, watermark=watermark)
+    window_day = F.floor(F.unix_seconds(F.col("window_start")) / 86400)
     query = start_snapshot_sink(counts, table_root, checkpoint, "update",
                                 replace_by_key(["window_start", "window_end", "word"]),
-                                state_partitions=spark.sparkContext.defaultParallelism)
+                                state_partitions=spark.sparkContext.defaultParallelism,
+                                partition_key=window_day)
     await_finish(query, timeout_s)
-    return SnapshotTable(spark, table_root).read()
+    table = PartitionedSnapshotTable(spark, table_root, window_day).read()
+    if table is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, word string, count bigint")
+    return table.select("window_start", "window_end", "word", "count")
 
 
 def token_sessions_event_time(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:

@@ -12,9 +12,16 @@ from tessera.sinks.files import (
     write_text,
 )
 from tessera.sinks.jdbc import write_jdbc_options, write_jdbc_properties
-from tessera.sinks.snapshots import SnapshotTable, latest_by_key, latest_rows, replace_by_key
+from tessera.sinks.snapshots import (
+    PartitionedSnapshotTable,
+    SnapshotTable,
+    latest_by_key,
+    latest_rows,
+    replace_by_key,
+)
 
 __all__ = [
+    "PartitionedSnapshotTable",
     "SnapshotTable",
     "convert_format",
     "create_database",

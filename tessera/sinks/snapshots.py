@@ -12,27 +12,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MergeFn = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, commits: str = "commits"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commits = commits
 
     def _snapshot_path(self, epoch: int) -> str:
         return f"{self.root}/snapshots/epoch={epoch}"
 
     def _commit_path(self, epoch: int) -> str:
-        return f"{self.root}/commits/epoch={epoch}"
+        return f"{self.root}/{self.commits}/epoch={epoch}"
 
     def latest_epoch(self, before: int | None = None) -> int | None:
         """Highest committed epoch (strictly below ``before`` when given)."""
         try:
-            commits = self.spark.read.json(f"{self.root}/commits")
+            # Declared schema: no inference pass over the commit files.
+            commits = self.spark.read.schema("epoch bigint").json(f"{self.root}/{self.commits}")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -91,3 +93,72 @@ def latest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])
     best = rows.groupBy(*keys).agg(F.max(packed).alias("__best"))
     return best.select(*keys, *[F.col("__best")[c].alias(c) for c in order + others])
+
+
+class PartitionedSnapshotTable:
+    """A keyed table split into partitions by an integer expression of each row (for
+    example the hour of a window's start), where a batch rewrites only the partitions
+    it touches.
+
+    Layout: ``data/epoch=N/part_key=P`` holds partition P as written by batch N, and
+    ``manifests/epoch=N`` maps every partition to the epoch holding its current rows.
+    A batch reads the manifest committed before it, merges its rows into the current
+    rows of the touched partitions only, writes those under ``data/epoch=N`` and commits
+    the updated manifest. Untouched partitions are never rewritten, so a table that
+    grows with time costs each batch only what the batch changes. A replayed batch
+    rewrites the same folders from the same inputs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_key: Column):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_key = partition_key
+
+    def latest_epoch(self, before: int | None = None) -> int | None:
+        return SnapshotTable(self.spark, self.root, commits="manifests").latest_epoch(before)
+
+    def _mapping(self, epoch: int) -> dict[int, int]:
+        manifest = self.spark.read.schema("part_key bigint, part_epoch bigint").json(
+            f"{self.root}/manifests/epoch={epoch}")
+        rows = manifest.where(F.col("part_key").isNotNull()).collect()
+        return {int(r["part_key"]): int(r["part_epoch"]) for r in rows}
+
+    def _paths(self, mapping: dict[int, int], parts) -> list[str]:
+        return [f"{self.root}/data/epoch={mapping[p]}/part_key={p}" for p in parts if p in mapping]
+
+    def _read_paths(self, paths: list[str], columns: list[str]) -> DataFrame:
+        rows = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
+        return rows.select(*columns)
+
+    def read(self) -> DataFrame | None:
+        epoch = self.latest_epoch()
+        if epoch is None:
+            return None
+        mapping = self._mapping(epoch)
+        if not mapping:
+            return None
+        paths = self._paths(mapping, sorted(mapping))
+        rows = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
+        return rows.drop("epoch", "part_key")
+
+    def merge_batch(self, batch: DataFrame, epoch: int, merge: MergeFn) -> None:
+        previous_epoch = self.latest_epoch(before=epoch)
+        mapping = {} if previous_epoch is None else self._mapping(previous_epoch)
+        # The micro-batch is used twice (touched partitions, then the merge), so it is
+        # kept instead of being recomputed through the stream's stateful operators.
+        keyed = batch.withColumn("part_key", self.partition_key.cast("bigint")).persist()
+        try:
+            # One small row per partition the batch touches (hours of windows, say).
+            touched = [int(r["part_key"]) for r in keyed.select("part_key").distinct().collect()]
+            paths = self._paths(mapping, touched)
+            previous = self._read_paths(paths, keyed.columns) if paths else None
+            merged = merge(previous, keyed)
+            # One writer per partition: one file per touched partition, not one per task.
+            (merged.repartition("part_key").write.mode("overwrite").partitionBy("part_key")
+             .parquet(f"{self.root}/data/epoch={epoch}"))
+        finally:
+            keyed.unpersist()
+        mapping.update({p: epoch for p in touched})
+        manifest = self.spark.createDataFrame(
+            [(p, e) for p, e in sorted(mapping.items())] or [(None, None)], "part_key bigint, part_epoch bigint")
+        manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/manifests/epoch={epoch}")

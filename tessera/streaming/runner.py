@@ -5,10 +5,10 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.sinks.snapshots import MergeFn, SnapshotTable
+from tessera.sinks.snapshots import MergeFn, PartitionedSnapshotTable, SnapshotTable
 
 
 def _with_state_partitions(spark: SparkSession, partitions: int | None, start: Callable[[], StreamingQuery]) -> StreamingQuery:
@@ -53,10 +53,14 @@ def start_sink(result: DataFrame, output_mode: str, fmt: str = "console", checkp
 
 def start_snapshot_sink(result: DataFrame, table_root: str, checkpoint: str, output_mode: str,
                         merge: MergeFn, trigger: str | None = "availableNow",
-                        state_partitions: int | None = None, name: str | None = None) -> StreamingQuery:
-    """Write every micro-batch into a :class:`SnapshotTable` through ``foreachBatch``."""
+                        state_partitions: int | None = None, name: str | None = None,
+                        partition_key: Column | None = None) -> StreamingQuery:
+    """Write every micro-batch into a :class:`SnapshotTable` through ``foreachBatch``;
+    with ``partition_key`` into a :class:`PartitionedSnapshotTable`, which rewrites only
+    the partitions a batch touches."""
     spark = result.sparkSession
-    table = SnapshotTable(spark, table_root)
+    table = (SnapshotTable(spark, table_root) if partition_key is None
+             else PartitionedSnapshotTable(spark, table_root, partition_key))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         table.merge_batch(batch, epoch, merge)

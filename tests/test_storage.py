@@ -107,3 +107,20 @@ def test_latest_by_key_keeps_tombstones_against_late_records(spark, scratch):
     table.merge_batch(spark.createDataFrame([("x", 3, 9, "old"), ("y", 1, 1, "older")], schema), 1, merge)
     got = {r.k: (r.ts, r.v) for r in table.read().collect()}
     assert got == {"x": (10, "new"), "y": (5, None)}
+
+
+def test_partitioned_snapshot_rewrites_only_touched_partitions(spark, scratch):
+    import os
+
+    from tessera.sinks import PartitionedSnapshotTable
+    table = PartitionedSnapshotTable(spark, f"{scratch}/ps", F.col("hour"))
+    merge = replace_by_key(["hour", "word"])
+    schema = "hour long, word string, count long"
+    table.merge_batch(spark.createDataFrame([(1, "a", 1), (2, "b", 1)], schema), 0, merge)
+    table.merge_batch(spark.createDataFrame([(2, "b", 3), (3, "c", 1)], schema), 1, merge)
+    table.merge_batch(spark.createDataFrame([(2, "b", 3), (3, "c", 1)], schema), 1, merge)
+    table.merge_batch(spark.createDataFrame([], schema), 2, merge)
+    got = sorted(tuple(r) for r in table.read().select("hour", "word", "count").collect())
+    assert got == [(1, "a", 1), (2, "b", 3), (3, "c", 1)]
+    written = {d for d in os.listdir(f"{scratch}/ps/data/epoch=1") if d.startswith("part_key")}
+    assert written == {"part_key=2", "part_key=3"}
