@@ -15,14 +15,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.runtime import delete_own_folder
+
 MergeFn = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, commits: str = "commits"):
+    """See the module description. ``retain`` is how many of the snapshots this object
+    wrote are kept; older ones it wrote in this run are deleted after each commit, so
+    a long-running stream does not keep one full copy per batch. Snapshots from earlier
+    runs are left alone."""
+
+    def __init__(self, spark: SparkSession, root: str, commits: str = "commits", retain: int = 3):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits = commits
+        self.retain = max(1, retain)
+        self._written: list[int] = []
 
     def _snapshot_path(self, epoch: int) -> str:
         return f"{self.root}/snapshots/epoch={epoch}"
@@ -60,6 +69,11 @@ class SnapshotTable:
         merged.write.mode("overwrite").parquet(self._snapshot_path(epoch))
         (self.spark.range(1).select(F.lit(epoch).cast("bigint").alias("epoch"))
          .write.mode("overwrite").json(self._commit_path(epoch)))
+        if epoch not in self._written:
+            self._written.append(epoch)
+        while len(self._written) > self.retain:
+            old = self._written.pop(0)
+            delete_own_folder(self.spark, self._snapshot_path(old))
 
 
 def replace_by_key(keys: list[str]) -> MergeFn:
@@ -109,10 +123,12 @@ class PartitionedSnapshotTable:
     rewrites the same folders from the same inputs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_key: Column):
+    def __init__(self, spark: SparkSession, root: str, partition_key: Column, retain: int = 3):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_key = partition_key
+        self.retain = max(1, retain)
+        self._written: list[tuple[int, int]] = []
 
     def latest_epoch(self, before: int | None = None) -> int | None:
         return SnapshotTable(self.spark, self.root, commits="manifests").latest_epoch(before)
@@ -162,3 +178,17 @@ class PartitionedSnapshotTable:
         manifest = self.spark.createDataFrame(
             [(p, e) for p, e in sorted(mapping.items())] or [(None, None)], "part_key bigint, part_epoch bigint")
         manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/manifests/epoch={epoch}")
+        self._forget_superseded(epoch, touched, mapping)
+
+    def _forget_superseded(self, epoch: int, touched: list[int], mapping: dict[int, int]) -> None:
+        """Delete partition versions this object wrote in this run that the current
+        manifest no longer uses, once they are older than the last ``retain`` epochs."""
+        self._written.extend((epoch, p) for p in touched if (epoch, p) not in self._written)
+        recent = sorted({e for e, _ in self._written})[-self.retain:]
+        keep = []
+        for e, p in self._written:
+            if mapping.get(p) != e and e not in recent:
+                delete_own_folder(self.spark, f"{self.root}/data/epoch={e}/part_key={p}")
+            else:
+                keep.append((e, p))
+        self._written = keep

@@ -124,3 +124,29 @@ def test_partitioned_snapshot_rewrites_only_touched_partitions(spark, scratch):
     assert got == [(1, "a", 1), (2, "b", 3), (3, "c", 1)]
     written = {d for d in os.listdir(f"{scratch}/ps/data/epoch=1") if d.startswith("part_key")}
     assert written == {"part_key=2", "part_key=3"}
+
+
+def test_snapshot_table_keeps_only_recent_copies_it_wrote(spark, scratch):
+    import os
+    table = SnapshotTable(spark, f"{scratch}/keep", retain=2)
+    merge = replace_by_key(["word"])
+    schema = "word string, count long"
+    for epoch in range(5):
+        table.merge_batch(spark.createDataFrame([(f"w{epoch}", epoch)], schema), epoch, merge)
+    assert sorted(os.listdir(f"{scratch}/keep/snapshots")) == ["epoch=3", "epoch=4"]
+    assert len(table.read().collect()) == 5
+
+
+def test_partitioned_snapshot_drops_superseded_versions(spark, scratch):
+    import os
+
+    from tessera.sinks import PartitionedSnapshotTable
+    table = PartitionedSnapshotTable(spark, f"{scratch}/pk", F.col("day"), retain=1)
+    merge = replace_by_key(["day", "word"])
+    schema = "day long, word string, count long"
+    for epoch in range(4):
+        table.merge_batch(spark.createDataFrame([(0, "w", epoch), (epoch, "x", 1)], schema), epoch, merge)
+    assert not os.path.exists(f"{scratch}/pk/data/epoch=0/part_key=0")
+    assert os.path.exists(f"{scratch}/pk/data/epoch=1/part_key=1")
+    got = sorted(tuple(r) for r in table.read().select("day", "word", "count").collect())
+    assert got == [(0, "w", 3), (0, "x", 1), (1, "x", 1), (2, "x", 1), (3, "x", 1)]
