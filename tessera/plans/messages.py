@@ -153,7 +153,8 @@ def stream_message_word_count(spark: SparkSession, data_dir: str, subscribe_type
     query = start_snapshot_sink(counts, table_root, checkpoint, "complete", lambda previous, batch: batch,
                                 state_partitions=spark.sparkContext.defaultParallelism)
     await_finish(query, timeout_s)
-    return SnapshotTable(spark, table_root).read()
+    table = SnapshotTable(spark, table_root).read()
+    return table if table is not None else spark.createDataFrame([], counts.schema)
 
 
 def message_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,12 @@ def _complete_table(result: DataFrame, label: str, table_root: str | None, check
     query = start_snapshot_sink(result, table_root, checkpoint, "complete", lambda previous, batch: batch,
                                 state_partitions=spark.sparkContext.defaultParallelism)
     await_finish(query, timeout_s)
-    return SnapshotTable(spark, table_root).read()
+    return _or_empty(SnapshotTable(spark, table_root).read(), result)
+
+
+def _or_empty(table: DataFrame | None, like: DataFrame) -> DataFrame:
+    """The table, or an empty one with the stream's schema when no batch ever ran."""
+    return table if table is not None else like.sparkSession.createDataFrame([], like.schema)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str, table_root: str | None = None,
@@ -71,11 +76,11 @@ def stream_word_count_to_table(spark: SparkSession, data_dir: str, table_root: s
     table_root = table_root or fresh_path(spark, "word-count-table")
     checkpoint = checkpoint or fresh_path(spark, "word-count-table-checkpoint")
     lines = timed_line_stream(spark, data_dir, max_files_per_trigger).select("value")
-    query = start_snapshot_sink(running_word_count(lines), table_root, checkpoint, "update",
-                                replace_by_key(["word"]),
+    counts = running_word_count(lines)
+    query = start_snapshot_sink(counts, table_root, checkpoint, "update", replace_by_key(["word"]),
                                 state_partitions=spark.sparkContext.defaultParallelism)
     await_finish(query, timeout_s)
-    return SnapshotTable(spark, table_root).read()
+    return _or_empty(SnapshotTable(spark, table_root).read(), counts)
 
 
 STREAM_WORD_COUNT_TO_TABLE_SQL = STREAM_WORD_COUNT_SQL
@@ -151,9 +156,7 @@ def stream_windowed_count_watermark(spark: SparkSession, data_dir: str, window_s
                                 partition_key=window_day)
     await_finish(query, timeout_s)
     table = PartitionedSnapshotTable(spark, table_root, window_day).read()
-    if table is None:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, word string, count bigint")
-    return table.select("window_start", "window_end", "word", "count")
+    return _or_empty(table, counts).select("window_start", "window_end", "word", "count")
 
 
 def token_sessions_event_time(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:

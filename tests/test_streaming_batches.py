@@ -107,3 +107,14 @@ def test_exports_refuse_an_existing_folder(spark, scratch, data_root):
     people.json_to_parquet(spark, folder, out_path=f"{scratch}/pq")
     with pytest.raises(Exception):
         people.json_to_parquet(spark, folder, out_path=f"{scratch}/pq")
+
+
+def test_stream_jobs_on_empty_input_return_empty_tables(spark, scratch):
+    data = f"{scratch}/data"
+    os.makedirs(f"{data}/timed_lines.parquet")
+    os.makedirs(f"{data}/msg_log.parquet")
+    assert streams.stream_word_count(spark, data).count() == 0
+    assert streams.stream_word_count_to_table(spark, data).columns == ["word", "count"]
+    assert streams.stream_windowed_count_watermark(spark, data).count() == 0
+    assert messages.stream_message_word_count(spark, data).count() == 0
+    assert messages.compact_latest_per_key(spark, data).count() == 0
