@@ -68,6 +68,14 @@ def test_bucketed_table_groups_without_exchange(spark, scratch):
     detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED people_bucketed_test").collect()}
     assert detail.get("Num Buckets") == "42"
     assert "name" in detail.get("Bucket Columns", "") and "age" in detail.get("Sort Columns", "")
+    import glob
+
+    import pyarrow.parquet as pq
+    files = glob.glob(f"{scratch}/b/*.parquet")
+    assert 0 < len(files) <= 42
+    for path in files:
+        ages = pq.read_table(path, columns=["age"]).column("age").to_pylist()
+        assert ages == sorted(ages)
     drop_table(spark, "people_bucketed_test")
 
 
