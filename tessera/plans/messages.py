@@ -24,7 +24,7 @@ from tessera.operators.words import word_count
 from tessera.runtime import fresh_path
 from tessera.sinks.snapshots import SnapshotTable, latest_by_key
 from tessera.sources.files import read_parquet, read_table
-from tessera.streaming.queries import running_word_count
+from tessera.streaming.queries import payload_word_count
 from tessera.streaming.runner import await_finish, start_append_sink, start_snapshot_sink
 from tessera.streaming.sources import MESSAGE_LOG_SCHEMA, replay_messages, table_stream, table_stream_path
 
@@ -148,8 +148,7 @@ def stream_message_word_count(spark: SparkSession, data_dir: str, subscribe_type
     checkpoint = checkpoint or fresh_path(spark, "message-word-count-checkpoint")
     records = replay_messages(spark, table_stream_path(data_dir, MESSAGE_LOG), subscribe_type, topics,
                               max_files_per_trigger=max_files_per_trigger)
-    payloads = records.select(decode_utf8("value").alias("value"))
-    counts = running_word_count(payloads)
+    counts = payload_word_count(records)
     query = start_snapshot_sink(counts, table_root, checkpoint, "complete", lambda previous, batch: batch,
                                 state_partitions=spark.sparkContext.defaultParallelism)
     await_finish(query, timeout_s)

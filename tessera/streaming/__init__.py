@@ -1,6 +1,12 @@
 """Structured Streaming: sources, transforms and sink runners."""
 
-from tessera.streaming.queries import parse_seconds, running_word_count, timed_tokens, windowed_word_count
+from tessera.streaming.queries import (
+    parse_seconds,
+    payload_word_count,
+    running_word_count,
+    timed_tokens,
+    windowed_word_count,
+)
 from tessera.streaming.runner import (
     await_finish,
     drain_and_stop,
@@ -29,6 +35,7 @@ __all__ = [
     "drain_and_stop",
     "kafka_messages",
     "parse_seconds",
+    "payload_word_count",
     "replay_files",
     "replay_messages",
     "running_word_count",

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.binary import decode_utf8
 from tessera.functions.text import tokens
 from tessera.operators.words import word_count
 
@@ -27,6 +28,13 @@ def running_word_count(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return word_count(lines, text_col)
 
 
+def payload_word_count(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Running word count over message payloads (binary ``value`` as Kafka delivers it,
+    or as :func:`tessera.streaming.replay_messages` replays it). Payloads are decoded as
+    UTF-8 with invalid sequences replaced; a null payload gives no tokens."""
+    return running_word_count(messages.select(decode_utf8(value_col).alias("value")))
+
+
 def timed_tokens(lines: DataFrame, text_col: str = "value", ts_col: str = "timestamp") -> DataFrame:
     """One row per token with its line's timestamp: ``word, ts``."""
     return lines.select(F.explode(tokens(text_col)).alias("word"), F.col(ts_col).alias("ts"))
