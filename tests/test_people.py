@@ -110,3 +110,21 @@ def test_csv_files_with_header(spark, scratch):
 def test_integral_number_forms(spark, age):
     df = spark.createDataFrame([(1, f'{{"name":"A","age":{age}}}')], "line_id long, value string")
     assert parse_people_json(df, keep=["line_id"]).select(F.col("age")).first().age == 30
+
+
+def test_shared_view_refuses_a_taken_name_and_frees_its_own(spark, data_root):
+    import os
+
+    from tessera.plans.people import people_shared_view
+    folder = os.path.join(data_root, "sf0.001")
+    first = people_shared_view(spark, folder, view="people_view_test")
+    assert first.count() > 0
+    assert first.sparkSession is not spark
+    again = people_shared_view(spark, folder, view="people_view_test")
+    assert again.count() == first.count()
+    spark.range(1).createGlobalTempView("people_view_taken")
+    try:
+        with pytest.raises(Exception):
+            people_shared_view(spark, folder, view="people_view_taken")
+    finally:
+        spark.catalog.dropGlobalTempView("people_view_taken")

@@ -158,3 +158,13 @@ def test_partitioned_snapshot_drops_superseded_versions(spark, scratch):
     assert os.path.exists(f"{scratch}/pk/data/epoch=1/part_key=1")
     got = sorted(tuple(r) for r in table.read().select("day", "word", "count").collect())
     assert got == [(0, "w", 3), (0, "x", 1), (1, "x", 1), (2, "x", 1), (3, "x", 1)]
+
+
+def test_text_reader_minimum_partitions_and_format_conversion(spark, scratch):
+    from tessera.sinks import convert_format
+    df = spark.createDataFrame([(i, f"n{i}", i % 7) for i in range(50)], "id long, name string, age long")
+    write_text(df.select(F.col("name").alias("value")).coalesce(1), f"{scratch}/one")
+    assert read_text(spark, f"{scratch}/one", min_partitions=4).rdd.getNumPartitions() >= 4
+    convert_format(df, ["name", "age"], f"{scratch}/conv", fmt="json")
+    back = read_json(spark, f"{scratch}/conv", schema="name string, age long")
+    assert sorted(back.collect(), key=repr) == sorted(df.select("name", "age").collect(), key=repr)
