@@ -63,11 +63,13 @@ class SnapshotTable:
         return self.spark.read.parquet(self._snapshot_path(epoch))
 
     def merge_batch(self, batch: DataFrame, epoch: int, merge: MergeFn) -> None:
-        previous_epoch = self.latest_epoch(before=epoch)
-        previous = None if previous_epoch is None else self.read(previous_epoch)
+        # Work in the micro-batch's own session (a stream runs in a clone of the caller's).
+        table = SnapshotTable(batch.sparkSession, self.root, self.commits, self.retain)
+        previous_epoch = table.latest_epoch(before=epoch)
+        previous = None if previous_epoch is None else table.read(previous_epoch)
         merged = merge(previous, batch)
         merged.write.mode("overwrite").parquet(self._snapshot_path(epoch))
-        (self.spark.range(1).select(F.lit(epoch).cast("bigint").alias("epoch"))
+        (batch.sparkSession.range(1).select(F.lit(epoch).cast("bigint").alias("epoch"))
          .write.mode("overwrite").json(self._commit_path(epoch)))
         if epoch not in self._written:
             self._written.append(epoch)
@@ -158,6 +160,8 @@ class PartitionedSnapshotTable:
         return rows.drop("epoch", "part_key")
 
     def merge_batch(self, batch: DataFrame, epoch: int, merge: MergeFn) -> None:
+        # Work in the micro-batch's own session (a stream runs in a clone of the caller's).
+        self.spark = batch.sparkSession
         previous_epoch = self.latest_epoch(before=epoch)
         mapping = {} if previous_epoch is None else self._mapping(previous_epoch)
         # The micro-batch is used twice (touched partitions, then the merge), so it is
