@@ -21,7 +21,7 @@ from tessera.operators.people import (
 from tessera.runtime import fresh_path, unique_name
 from tessera.sinks.catalog import drop_table, save_bucketed_table
 from tessera.sinks.files import write_parquet
-from tessera.sources.files import read_csv, read_parquet, read_table
+from tessera.sources.files import read_csv, read_parquet, read_table, read_text
 
 # DuckDB SQL for the validity rule and the integral-age rule, used by the SQL statements of results below.
 VALID_PERSON_SQL = ("json_valid(value) AND json_type(value) = 'OBJECT' "
@@ -92,6 +92,22 @@ WHERE coalesce(try(json_type(value)), '') <> 'OBJECT'
 """
 
 
+def read_people_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """People from JSON Lines files: every line parsed under the declared schema and
+    checked like the table jobs, with the file it came from: ``file_path, name, age,
+    city, state, favorite_color, raw_value, valid, error``."""
+    lines = read_text(spark, path).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    return parse_people_json(lines, keep=["file_path"])
+
+
+def people_json_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON Lines files arriving in ``folder`` as a stream of parsed people rows (same
+    columns as :func:`read_people_json_files`); attach any sink from ``tessera.streaming``."""
+    lines = spark.readStream.option("lineSep", "\n").text(folder)
+    return parse_people_json(lines.select(F.col("_metadata.file_path").alias("file_path"), "value"),
+                             keep=["file_path"])
+
+
 def people_age_plus_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, name, age_plus_one``; a null age stays null."""
     people = clean_people_json(people_json(spark, data_dir), keep=["line_id"], fields=["name", "age"])

@@ -128,3 +128,22 @@ def test_shared_view_refuses_a_taken_name_and_frees_its_own(spark, data_root):
             people_shared_view(spark, folder, view="people_view_taken")
     finally:
         spark.catalog.dropGlobalTempView("people_view_taken")
+
+
+def test_people_json_files_batch_and_stream(spark, scratch):
+    import os
+
+    from tessera.plans.people import people_json_file_stream, read_people_json_files
+    from tessera.streaming import await_finish, start_append_sink
+    os.makedirs(f"{scratch}/in")
+    # Invented people lines, one truncated.
+    with open(f"{scratch}/in/a.json", "w") as fh:
+        fh.write('{"name":"Ann","age":30}\n{"name":"Bo"\n{"name":"Cy","address":{"city":"Oslo"}}\n')
+    rows = read_people_json_files(spark, f"{scratch}/in").collect()
+    assert sorted((r.name, r.age, r.city, r.valid) for r in rows if r.valid) == [
+        ("Ann", 30, None, True), ("Cy", None, "Oslo", True)]
+    assert all(r.file_path.endswith("a.json") for r in rows)
+    stream = people_json_file_stream(spark, f"{scratch}/in").where("valid").select("name", "age")
+    query = start_append_sink(stream, f"{scratch}/out", f"{scratch}/ckpt")
+    await_finish(query, 120)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("Ann", 30), ("Cy", None)]
