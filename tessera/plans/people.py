@@ -276,9 +276,14 @@ def people_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                                   keep=["line_id"])
 
 
-def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
-    """People from ';'-separated CSV files with a header row: ``name, age, job``."""
-    return read_csv(spark, path, sep=";", header=True, schema="name string, age int, job string")
+def read_people_csv(spark: SparkSession, path: str,
+                    schema: str = "name string, age int, job string") -> DataFrame:
+    """People from ';'-separated CSV files with a header row under a declared schema
+    (default ``name, age, job``; files that carry a line id first take
+    ``"line_id bigint, name string, age int, job string"``). Quoted fields may hold ';';
+    values are not trimmed; a field that is not of its type is null; extra fields are
+    ignored; lines equal to the header are dropped."""
+    return read_csv(spark, path, sep=";", header=True, schema=schema)
 
 
 def write_people_bucketed(spark: SparkSession, data_dir: str, table: str = "people_bucketed",
