@@ -62,7 +62,21 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(self._snapshot_path(epoch))
 
-    def merge_batch(self, batch: DataFrame, epoch: int, merge: MergeFn) -> None:
+    def merge_batch(self, batch: DataFrame, epoch: int, merge: MergeFn, skip_empty: bool = False) -> None:
+        """Merge one batch. With ``skip_empty`` (update output mode, where an empty batch
+        changes nothing) an empty batch commits no new snapshot."""
+        if skip_empty:
+            batch = batch.persist()
+            if batch.isEmpty():
+                batch.unpersist()
+                return
+        try:
+            self._merge(batch, epoch, merge)
+        finally:
+            if skip_empty:
+                batch.unpersist()
+
+    def _merge(self, batch: DataFrame, epoch: int, merge: MergeFn) -> None:
         # Work in the micro-batch's own session (a stream runs in a clone of the caller's).
         table = SnapshotTable(batch.sparkSession, self.root, self.commits, self.retain)
         previous_epoch = table.latest_epoch(before=epoch)
@@ -159,17 +173,20 @@ class PartitionedSnapshotTable:
         rows = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
         return rows.drop("epoch", "part_key")
 
-    def merge_batch(self, batch: DataFrame, epoch: int, merge: MergeFn) -> None:
+    def merge_batch(self, batch: DataFrame, epoch: int, merge: MergeFn, skip_empty: bool = True) -> None:
+        """Merge one batch; a batch that touches no partition commits nothing."""
         # Work in the micro-batch's own session (a stream runs in a clone of the caller's).
         self.spark = batch.sparkSession
-        previous_epoch = self.latest_epoch(before=epoch)
-        mapping = {} if previous_epoch is None else self._mapping(previous_epoch)
         # The micro-batch is used twice (touched partitions, then the merge), so it is
         # kept instead of being recomputed through the stream's stateful operators.
         keyed = batch.withColumn("part_key", self.partition_key.cast("bigint")).persist()
         try:
-            # One small row per partition the batch touches (hours of windows, say).
+            # One small row per partition the batch touches (days of windows, say).
             touched = [int(r["part_key"]) for r in keyed.select("part_key").distinct().collect()]
+            if not touched and skip_empty:
+                return
+            previous_epoch = self.latest_epoch(before=epoch)
+            mapping = {} if previous_epoch is None else self._mapping(previous_epoch)
             paths = self._paths(mapping, touched)
             previous = self._read_paths(paths, keyed.columns) if paths else None
             merged = merge(previous, keyed)

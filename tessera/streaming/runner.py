@@ -62,8 +62,12 @@ def start_snapshot_sink(result: DataFrame, table_root: str, checkpoint: str, out
     table = (SnapshotTable(spark, table_root) if partition_key is None
              else PartitionedSnapshotTable(spark, table_root, partition_key))
 
+    # In update mode a stateful query runs empty micro-batches to evict state; they
+    # change nothing in the table. (Append-mode replays run only batches with data.)
+    skip_empty = output_mode == "update"
+
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        table.merge_batch(batch, epoch, merge)
+        table.merge_batch(batch, epoch, merge, skip_empty=skip_empty)
 
     def start() -> StreamingQuery:
         writer = (result.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
