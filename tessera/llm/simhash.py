@@ -85,7 +85,9 @@ def near_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
         of_segment = F.col("l.no").between(low, high - 1)
         only_bit = segment == F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("l.no").cast("int"))
         in_slot = in_slot | (of_segment & (only_bit | ((segment == 0) & (F.col("l.no") == low))))
-    return (variants.alias("l").join(variants.alias("r"), [F.col("l.variant") == F.col("r.variant"),
+    # The planner sizes the variants by the few fingerprints they come from and would
+    # broadcast them; a merge join holds at every size.
+    return (variants.alias("l").hint("merge").join(variants.alias("r"), [F.col("l.variant") == F.col("r.variant"),
                                                            F.col("l.no") == F.col("r.no"),
                                                            F.col("l.fp") < F.col("r.fp"),
                                                            F.bit_count(differ) <= max_bits, in_slot])
