@@ -145,7 +145,10 @@ def train_language_model(docs: DataFrame, sample_rows: int = 4000) -> LanguageMo
         return pd.DataFrame({"found": [f.astype("int32").tobytes() for f, _ in pairs], "counts": [c.astype("int32").tobytes() for _, c in pairs]})
 
     sample = (learn.join(F.broadcast(ids), F.col("doc_id") == F.col("chosen")).select("doc_id", "lang", vectors("text").alias("v"))
-              .select("doc_id", "lang", "v.*").where(F.length("found") > 0).limit(sample_rows).collect())
+              .select("doc_id", "lang", "v.*").limit(sample_rows).collect())
+    # Texts without letters go here: a filter in the query would move below the join, and
+    # with it the feature vectors of all documents.
+    sample = [row for row in sample if row["found"]]
     languages = tuple(sorted({row["lang"] for row in sample}))
     rows = []
     for row in sorted(sample, key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["lang"])):
