@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 
 # Possessive quantifiers keep the search linear in long runs; \G lets a match start right
-# after the one before it.
+# after the one before it. Numbers too short for a card are left out here already, since texts can be full of them.
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
@@ -229,14 +229,17 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace personal data in ``text`` by the name of its kind, such as ``[EMAIL]``. All rows and
     columns stay; spans that overlap are replaced together, and a null text stays null."""
-    found = with_personal_data(docs, train_span_model(docs, text), text)
+    # The row travels as one column, so that its names cannot clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    found = with_personal_data(rows, train_span_model(rows))
     by_start = found.withColumn("pii_spans", F.array_sort(F.transform("pii_spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))))
 
     def cut(state: Column, span: Column) -> Column:
-        before = F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"])
+        before = F.substring("text", state["at"] + 1, span["start"] - state["at"])
         mark = F.when(span["start"] >= state["at"], F.concat(before, F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], mark).alias("out"))
 
     whole = F.aggregate("pii_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                        lambda state: F.concat(state["out"], F.substring(F.col(text), state["at"] + 1, F.length(text))))
-    return by_start.withColumn(text, F.when(F.size("pii_spans") > 0, whole).otherwise(F.col(text))).select(*docs.columns)
+                        lambda state: F.concat(state["out"], F.substring("text", state["at"] + 1, F.length("text"))))
+    hidden = F.when(F.size("pii_spans") > 0, whole).otherwise(F.col("text"))
+    return by_start.select(*[(hidden if name == text else F.col("row")[name]).alias(name) for name in docs.columns])

@@ -78,7 +78,7 @@ def assign_shards(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> Dat
     """Give every document its shard and a place in it.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per input row:
-    ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8; a null text has none), ``text_crc32``,
+    ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8; a null text has no bytes), ``text_crc32``,
     ``law`` (``key``: the id and the tree alone decide), ``shard``, ``slot`` (0, 1, 2, ... without
     gaps in each shard, in no promised order) and ``grown_shard``, the shard under ``grown``
     (null without it). A null doc_id is placed like an empty one, and rows that repeat an id

@@ -61,5 +61,5 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, label: str, rows: in
     def counted(texts):
         return texts.map(lambda t: list(statistics(t)), na_action=None)
 
-    found = (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("label", counted("text").alias("counts"))).limit(rows).collect()
+    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("label", counted("text").alias("counts"))).limit(rows).collect()
     return np.array([r["counts"] for r in found], float).reshape(-1, len(STATISTICS)), np.array([r["label"] for r in found], float)
