@@ -23,8 +23,16 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_person(value) -> Column:
-    """Parse a JSON line into the people struct; invalid JSON gives a struct of nulls or null."""
-    return F.from_json(as_column(value), PERSON_JSON_SCHEMA)
+    """Parse a line that is exactly one JSON object into the people struct; anything else
+    gives null.
+
+    The line is read as the only element of an array, so text after the object counts:
+    a second object makes two elements, and other text is not JSON."""
+    person_type = f"struct<{PERSON_JSON_SCHEMA}>"
+    elements = F.from_json(F.concat(F.lit("["), as_column(value), F.lit("]")), f"array<{person_type}>")
+    none = F.struct(F.lit(0).alias("n"), F.lit(None).cast(person_type).alias("person"))
+    return F.aggregate(elements, none, lambda seen, person: F.struct((seen["n"] + 1).alias("n"), person.alias("person")),
+                       lambda seen: F.when(seen["n"] == 1, seen["person"]))
 
 
 def json_string(field: Column) -> Column:
@@ -40,7 +48,7 @@ def json_integral(field: Column) -> Column:
     as_double = F.try_variant_get(field, "$", "double")
     integral_number = (
         kind.isin(*_INTEGER_TYPES)
-        | (kind.startswith("DECIMAL") & (as_double == F.floor(as_double)))
+        | (kind.startswith("DECIMAL") & F.try_variant_get(field, "$", "string").rlike(r"^-?[0-9]+(\.0*)?$"))
         | ((kind == "DOUBLE") & (as_double == F.floor(as_double)))
     )
     whole = F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(field, "$", "bigint")) \

@@ -62,7 +62,7 @@ def is_blank(text) -> Column:
 
 def contains_text(text, needle: str) -> Column:
     """Case-sensitive substring test; a null line gives null, which filters treat as false."""
-    return F.instr(as_column(text), needle) > 0
+    return as_column(text).contains(needle)
 
 
 def text_or_null_word(value) -> Column:

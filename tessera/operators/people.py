@@ -15,8 +15,6 @@ from tessera.functions.text import trim_control
 
 PERSON_CSV_SCHEMA = "name string, age int, job string"
 PERSON_CSV_HEADER = "name;age;job"
-# A line holding one JSON object: optional JSON white space, braces at both ends.
-SINGLE_OBJECT_PATTERN = "(?s)^[ \\t\\r\\n]*\\{.*\\}[ \\t\\r\\n]*$"
 
 
 def parse_people_json(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None,
@@ -30,12 +28,13 @@ def parse_people_json(lines: DataFrame, value_col: str = "value", keep: list[str
     """
     keep = keep or []
     fields = fields or ["name", "age", "city", "state", "favorite_color"]
-    parsed = lines.select(*keep, F.col(value_col).alias("__raw"), parse_person(value_col).alias("__p"))
+    # Expanding a one-element array keeps the optimizer from copying the parser into every
+    # later filter and column that reads a field.
+    parsed = lines.select(*keep, F.col(value_col).alias("__raw"),
+                          F.explode_outer(F.array(parse_person(value_col))).alias("__p"))
     columns = person_columns(F.col("__p"))
-    # from_json stops after the first value; text after the object makes the line invalid.
-    one_object = F.col("__raw").rlike(SINGLE_OBJECT_PATTERN)
-    valid = one_object & columns["name"].isNotNull()
-    error = (F.when(~one_object | F.col("__p").isNull() | F.col("__p")["name"].isNull(),
+    valid = columns["name"].isNotNull()
+    error = (F.when(F.col("__p").isNull() | F.col("__p")["name"].isNull(),
                     F.lit("not a JSON object with a name"))
              .when(~valid, F.lit("name is not a JSON string")))
     return parsed.select(

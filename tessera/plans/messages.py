@@ -87,7 +87,7 @@ def compact_latest(records: DataFrame) -> DataFrame:
 
 def compact_latest_per_key(spark: SparkSession, data_dir: str, table_root: str | None = None,
                            checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                           timeout_s: float = 900.0) -> DataFrame:
+                           timeout_s: float | None = None) -> DataFrame:
     """Stream the message log into a keyed table, merging every micro-batch: a newer
     record updates its key, a new key is inserted, and a tombstone (null payload) as the
     latest record deletes the key. Latest means the greatest (msg_ts, part_no,
@@ -110,7 +110,7 @@ def compact_latest_per_key(spark: SparkSession, data_dir: str, table_root: str |
 
 def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                             watermark: str | None = None, timeout_s: float = 900.0,
+                             watermark: str | None = None, timeout_s: float | None = None,
                              table: str = MESSAGE_LOG) -> DataFrame:
     """Ingest the message log as a stream into a Parquet table partitioned by topic,
     exactly once: repeated deliveries are dropped across batches by a streaming
@@ -139,7 +139,7 @@ def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str |
 def stream_message_word_count(spark: SparkSession, data_dir: str, subscribe_type: str = "subscribePattern",
                               topics: str = ".*", table_root: str | None = None,
                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                              timeout_s: float = 900.0) -> DataFrame:
+                              timeout_s: float | None = None) -> DataFrame:
     """Running word count over message payloads of the topics chosen by ``assign``,
     ``subscribe`` or ``subscribePattern``; the complete count table is written after
     every trigger. Payloads are decoded as UTF-8 (invalid bytes become U+FFFD).

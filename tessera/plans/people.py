@@ -60,7 +60,7 @@ def people_json_ingest(spark: SparkSession, data_dir: str, out_path: str | None
         "line_id", "name", "age", "city", "state", "favorite_color",
         F.when(~F.col("valid"), F.col("raw_value")).alias("raw_value"), "error", outcome.alias("outcome"))
     rows.write.mode("errorifexists").partitionBy("outcome").parquet(out_path)
-    return read_parquet(spark, out_path).where(F.col("outcome") == "clean").select(
+    return spark.read.schema(rows.schema).parquet(out_path).where(F.col("outcome") == "clean").select(
         "line_id", "name", "age", "city", "state", "favorite_color")
 
 

@@ -8,6 +8,7 @@ durable sink with a checkpoint and returns the sink's final contents.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def timed_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
 
 
 def _complete_table(result: DataFrame, label: str, table_root: str | None, checkpoint: str | None,
-                    timeout_s: float) -> DataFrame:
+                    timeout_s: float | None) -> DataFrame:
     spark = result.sparkSession
     table_root = table_root or fresh_path(spark, label)
     checkpoint = checkpoint or fresh_path(spark, f"{label}-checkpoint")
@@ -54,7 +55,7 @@ def _or_empty(table: DataFrame | None, like: DataFrame) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, data_dir: str, table_root: str | None = None,
-                      checkpoint: str | None = None, timeout_s: float = 900.0) -> DataFrame:
+                      checkpoint: str | None = None, timeout_s: float | None = None) -> DataFrame:
     """Running word count over a stream of lines; the complete count table is emitted
     after every trigger. Returns the final table: ``word, count``."""
     lines = timed_line_stream(spark, data_dir).select("value")
@@ -69,7 +70,7 @@ FROM (SELECT unnest({TOKENS_SQL}) AS word FROM timed_lines) GROUP BY word
 
 def stream_word_count_to_table(spark: SparkSession, data_dir: str, table_root: str | None = None,
                                checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                               timeout_s: float = 900.0) -> DataFrame:
+                               timeout_s: float | None = None) -> DataFrame:
     """Running word count in update mode, upserting each batch's changed counts into a
     table keyed by word. Progress and counts live in the checkpoint, so a stopped query
     resumes where it stopped and every line counts exactly once. Returns the table."""
@@ -87,7 +88,7 @@ STREAM_WORD_COUNT_TO_TABLE_SQL = STREAM_WORD_COUNT_SQL
 
 
 def stream_tumbling_count(spark: SparkSession, data_dir: str, window_seconds: float = 10,
-                          timeout_s: float = 900.0) -> DataFrame:
+                          timeout_s: float | None = None) -> DataFrame:
     """Token counts per tumbling window of arrival time, late rows never dropped:
     ``window_start, window_end, word, count``."""
     counts = windowed_word_count(timed_line_stream(spark, data_dir), window_seconds)
@@ -104,7 +105,7 @@ FROM t GROUP BY ALL
 
 
 def stream_sliding_count(spark: SparkSession, data_dir: str, window_seconds: float = 10,
-                         slide_seconds: float = 5, timeout_s: float = 900.0) -> DataFrame:
+                         slide_seconds: float = 5, timeout_s: float | None = None) -> DataFrame:
     """Token counts per sliding window (a token counts in every window holding its time):
     ``window_start, window_end, word, count``."""
     counts = windowed_word_count(timed_line_stream(spark, data_dir), window_seconds, slide_seconds)
@@ -122,7 +123,7 @@ FROM w GROUP BY ALL
 
 def stream_ordered_windows(spark: SparkSession, data_dir: str, window_seconds: float = 10,
                            slide_seconds: float = 5, table_root: str | None = None,
-                           timeout_s: float = 900.0) -> DataFrame:
+                           timeout_s: float | None = None) -> DataFrame:
     """Sliding-window counts, each complete table emitted sorted by window; the final
     table is returned in ascending ``window_start``."""
     counts = windowed_word_count(timed_line_stream(spark, data_dir), window_seconds, slide_seconds)
@@ -138,7 +139,7 @@ def stream_windowed_count_watermark(spark: SparkSession, data_dir: str, window_s
                                     slide_seconds: float = 5, watermark: str = "30 seconds",
                                     table_root: str | None = None, checkpoint: str | None = None,
                                     max_files_per_trigger: int | None = None,
-                                    timeout_s: float = 900.0) -> DataFrame:
+                                    timeout_s: float | None = None) -> DataFrame:
     """Sliding-window counts in update mode with an event-time watermark: windows more
     than ``watermark`` behind the latest event time are finalised and their state
     freed, and rows arriving after that are dropped. Each batch's changed windows are
@@ -203,10 +204,11 @@ def stream_session_updates(spark: SparkSession, data_dir: str, timeout_ms: int =
 
 def stream_session_expiry(spark: SparkSession, data_dir: str, timeout_ms: int = 10_000,
                           out_path: str | None = None, checkpoint: str | None = None,
-                          deadline_s: float = 120.0) -> DataFrame:
+                          deadline_s: float | None = None) -> DataFrame:
     """As :func:`stream_session_updates`, then keeps the query running until every
     session has been idle for ``timeout_ms`` of processing time, so each id emits a last
-    row with ``expired = true`` and its state is freed. Returns all emitted rows."""
+    row with ``expired = true`` and its state is freed. Returns all emitted rows; a deadline
+    that passes first is an error."""
     out_path = out_path or fresh_path(spark, "session-expiry")
     checkpoint = checkpoint or fresh_path(spark, "session-expiry-checkpoint")
     updates = session_updates(_session_events(spark, data_dir, None), "word", "ts", timeout_ms)
@@ -214,18 +216,16 @@ def stream_session_expiry(spark: SparkSession, data_dir: str, timeout_ms: int =
                                     state_partitions=spark.sparkContext.defaultParallelism)
 
     def all_expired() -> bool:
-        try:
-            rows = read_parquet(spark, out_path)
-        except Exception:
-            return False
-        counts = rows.groupBy().agg(
-            F.count_distinct("id").alias("ids"),
-            F.count_distinct(F.when(F.col("expired"), F.col("id"))).alias("expired_ids")).first()
-        return counts["ids"] > 0 and counts["ids"] == counts["expired_ids"]
+        error = query.exception()
+        if error is not None:
+            raise RuntimeError(f"streaming query failed: {error}")
+        progress = query.lastProgress
+        return bool(progress) and all(op["numRowsTotal"] == 0 for op in progress["stateOperators"])
 
     try:
-        wait_for_consumed(query)
-        wait_until(all_expired, deadline_s, poll_s=0.5)
+        wait_for_consumed(query, deadline_s)
+        if not wait_until(all_expired, deadline_s, poll_s=0.5):
+            raise TimeoutError(f"sessions are still open after {deadline_s} s")
     finally:
         query.stop()
     return read_parquet(spark, out_path).select("id", "duration_ms", "num_events", "expired")
@@ -233,7 +233,7 @@ def stream_session_expiry(spark: SparkSession, data_dir: str, timeout_ms: int =
 
 def stream_people_json_ingest(spark: SparkSession, data_dir: str, table_path: str | None = None,
                               checkpoint: str | None = None,
-                              max_files_per_trigger: int | None = None, timeout_s: float = 900.0) -> DataFrame:
+                              max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Ingest people records arriving as files in a folder, read as a file stream under
     a declared schema (line_id, value). Each batch is parsed once: valid rows are
     appended under ``outcome=clean`` (``line_id, name, age, city, state``), invalid
@@ -258,9 +258,11 @@ def stream_people_json_ingest(spark: SparkSession, data_dir: str, table_path: st
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     await_finish(query, timeout_s)
     try:
-        written = read_parquet(spark, table_path)
-    except Exception:
-        return parsed.sparkSession.createDataFrame([], "line_id bigint, name string, age bigint, city string, state string")
+        written = spark.read.schema(rows.schema).parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        written = spark.createDataFrame([], rows.schema)  # no file has arrived yet
     return written.where(F.col("outcome") == "clean").select("line_id", "name", "age", "city", "state")
 
 

@@ -115,10 +115,12 @@ def start_batch_append_sink(result: DataFrame, path: str, checkpoint: str, outpu
     return _with_state_partitions(spark, state_partitions, start)
 
 
-def await_finish(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to end; stop it and raise if it does not in time."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def await_finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to end. With a time limit, stop it and raise if it
+    does not end in time."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.id} did not finish in {timeout_s} s")
     error = query.exception()
@@ -138,17 +140,17 @@ def drain_and_stop(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def wait_until(condition: Callable[[], bool], timeout_s: float, poll_s: float = 1.0) -> bool:
-    """Poll ``condition`` until it holds or the deadline passes."""
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
+def wait_until(condition: Callable[[], bool], timeout_s: float | None, poll_s: float = 1.0) -> bool:
+    """Poll ``condition`` until it holds or the deadline, if any, passes; tell whether it holds."""
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    while deadline is None or time.monotonic() < deadline:
         if condition():
             return True
         time.sleep(poll_s)
     return condition()
 
 
-def wait_for_consumed(query: StreamingQuery, timeout_s: float = 600.0, poll_s: float = 0.5) -> None:
+def wait_for_consumed(query: StreamingQuery, timeout_s: float | None = None, poll_s: float = 0.5) -> None:
     """Wait until the query has consumed all input available at its start.
 
     ``processAllAvailable`` never returns for queries that keep running no-data batches
