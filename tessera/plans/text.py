@@ -11,7 +11,7 @@ dialect), and are used as independent checks of the Spark jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.binary import hashed_unit_coordinate
@@ -223,6 +223,50 @@ def explode_timed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPLODE_TIMED_TOKENS_SQL = f"SELECT unnest({TOKENS_SQL}) AS word, ts FROM timed_lines"
 
 
+def word_weights_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search index: each file's tokens with their count there, the number of files that
+    have them, and count * ln(all files / those files): ``file_path, word, count, files, weight``."""
+    lines = lines_of(spark, data_dir, ["file_path", "value"])
+    total = lines.select(F.count_distinct("file_path")).first()[0]
+    counts = count_words(lines, by=["file_path"])
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    weight = F.col("count") * F.ln(F.lit(float(total)) / F.col("files"))
+    return counts.join(files, "word").select("file_path", "word", "count", "files", weight.alias("weight"))
+
+
+WORD_WEIGHTS_PER_FILE_SQL = f"""
+WITH c AS ({WORD_COUNT_PER_FILE_SQL}), f AS (SELECT word, count(*)::BIGINT AS files FROM c GROUP BY word)
+SELECT file_path, word, count, files, count * ln((SELECT count(DISTINCT file_path) FROM text_lines)::DOUBLE / files) AS weight
+FROM c JOIN f USING (word)
+"""
+
+
+def trending_words_per_hour(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` tokens of each UTC hour whose use rose most against the hour before:
+    ``hour_start, rank, word, count, previous_count``."""
+    timed = read_table(spark, data_dir, "timed_lines", ["value", "ts"])
+    hours = timed.select(F.floor(F.unix_micros("ts") / 3_600_000_000).alias("hour"), "value")
+    counts = count_words(hours, by=["hour"])
+    # Each count also stands in the next hour as the one before, so one more sum brings both together.
+    both = counts.select("hour", "word", "count", F.lit(0).cast("bigint").alias("previous_count")).union(
+        counts.select(F.col("hour") + 1, "word", F.lit(0).cast("bigint"), "count"))
+    rose = both.groupBy("hour", "word").agg(F.sum("count").alias("count"), F.sum("previous_count").alias("previous_count")).where("count > previous_count")
+    order = Window.partitionBy("hour").orderBy(F.desc(F.col("count") - F.col("previous_count")), "word")
+    ranked = rose.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "rank", "word", "count", "previous_count")
+
+
+TRENDING_WORDS_PER_HOUR_SQL = f"""
+WITH c AS (SELECT h, word, count(*)::BIGINT AS n FROM (
+       SELECT date_trunc('hour', ts) AS h, unnest({TOKENS_SQL}) AS word FROM timed_lines) GROUP BY h, word),
+r AS (SELECT c.h, c.word, c.n, coalesce(p.n, 0)::BIGINT AS before
+      FROM c LEFT JOIN c AS p ON p.word = c.word AND p.h = c.h - INTERVAL 1 HOUR)
+SELECT h AS hour_start, row_number() OVER (PARTITION BY h ORDER BY n - before DESC, word)::INTEGER AS rank, word,
+       n AS count, before AS previous_count
+FROM r WHERE n > before QUALIFY rank <= 10
+"""
+
+
 def hit_rate(spark: SparkSession, data_dir: str, scale: float = 4.0) -> DataFrame:
     """Share of hashed points (two MD5 draws per line id) inside the unit circle, times
     ``scale``; with scale 4 it estimates pi. ``rows, hits, estimate``."""

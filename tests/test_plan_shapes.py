@@ -43,13 +43,13 @@ def test_builtin_jobs_plan_no_python(spark, data_root, job):
 
 
 PYTHON_JOBS = [text.udf_line_lengths, text.udf_filter_lines, text.explode_timed_tokens,
-               employees.average_salary_by_dept]
+               employees.reduce_records_by_key]
 
 
 @pytest.mark.parametrize("job", PYTHON_JOBS, ids=[j.__name__ for j in PYTHON_JOBS])
 def test_caller_function_jobs_run_python_on_arrow_batches(spark, data_root, job):
     plan = physical(job(spark, os.path.join(data_root, "sf0.001")))
-    assert any(node in plan for node in ("ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"))
+    assert any(node in plan for node in ("ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas"))
     assert "BatchEvalPython" not in plan
 
 
