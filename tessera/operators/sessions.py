@@ -69,8 +69,8 @@ def session_state_function(timeout_ms: int):
     and move the end to the maximum seen, while the start stays where it was. Every
     update re-arms the timeout; when it fires, the last totals are emitted with
     ``expired = true`` and the state is removed, so a later event opens a new session.
-    Arrow chunks of one id are folded one at a time, so a busy id never needs all its
-    rows in memory at once.
+    Its input rows hold the number of events and their first and last time (``events``,
+    ``first_ms``, ``last_ms``) and are folded one chunk at a time.
     """
     def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         session_id = key[0]
@@ -84,10 +84,10 @@ def session_state_function(timeout_ms: int):
         for chunk in chunks:
             if chunk.empty:
                 continue
-            stamps = chunk["ms"]
-            count += len(chunk)
-            low = int(stamps.min()) if low is None else min(low, int(stamps.min()))
-            high = int(stamps.max()) if high is None else max(high, int(stamps.max()))
+            count += int(chunk["events"].sum())
+            first, last = int(chunk["first_ms"].min()), int(chunk["last_ms"].max())
+            low = first if low is None else min(low, first)
+            high = last if high is None else max(high, last)
         if count == 0:
             return
         if state.exists:
@@ -102,6 +102,13 @@ def session_state_function(timeout_ms: int):
     return update
 
 
+def combine_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold events (``id``, ``ms``) into one row per id and batch of rows, before they are shuffled: a
+    busy id reaches its state as a few rows."""
+    for batch in batches:
+        yield batch.groupby("id", dropna=False, sort=False)["ms"].agg(events="size", first_ms="min", last_ms="max").reset_index()
+
+
 def session_updates(events: DataFrame, id_col: str, ts_col: str, timeout_ms: int = 10_000) -> DataFrame:
     """Stream of session updates per id (see :func:`session_state_function`).
 
@@ -111,6 +118,7 @@ def session_updates(events: DataFrame, id_col: str, ts_col: str, timeout_ms: int
     ship_package(events.sparkSession)
     prepared = events.select(F.col(id_col).cast("string").alias("id"),
                              F.unix_millis(F.col(ts_col).cast("timestamp")).alias("ms"))
-    return prepared.groupBy("id").applyInPandasWithState(
+    combined = prepared.where("ms IS NOT NULL").mapInPandas(combine_events, "id string, events bigint, first_ms bigint, last_ms bigint")
+    return combined.groupBy("id").applyInPandasWithState(
         session_state_function(timeout_ms), SESSION_UPDATE_SCHEMA, SESSION_STATE_SCHEMA,
         "update", "ProcessingTimeTimeout")

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.runtime import checkpoint_root, ship_package
+MOST_TRACKED = 1_000_000
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01, by: list[str] | None = None,
@@ -36,61 +35,24 @@ def approx_quantiles(df: DataFrame, col: str, quantiles: list[float], accuracy:
 
 
 def heavy_hitters(items: DataFrame, col: str, support: float, error: float) -> DataFrame:
-    """Items whose frequency may exceed ``support`` of all rows, found with per-partition
-    Misra-Gries summaries in bounded memory, then merged.
+    """Values that may make up more than ``support`` of all rows, with estimated counts.
 
-    Each partition folds its Arrow batches into at most ``k = ceil(1 / error) - 1``
-    counters: a batch's exact counts are added to the counters and, when more than ``k``
-    remain, the (k+1)-th largest value is subtracted from all and the non-positive ones
-    dropped. The subtracted total ``d`` bounds the undercount of every item in that
-    partition. Summing ``counter + d`` over all partitions gives an estimate ``e`` with
-    ``true <= e <= true + error * N``. Items with ``e > support * N`` are reported, so
-    every item above ``support * N`` is found and none at or below
-    ``(support - error) * N`` is. Only ``k + 1`` rows per partition are shuffled.
+    Built on ``approx_top_k``, whose sketch has a fixed size, is filled in each task and merged
+    after the shuffle. A sketch that tracks ``t`` values overestimates a count by at most
+    ``3.5 / t`` of all rows and never underestimates it; ``t`` is chosen so that this is half of
+    ``error``. So every value above ``support`` is found, none at or below ``support - error`` is, and
+    estimates lie within ``error`` above the true counts. Nulls count as rows but are not reported.
 
     Output: ``item`` (same type as ``col``) and ``count_estimate`` bigint.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    ship_package(items.sparkSession)
-    k = max(1, math.ceil(1.0 / error) - 1)
-    item_type = items.schema[col].dataType.simpleString()
-
-    def summarise(batches):
-        counters = pd.Series(dtype="int64")
-        slack = 0
-        rows = 0
-        for batch in batches:
-            if batch.empty:
-                continue
-            rows += len(batch)
-            counts = batch[col].value_counts(dropna=False)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters - cut
-                counters = counters[counters > 0]
-                slack += cut
-        yield pd.DataFrame({
-            "item": pd.Series(list(counters.index), dtype="object"),
-            "counter": counters.to_numpy(dtype="int64"),
-            "slack": 0, "rows": 0, "is_total": False,
-        })
-        yield pd.DataFrame({"item": pd.Series([None], dtype="object"), "counter": [0],
-                            "slack": [slack], "rows": [rows], "is_total": [True]})
-
-    summary_ddl = f"item {item_type}, counter bigint, slack bigint, rows bigint, is_total boolean"
-    summaries = items.select(col).mapInPandas(summarise, summary_ddl)
-    merged = summaries.groupBy("is_total", "item").agg(
-        F.sum("counter").alias("counter"), F.sum("slack").alias("slack"), F.sum("rows").alias("rows"))
-    # The merged summaries hold at most k + 1 rows per input partition. They are
-    # checkpointed once to the shared checkpoint folder, so the input is scanned and
-    # summarised a single time; the global totals are then one small row.
-    checkpoint_root(items.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    totals = merged.where("is_total").agg(
-        F.coalesce(F.sum("slack"), F.lit(0)).alias("slack"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
-    threshold = support * float(totals["rows"])
-    estimate = (F.col("counter") + F.lit(int(totals["slack"]))).cast("bigint")
-    return (merged.where(~F.col("is_total") & (estimate > F.lit(threshold)))
-            .select(F.col("item"), estimate.alias("count_estimate")))
+    tracked = math.ceil(7 / error)
+    most = math.ceil(1 / (support - error))  # no more values than this can pass the limit
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"error must be at least {7 / MOST_TRACKED}")
+    found = items.agg(F.call_function("approx_top_k", F.col(col), F.lit(min(most, tracked)), F.lit(tracked)).alias("top"),
+                      F.count("*").alias("total"))
+    return (found.select("total", F.inline("top").alias("item", "count_estimate"))
+            .where(F.col("item").isNotNull() & (F.col("count_estimate") > F.lit(support) * F.col("total")))
+            .select("item", "count_estimate"))

@@ -2,28 +2,34 @@
 
 Prefer a built-in column expression when one exists: it stays in the JVM and inside
 whole-stage code generation. These helpers are for logic that has no such expression.
-They run in Python workers on Arrow batches (``pandas_udf`` / ``mapInPandas``), never
-row by row through the slow pickled path, and project only the columns the function
+They run in Python workers on Arrow batches and project only the columns the function
 reads before leaving the JVM.
+
+Functions get exact values: whole numbers stay whole, a missing value is None, and a
+timestamp is a ``datetime`` in UTC, whatever the session's time zone. With ``vectorized`` they
+get a pandas Series instead, in which pandas' own rules for missing values hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tessera.runtime import ship_package
 
+ROWS_AT_ONCE = 10_000
+
 
-def _series_of(fn: Callable, skip_nulls: bool) -> Callable[[pd.Series], pd.Series]:
-    def apply(values: pd.Series) -> pd.Series:
-        if skip_nulls:
-            return values.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else fn(v))
-        return values.map(fn)
-    return apply
+def _values(column: pa.Array) -> list:
+    """Python values of an Arrow column, timestamps in UTC."""
+    if pa.types.is_timestamp(column.type) and column.type.tz:
+        column = column.cast(pa.timestamp("us", "UTC"))
+    return column.to_pylist()
 
 
 def map_values(df: DataFrame, fn: Callable, return_type: str, input_col: str, output_col: str,
@@ -34,39 +40,52 @@ def map_values(df: DataFrame, fn: Callable, return_type: str, input_col: str, ou
     ``skip_nulls`` a null input gives a null output without calling ``fn``.
     """
     ship_package(df.sparkSession)
-    apply = fn if vectorized else _series_of(fn, skip_nulls)
-    udf = F.pandas_udf(apply, return_type)
+    arrow_type = to_arrow_schema(StructType.fromDDL(f"result {return_type}")).field(0).type
+
+    def apply(column: pa.Array) -> pa.Array:
+        return pa.array([None if v is None and skip_nulls else fn(v) for v in _values(column)], arrow_type)
+
+    udf = F.pandas_udf(fn, return_type) if vectorized else F.arrow_udf(apply, return_type)
     return df.select(*(keep or []), udf(F.col(input_col)).alias(output_col))
 
 
 def filter_values(df: DataFrame, predicate: Callable, input_col: str, vectorized: bool = False) -> DataFrame:
     """Keep the rows for which a caller's boolean function holds; null inputs are dropped."""
     ship_package(df.sparkSession)
-    def decide(values: pd.Series) -> pd.Series:
-        if vectorized:
-            result = predicate(values)
-        else:
-            result = values.map(lambda v: False if v is None else bool(predicate(v)))
-        return pd.Series(result, index=values.index).fillna(False).astype(bool)
-    test = F.pandas_udf(decide, "boolean")
+
+    def decide(column: pa.Array) -> pa.Array:
+        return pa.array([v is not None and bool(predicate(v)) for v in _values(column)], pa.bool_())
+
+    def decide_all(values):
+        return predicate(values).fillna(False).astype(bool)
+
+    test = F.pandas_udf(decide_all, "boolean") if vectorized else F.arrow_udf(decide, "boolean")
     return df.where(F.col(input_col).isNotNull() & test(F.col(input_col)))
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], output_schema: str,
                   input_cols: list[str]) -> DataFrame:
     """Apply a one-to-many function to each row: ``fn(*values)`` yields output tuples
-    matching ``output_schema``. Runs per partition over Arrow batches."""
+    matching ``output_schema``, which leave in batches of bounded size."""
     ship_package(df.sparkSession)
-    names = [f.strip().split(" ")[0].strip("`") for f in output_schema.split(",")]
+    schema = to_arrow_schema(StructType.fromDDL(output_schema))
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    def expand(batches):
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for values in batch[input_cols].itertuples(index=False, name=None):
+            out: list[tuple] = []
+            for values in zip(*map(_values, batch.columns)):
                 out.extend(fn(*values))
-            yield pd.DataFrame.from_records(out, columns=names)
+                if len(out) >= ROWS_AT_ONCE:
+                    yield batch_of(out)
+                    out = []
+            if out:
+                yield batch_of(out)
 
-    return df.select(*input_cols).mapInPandas(expand, output_schema)
+    return df.select(*input_cols).mapInArrow(expand, output_schema)
 
 
 def java_space_split(line: str | None) -> list[str]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import name_label
+from tessera.operators.json_fields import filled_fields
 from tessera.operators.people import (
     clean_people_json,
     parse_delimited_fields,
@@ -137,25 +138,15 @@ def people_count_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 PEOPLE_COUNT_BY_AGE_SQL = f"SELECT age, count(*)::BIGINT AS count FROM ({CLEAN_PEOPLE_SQL}) GROUP BY age"
 
 
-def people_shared_view(spark: SparkSession, data_dir: str, view: str = "people",
-                       release: bool = True) -> DataFrame:
+def people_shared_view(spark: SparkSession, data_dir: str, view: str = "people") -> DataFrame:
     """Publish clean people (``line_id, name, age``) as the application-wide view
     ``global_temp.<view>`` and read it from a second session.
 
-    Registration fails if the name is already taken. The returned DataFrame is bound to
-    the second session and keeps the view's plan, so with ``release`` the name is freed
-    again for the next run without affecting the result.
-    """
+    Fails if the name is already taken. The view stays until the application ends or
+    ``spark.catalog.dropGlobalTempView`` drops it."""
     people = clean_people_json(people_json(spark, data_dir), keep=["line_id"], fields=["name", "age"])
     people.createGlobalTempView(view)
-    try:
-        database = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
-        other = spark.newSession()
-        result = other.table(f"{database}.{view}")
-    finally:
-        if release:
-            spark.catalog.dropGlobalTempView(view)
-    return result
+    return spark.newSession().table(f"{spark.conf.get('spark.sql.globalTempDatabase', 'global_temp')}.{view}")
 
 
 PEOPLE_SHARED_VIEW_SQL = f"SELECT line_id, name, age FROM ({CLEAN_PEOPLE_SQL})"
@@ -241,6 +232,12 @@ def parse_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("line_id", "name", "age", "address", "favorite_color", "tags")
 
 
+def people_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and types found in the people JSON without a declared schema, and how many lines
+    fill each: ``field, type, lines``."""
+    return filled_fields(people_json(spark, data_dir), "value")
+
+
 def json_to_parquet(spark: SparkSession, data_dir: str, out_path: str | None = None,
                     overwrite: bool = False) -> DataFrame:
     """Write valid people as Parquet (``line_id, name, age, favorite_color``) and read it back."""

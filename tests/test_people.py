@@ -112,22 +112,20 @@ def test_integral_number_forms(spark, age):
     assert parse_people_json(df, keep=["line_id"]).select(F.col("age")).first().age == 30
 
 
-def test_shared_view_refuses_a_taken_name_and_frees_its_own(spark, data_root):
+def test_shared_view_stays_published_and_refuses_a_taken_name(spark, data_root):
     import os
 
     from tessera.plans.people import people_shared_view
     folder = os.path.join(data_root, "sf0.001")
-    first = people_shared_view(spark, folder, view="people_view_test")
-    assert first.count() > 0
-    assert first.sparkSession is not spark
-    again = people_shared_view(spark, folder, view="people_view_test")
-    assert again.count() == first.count()
-    spark.range(1).createGlobalTempView("people_view_taken")
     try:
-        with pytest.raises(Exception):
-            people_shared_view(spark, folder, view="people_view_taken")
+        first = people_shared_view(spark, folder, view="people_view_test")
+        assert first.count() > 0
+        assert first.sparkSession is not spark
+        assert spark.newSession().table("global_temp.people_view_test").count() == first.count()
+        with pytest.raises(Exception, match="already exists"):
+            people_shared_view(spark, folder, view="people_view_test")
     finally:
-        spark.catalog.dropGlobalTempView("people_view_taken")
+        spark.catalog.dropGlobalTempView("people_view_test")
 
 
 def test_people_json_files_batch_and_stream(spark, scratch):

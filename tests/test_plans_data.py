@@ -32,7 +32,6 @@ CASES = [
     (people.people_age_plus_one, people.PEOPLE_AGE_PLUS_ONE_SQL),
     (people.people_older_than, people.PEOPLE_OLDER_THAN_SQL),
     (people.people_count_by_age, people.PEOPLE_COUNT_BY_AGE_SQL),
-    (people.people_shared_view, people.PEOPLE_SHARED_VIEW_SQL),
     (people.teenagers_from_text, people.TEENAGERS_FROM_TEXT_SQL),
     (people.people_dynamic_fields, people.PEOPLE_DYNAMIC_FIELDS_SQL),
     (people.teenagers_via_parquet, people.TEENAGERS_VIA_PARQUET_SQL),

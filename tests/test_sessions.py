@@ -3,7 +3,7 @@ import random
 
 import pandas as pd
 
-from tessera.operators.sessions import gap_sessions, session_state_function
+from tessera.operators.sessions import combine_events, gap_sessions, session_state_function
 
 
 def brute_sessions(events, gap_ms):
@@ -74,8 +74,8 @@ class FakeState:
 
 
 def run(fn, key, stamps, state):
-    chunks = [pd.DataFrame({"id": [key] * len(c), "ms": c}) for c in stamps]
-    return [tuple(r) for out in fn((key,), iter(chunks), state) for r in out.itertuples(index=False)]
+    chunks = combine_events(pd.DataFrame({"id": [key] * len(c), "ms": c}) for c in stamps)
+    return [tuple(r) for out in fn((key,), chunks, state) for r in out.itertuples(index=False)]
 
 
 def test_session_state_trace():
@@ -93,6 +93,12 @@ def test_session_state_trace():
     assert not a.exists and not b.exists
 
 
+def test_busy_session_reaches_its_state_as_few_rows():
+    events = pd.DataFrame({"id": ["hot", "cold", "hot", None] * 1000, "ms": range(4000)})
+    (combined,) = combine_events(iter([events]))
+    assert sorted(map(tuple, combined[["events", "first_ms", "last_ms"]].to_numpy())) == [(1000, 1, 3997), (1000, 3, 3999), (2000, 0, 3998)]
+
+
 def test_session_stream_emits_updates_then_expiry(spark, scratch):
     from tessera.operators.sessions import session_updates
     from tessera.streaming import replay_files, start_batch_append_sink, wait_for_consumed, wait_until

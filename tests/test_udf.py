@@ -1,3 +1,7 @@
+import datetime
+
+import pytest
+
 from tessera.operators import filter_values, flat_map_rows, map_values
 
 
@@ -29,3 +33,21 @@ def test_flat_map_rows_with_any_function_and_schema(spark):
 
     got = sorted(tuple(r) for r in flat_map_rows(df, bigrams, "id long, pos int, gram string", ["id", "v"]).collect())
     assert got == [(1, 0, "ab"), (1, 1, "bc"), (3, 0, "xy")]
+
+
+@pytest.fixture
+def new_york(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield spark
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_functions_get_exact_values(new_york):
+    big = 2 ** 53 + 1
+    df = new_york.createDataFrame([(1, big), (2, None)], "id int, n bigint").selectExpr(
+        "id", "n", "timestamp_seconds(1793511000 + id) AS ts").coalesce(1)  # in the hour that clocks repeat
+    assert {r.id: r.t for r in map_values(df, repr, "string", "n", "t", keep=["id"], skip_nulls=False).collect()} == {1: str(big), 2: "None"}
+    assert [r.id for r in filter_values(df, lambda n: n == big, "n").collect()] == [1]
+    got = flat_map_rows(df, lambda i, n, ts: [(i, n, ts, ts.utcoffset() == datetime.timedelta(0))],
+                        "id int, n bigint, ts timestamp, utc boolean", ["id", "n", "ts"])
+    assert sorted(map(tuple, got.selectExpr("id", "n", "unix_seconds(ts)", "utc").collect())) == [(1, big, 1793511001, True), (2, None, 1793511002, True)]
