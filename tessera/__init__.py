@@ -4,7 +4,7 @@ The package is organised by capability:
 
 * ``tessera.functions`` - column expressions (tokenising, UTF-16 length, JSON fields, labels).
 * ``tessera.sources`` - readers for tables, text, JSON, CSV, Parquet, JDBC and the catalog.
-* ``tessera.sinks`` - writers for text, JSON, Parquet layouts, catalog tables, JDBC and keyed snapshots.
+* ``tessera.sinks`` - writers for text, JSON, Parquet layouts, catalog tables, JDBC and stream tables.
 * ``tessera.operators`` - DataFrame-to-DataFrame transforms (word counts, line profiles,
   mergeable aggregates, sketches, sessions, caller-supplied functions).
 * ``tessera.streaming`` - Structured Streaming sources and queries.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.binary import byte_length, decode_utf8
-from tessera.sinks.snapshots import latest_rows
+from tessera.sinks.stream_tables import latest_rows
 
 RECORD_ID = ["topic", "part_no", "msg_offset"]
 

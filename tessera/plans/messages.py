@@ -8,6 +8,7 @@ once, always as an identical row.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,10 @@ from tessera.operators.messages import (
 )
 from tessera.operators.words import word_count
 from tessera.runtime import fresh_path
-from tessera.sinks.snapshots import SnapshotTable, latest_by_key
-from tessera.sources.files import read_parquet, read_table
+from tessera.sinks.stream_tables import StreamTable
+from tessera.sources.files import read_table
 from tessera.streaming.queries import payload_word_count
-from tessera.streaming.runner import await_finish, start_append_sink, start_snapshot_sink
+from tessera.streaming.runner import await_finish, start_table_sink
 from tessera.streaming.sources import MESSAGE_LOG_SCHEMA, replay_messages, table_stream, table_stream_path
 
 MESSAGE_LOG = "msg_log"
@@ -94,46 +95,63 @@ def compact_latest_per_key(spark: SparkSession, data_dir: str, table_root: str |
     msg_offset), whatever the arrival order. Returns the table's visible rows:
     ``topic, msg_key, msg_ts, part_no, msg_offset, text``.
     """
-    table_root = table_root or fresh_path(spark, "latest-per-key")
+    table = StreamTable(spark, table_root or fresh_path(spark, "latest-per-key"), ["topic", "msg_key"],
+                        ["msg_ts", "part_no", "msg_offset"])
     checkpoint = checkpoint or fresh_path(spark, "latest-per-key-checkpoint")
     stream = message_stream(spark, data_dir, max_files_per_trigger)
     keyed = stream.where(F.col("msg_key").isNotNull()).select(
         "topic", "msg_key", "msg_ts", "part_no", "msg_offset", "msg_value")
-    merge_latest = latest_by_key(["topic", "msg_key"], ["msg_ts", "part_no", "msg_offset"])
-    query = start_snapshot_sink(keyed, table_root, checkpoint, "append", merge_latest)
+    query = start_table_sink(keyed, table, checkpoint, "append")
     await_finish(query, timeout_s)
-    table = SnapshotTable(spark, table_root).read()
-    if table is None:
-        return compact_latest(keyed.sparkSession.createDataFrame([], MESSAGE_LOG_SCHEMA))
-    return live_keys(table)
+    latest = table.read()
+    return live_keys(latest) if latest is not None else compact_latest(spark.createDataFrame([], MESSAGE_LOG_SCHEMA))
+
+
+def append_new_records(batch: DataFrame, epoch: int, path: str) -> None:
+    """Write the records of a micro-batch that no earlier one has stored to ``path/epoch=N``,
+    partitioned by topic.
+
+    The stored records themselves tell which ones are new, so nothing has to be remembered
+    beside them. Only their ids are read, and only files whose offsets overlap the batch's. A
+    batch that is repeated after a failure overwrites its own folder."""
+    spark = batch.sparkSession
+    unique = batch.dropDuplicates(RECORD_ID)
+    reach = batch.agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")).first()
+    stored = read_messages_table(spark, path)
+    if stored is not None and reach["low"] is not None:
+        ids = stored.where((F.col("epoch") < epoch) & F.col("msg_offset").between(reach["low"], reach["high"])).select(RECORD_ID)
+        unique = unique.join(ids, RECORD_ID, "left_anti")
+    decode_messages(unique).write.mode("overwrite").partitionBy("topic").parquet(f"{path}/epoch={epoch}")
+
+
+def read_messages_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that :func:`stream_messages_to_table` writes, with the batch of each row as ``epoch``; None
+    before the first batch."""
+    schema = "part_no int, msg_offset bigint, msg_ts timestamp, msg_key string, text string, epoch bigint, topic string"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                             watermark: str | None = None, timeout_s: float | None = None,
-                             table: str = MESSAGE_LOG) -> DataFrame:
+                             timeout_s: float | None = None, table: str = MESSAGE_LOG) -> DataFrame:
     """Ingest the message log as a stream into a Parquet table partitioned by topic,
-    exactly once: repeated deliveries are dropped across batches by a streaming
-    de-duplication on (topic, part_no, msg_offset), and the checkpoint plus the file
-    sink's commit log make a restart neither lose nor repeat records.
-
-    Without ``watermark`` the de-duplication state keeps every record id (exact);
-    with one (for example ``"2 days"``) state older than the watermark is dropped and
-    a copy arriving later than that would no longer be recognised.
-    """
+    exactly once: repeated deliveries are dropped within and across batches (see
+    :func:`append_new_records`), and a restart resumes from the checkpoint."""
     out_path = out_path or fresh_path(spark, "messages-table")
     checkpoint = checkpoint or fresh_path(spark, "messages-table-checkpoint")
     stream = message_stream(spark, data_dir, max_files_per_trigger, table)
-    if watermark:
-        unique = stream.withWatermark("msg_ts", watermark).dropDuplicates(RECORD_ID + ["msg_ts"])
-    else:
-        unique = stream.dropDuplicates(RECORD_ID)
-    decoded = decode_messages(unique)
-    query = start_append_sink(decoded, out_path, checkpoint, partition_by=["topic"],
-                              state_partitions=spark.sparkContext.defaultParallelism)
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .foreachBatch(lambda batch, epoch: append_new_records(batch, epoch, out_path)).start())
     await_finish(query, timeout_s)
-    return read_parquet(spark, out_path).select(
-        "topic", "part_no", "msg_offset", "msg_ts", "msg_key", "text")
+    written = read_messages_table(spark, out_path)
+    if written is None:
+        written = decode_messages(spark.createDataFrame([], MESSAGE_LOG_SCHEMA))
+    return written.select("topic", "part_no", "msg_offset", "msg_ts", "msg_key", "text")
 
 
 def stream_message_word_count(spark: SparkSession, data_dir: str, subscribe_type: str = "subscribePattern",
@@ -144,16 +162,15 @@ def stream_message_word_count(spark: SparkSession, data_dir: str, subscribe_type
     ``subscribe`` or ``subscribePattern``; the complete count table is written after
     every trigger. Payloads are decoded as UTF-8 (invalid bytes become U+FFFD).
     Returns the final table: ``word, count``."""
-    table_root = table_root or fresh_path(spark, "message-word-count")
+    table = StreamTable(spark, table_root or fresh_path(spark, "message-word-count"))
     checkpoint = checkpoint or fresh_path(spark, "message-word-count-checkpoint")
     records = replay_messages(spark, table_stream_path(data_dir, MESSAGE_LOG), subscribe_type, topics,
                               max_files_per_trigger=max_files_per_trigger)
     counts = payload_word_count(records)
-    query = start_snapshot_sink(counts, table_root, checkpoint, "complete", lambda previous, batch: batch,
-                                state_partitions=spark.sparkContext.defaultParallelism)
+    query = start_table_sink(counts, table, checkpoint, "complete", state_partitions=spark.sparkContext.defaultParallelism)
     await_finish(query, timeout_s)
-    table = SnapshotTable(spark, table_root).read()
-    return table if table is not None else spark.createDataFrame([], counts.schema)
+    found = table.read()
+    return found if found is not None else spark.createDataFrame([], counts.schema)
 
 
 def message_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,13 @@ from tessera.operators.people import parse_people_json
 from tessera.operators.sessions import gap_sessions, session_updates
 from tessera.plans.text import TOKENS_SQL
 from tessera.runtime import fresh_path
-from tessera.sinks.snapshots import PartitionedSnapshotTable, SnapshotTable, replace_by_key
+from tessera.sinks.stream_tables import StreamTable
 from tessera.sources.files import read_parquet, read_table
 from tessera.streaming.queries import running_word_count, timed_tokens, windowed_word_count
 from tessera.streaming.runner import (
     await_finish,
     start_batch_append_sink,
-    start_snapshot_sink,
+    start_table_sink,
     wait_for_consumed,
     wait_until,
 )
@@ -41,12 +41,11 @@ def timed_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
 def _complete_table(result: DataFrame, label: str, table_root: str | None, checkpoint: str | None,
                     timeout_s: float | None) -> DataFrame:
     spark = result.sparkSession
-    table_root = table_root or fresh_path(spark, label)
-    checkpoint = checkpoint or fresh_path(spark, f"{label}-checkpoint")
-    query = start_snapshot_sink(result, table_root, checkpoint, "complete", lambda previous, batch: batch,
-                                state_partitions=spark.sparkContext.defaultParallelism)
+    table = StreamTable(spark, table_root or fresh_path(spark, label))
+    query = start_table_sink(result, table, checkpoint or fresh_path(spark, f"{label}-checkpoint"), "complete",
+                             state_partitions=spark.sparkContext.defaultParallelism)
     await_finish(query, timeout_s)
-    return _or_empty(SnapshotTable(spark, table_root).read(), result)
+    return _or_empty(table.read(), result)
 
 
 def _or_empty(table: DataFrame | None, like: DataFrame) -> DataFrame:
@@ -74,14 +73,13 @@ def stream_word_count_to_table(spark: SparkSession, data_dir: str, table_root: s
     """Running word count in update mode, upserting each batch's changed counts into a
     table keyed by word. Progress and counts live in the checkpoint, so a stopped query
     resumes where it stopped and every line counts exactly once. Returns the table."""
-    table_root = table_root or fresh_path(spark, "word-count-table")
+    table = StreamTable(spark, table_root or fresh_path(spark, "word-count-table"), ["word"])
     checkpoint = checkpoint or fresh_path(spark, "word-count-table-checkpoint")
     lines = timed_line_stream(spark, data_dir, max_files_per_trigger).select("value")
     counts = running_word_count(lines)
-    query = start_snapshot_sink(counts, table_root, checkpoint, "update", replace_by_key(["word"]),
-                                state_partitions=spark.sparkContext.defaultParallelism)
+    query = start_table_sink(counts, table, checkpoint, "update", state_partitions=spark.sparkContext.defaultParallelism)
     await_finish(query, timeout_s)
-    return _or_empty(SnapshotTable(spark, table_root).read(), counts)
+    return _or_empty(table.read(), counts)
 
 
 STREAM_WORD_COUNT_TO_TABLE_SQL = STREAM_WORD_COUNT_SQL
@@ -143,21 +141,15 @@ def stream_windowed_count_watermark(spark: SparkSession, data_dir: str, window_s
     """Sliding-window counts in update mode with an event-time watermark: windows more
     than ``watermark`` behind the latest event time are finalised and their state
     freed, and rows arriving after that are dropped. Each batch's changed windows are
-    upserted into a table keyed by (window_start, window_end, word), partitioned by the
-    UTC day of the window start: a batch rewrites only the days it changed, and with the
-    watermark those are the recent ones."""
-    table_root = table_root or fresh_path(spark, "watermarked-windows")
+    upserted into a table keyed by (window_start, window_end, word)."""
+    keys = ["window_start", "window_end", "word"]
+    table = StreamTable(spark, table_root or fresh_path(spark, "watermarked-windows"), keys)
     checkpoint = checkpoint or fresh_path(spark, "watermarked-windows-checkpoint")
     lines = timed_line_stream(spark, data_dir, max_files_per_trigger)
     counts = windowed_word_count(lines, window_seconds, slide_seconds, watermark=watermark)
-    window_day = F.floor(F.unix_seconds(F.col("window_start")) / 86400)
-    query = start_snapshot_sink(counts, table_root, checkpoint, "update",
-                                replace_by_key(["window_start", "window_end", "word"]),
-                                state_partitions=spark.sparkContext.defaultParallelism,
-                                partition_key=window_day)
+    query = start_table_sink(counts, table, checkpoint, "update", state_partitions=spark.sparkContext.defaultParallelism)
     await_finish(query, timeout_s)
-    table = PartitionedSnapshotTable(spark, table_root, window_day).read()
-    return _or_empty(table, counts).select("window_start", "window_end", "word", "count")
+    return _or_empty(table.read(), counts).select("window_start", "window_end", "word", "count")
 
 
 def token_sessions_event_time(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:

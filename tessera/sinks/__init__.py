@@ -1,5 +1,5 @@
 """Sinks: text, JSON and Parquet files, partitioned and bucketed catalog tables, JDBC,
-and keyed snapshot tables for streaming upserts."""
+and tables kept up to date by streams."""
 
 from tessera.sinks.catalog import create_database, drop_table, save_bucketed_table, save_table
 from tessera.sinks.files import (
@@ -12,23 +12,14 @@ from tessera.sinks.files import (
     write_text,
 )
 from tessera.sinks.jdbc import write_jdbc_options, write_jdbc_properties
-from tessera.sinks.snapshots import (
-    PartitionedSnapshotTable,
-    SnapshotTable,
-    latest_by_key,
-    latest_rows,
-    replace_by_key,
-)
+from tessera.sinks.stream_tables import StreamTable, latest_rows
 
 __all__ = [
-    "PartitionedSnapshotTable",
-    "SnapshotTable",
+    "StreamTable",
     "convert_format",
     "create_database",
     "drop_table",
-    "latest_by_key",
     "latest_rows",
-    "replace_by_key",
     "save_bucketed_table",
     "save_table",
     "write_jdbc_options",

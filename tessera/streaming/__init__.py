@@ -13,7 +13,7 @@ from tessera.streaming.runner import (
     start_append_sink,
     start_batch_append_sink,
     start_sink,
-    start_snapshot_sink,
+    start_table_sink,
     wait_for_consumed,
     wait_until,
 )
@@ -43,7 +43,7 @@ __all__ = [
     "start_append_sink",
     "start_batch_append_sink",
     "start_sink",
-    "start_snapshot_sink",
+    "start_table_sink",
     "table_stream",
     "table_stream_path",
     "timed_tokens",

@@ -5,10 +5,10 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.sinks.snapshots import MergeFn, PartitionedSnapshotTable, SnapshotTable
+from tessera.sinks.stream_tables import StreamTable
 
 
 def _with_state_partitions(spark: SparkSession, partitions: int | None, start: Callable[[], StreamingQuery]) -> StreamingQuery:
@@ -51,32 +51,19 @@ def start_sink(result: DataFrame, output_mode: str, fmt: str = "console", checkp
     return writer.start()
 
 
-def start_snapshot_sink(result: DataFrame, table_root: str, checkpoint: str, output_mode: str,
-                        merge: MergeFn, trigger: str | None = "availableNow",
-                        state_partitions: int | None = None, name: str | None = None,
-                        partition_key: Column | None = None) -> StreamingQuery:
-    """Write every micro-batch into a :class:`SnapshotTable` through ``foreachBatch``;
-    with ``partition_key`` into a :class:`PartitionedSnapshotTable`, which rewrites only
-    the partitions a batch touches."""
-    spark = result.sparkSession
-    table = (SnapshotTable(spark, table_root) if partition_key is None
-             else PartitionedSnapshotTable(spark, table_root, partition_key))
-
-    # In update mode a stateful query runs empty micro-batches to evict state; they
-    # change nothing in the table. (Append-mode replays run only batches with data.)
-    skip_empty = output_mode == "update"
-
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        table.merge_batch(batch, epoch, merge, skip_empty=skip_empty)
-
+def start_table_sink(result: DataFrame, table: StreamTable, checkpoint: str, output_mode: str,
+                     trigger: str | None = "availableNow", state_partitions: int | None = None,
+                     name: str | None = None) -> StreamingQuery:
+    """Write every micro-batch into a :class:`StreamTable`: whole tables in ``complete`` mode into one
+    without keys, changes in the other modes into one with keys."""
     def start() -> StreamingQuery:
         writer = (result.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-                  .foreachBatch(write_batch))
+                  .foreachBatch(table.write_batch))
         if name:
             writer = writer.queryName(name)
         return _trigger(writer, trigger).start()
 
-    return _with_state_partitions(spark, state_partitions, start)
+    return _with_state_partitions(result.sparkSession, state_partitions, start)
 
 
 def start_append_sink(result: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",

@@ -2,10 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.sinks import (
-    SnapshotTable,
+    StreamTable,
     drop_table,
-    latest_by_key,
-    replace_by_key,
     save_bucketed_table,
     write_json,
     write_key_value_lines,
@@ -96,68 +94,52 @@ def test_sql_on_file_path(spark, scratch):
     assert [tuple(r) for r in query_file(spark, f"{scratch}/u").collect()] == [(1, "a", None)]
 
 
-def test_snapshot_table_replays_are_idempotent(spark, scratch):
-    table = SnapshotTable(spark, f"{scratch}/snap")
-    merge = replace_by_key(["word"])
-    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "word string, count long")
-    b1 = spark.createDataFrame([("b", 5), ("c", 1)], "word string, count long")
-    table.merge_batch(b0, 0, merge)
-    table.merge_batch(b1, 1, merge)
-    table.merge_batch(b1, 1, merge)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 5), ("c", 1)]
+def rows_of(table):
+    return sorted((tuple(r) for r in table.read().collect()), key=repr)
 
 
-def test_latest_by_key_keeps_tombstones_against_late_records(spark, scratch):
-    table = SnapshotTable(spark, f"{scratch}/latest")
-    merge = latest_by_key(["k"], ["ts", "off"])
-    schema = "k string, ts long, off long, v string"
-    table.merge_batch(spark.createDataFrame([("x", 10, 1, "new"), ("y", 5, 1, None)], schema), 0, merge)
-    table.merge_batch(spark.createDataFrame([("x", 3, 9, "old"), ("y", 1, 1, "older")], schema), 1, merge)
-    got = {r.k: (r.ts, r.v) for r in table.read().collect()}
-    assert got == {"x": (10, "new"), "y": (5, None)}
-
+def test_repeated_batches_change_nothing(spark, scratch):
+    b0 = spark.createDataFrame([("a", 1), ("b", 2), (None, 1)], "word string, count long")
+    b1 = spark.createDataFrame([("b", 5), ("c", 1), (None, 7)], "word string, count long")
+    table = StreamTable(spark, f"{scratch}/t", ["word"])
+    assert table.read() is None
+    for epoch, batch in enumerate([b0, b1, b1.limit(0)]):
+        table.write_batch(batch, epoch)
+    restarted = StreamTable(spark, f"{scratch}/t", ["word"])
+    restarted.write_batch(b1, 1)
+    assert rows_of(table) == rows_of(restarted) == [("a", 1), ("b", 5), ("c", 1), (None, 7)]
+    assert table.latest_epoch() == 1  # the empty batch committed nothing
 
-def test_partitioned_snapshot_rewrites_only_touched_partitions(spark, scratch):
-    import os
 
-    from tessera.sinks import PartitionedSnapshotTable
-    table = PartitionedSnapshotTable(spark, f"{scratch}/ps", F.col("hour"))
-    merge = replace_by_key(["hour", "word"])
-    schema = "hour long, word string, count long"
-    table.merge_batch(spark.createDataFrame([(1, "a", 1), (2, "b", 1)], schema), 0, merge)
-    table.merge_batch(spark.createDataFrame([(2, "b", 3), (3, "c", 1)], schema), 1, merge)
-    table.merge_batch(spark.createDataFrame([(2, "b", 3), (3, "c", 1)], schema), 1, merge)
-    table.merge_batch(spark.createDataFrame([], schema), 2, merge)
-    got = sorted(tuple(r) for r in table.read().select("hour", "word", "count").collect())
-    assert got == [(1, "a", 1), (2, "b", 3), (3, "c", 1)]
-    written = {d for d in os.listdir(f"{scratch}/ps/data/epoch=1") if d.startswith("part_key")}
-    assert written == {"part_key=2", "part_key=3"}
-
-
-def test_snapshot_table_keeps_only_recent_copies_it_wrote(spark, scratch):
-    import os
-    table = SnapshotTable(spark, f"{scratch}/keep", retain=2)
-    merge = replace_by_key(["word"])
-    schema = "word string, count long"
-    for epoch in range(5):
-        table.merge_batch(spark.createDataFrame([(f"w{epoch}", epoch)], schema), epoch, merge)
-    assert sorted(os.listdir(f"{scratch}/keep/snapshots")) == ["epoch=3", "epoch=4"]
-    assert len(table.read().collect()) == 5
+def test_latest_rows_keep_tombstones_against_late_records(spark, scratch):
+    table = StreamTable(spark, f"{scratch}/latest", ["k"], ["ts", "off"])
+    schema = "k string, ts long, off long, v string"
+    table.write_batch(spark.createDataFrame([("x", 10, 1, "new"), ("y", 5, 1, None), ("x", 9, 9, "older")], schema), 0)
+    table.write_batch(spark.createDataFrame([("x", 3, 9, "old"), ("y", 1, 1, "older")], schema), 1)
+    assert {r.k: (r.ts, r.v) for r in table.read().collect()} == {"x": (10, "new"), "y": (5, None)}
 
 
-def test_partitioned_snapshot_drops_superseded_versions(spark, scratch):
+def test_small_batches_do_not_rewrite_the_table(spark, scratch):
     import os
-
-    from tessera.sinks import PartitionedSnapshotTable
-    table = PartitionedSnapshotTable(spark, f"{scratch}/pk", F.col("day"), retain=1)
-    merge = replace_by_key(["day", "word"])
-    schema = "day long, word string, count long"
-    for epoch in range(4):
-        table.merge_batch(spark.createDataFrame([(0, "w", epoch), (epoch, "x", 1)], schema), epoch, merge)
-    assert not os.path.exists(f"{scratch}/pk/data/epoch=0/part_key=0")
-    assert os.path.exists(f"{scratch}/pk/data/epoch=1/part_key=1")
-    got = sorted(tuple(r) for r in table.read().select("day", "word", "count").collect())
-    assert got == [(0, "w", 3), (0, "x", 1), (1, "x", 1), (2, "x", 1), (3, "x", 1)]
+    schema = "id long, count long"
+    table = StreamTable(spark, f"{scratch}/keep", ["id"], retain=2)
+    table.write_batch(spark.range(1000).selectExpr("id", "0L AS count"), 0)
+    for epoch in range(1, 18):
+        table.write_batch(spark.createDataFrame([(epoch % 3, epoch)], schema), epoch)
+        if epoch < 7:  # until the first merge, a batch's folder holds its own rows only
+            assert spark.read.parquet(f"{scratch}/keep/data/batch-{epoch}").count() == 1
+    assert rows_of(table) == sorted([(i, {0: 15, 1: 16, 2: 17}.get(i, 0)) for i in range(1000)], key=repr)
+    assert sorted(os.listdir(f"{scratch}/keep/commits")) == ["epoch=16", "epoch=17"]
+    assert sorted(os.listdir(f"{scratch}/keep/data")) == ["batch-15-level-1", "batch-16", "batch-17", "batch-7-level-1"]
+
+
+def test_whole_tables_replace_each_other(spark, scratch):
+    table = StreamTable(spark, f"{scratch}/whole")
+    table.write_batch(spark.range(5), 0)
+    table.write_batch(spark.range(2), 1)
+    assert rows_of(table) == [(0,), (1,)]
+    table.write_batch(spark.range(0), 2)
+    assert rows_of(table) == []
 
 
 def test_text_reader_minimum_partitions_and_format_conversion(spark, scratch):

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tessera.operators.udf import java_space_split
-from tessera.sinks import SnapshotTable, replace_by_key
+from tessera.sinks import StreamTable
 from tessera.streaming import (
     await_finish,
     kafka_messages,
@@ -14,7 +14,7 @@ from tessera.streaming import (
     running_word_count,
     socket_lines,
     start_append_sink,
-    start_snapshot_sink,
+    start_table_sink,
     windowed_word_count,
 )
 
@@ -41,10 +41,9 @@ def test_running_word_count_survives_restart(spark, scratch):
         for v in batch:
             expected.update(java_space_split(v))
         lines = replay_files(spark, src, "value string", max_files_per_trigger=1)
-        query = start_snapshot_sink(running_word_count(lines), table_root, ckpt, "update",
-                                    replace_by_key(["word"]), state_partitions=2)
-        await_finish(query, 120)
-        got = {r.word: r["count"] for r in SnapshotTable(spark, table_root).read().collect()}
+        table = StreamTable(spark, table_root, ["word"])
+        await_finish(start_table_sink(running_word_count(lines), table, ckpt, "update", state_partitions=2), 120)
+        got = {r.word: r["count"] for r in table.read().collect()}
         assert got == dict(expected)
 
 
@@ -57,9 +56,9 @@ def test_window_validation_and_sliding_membership(spark, scratch):
     write_batch_file(spark, src, [("w", at10)], "value string, timestamp timestamp", 0)
     lines = replay_files(spark, src, "value string, timestamp timestamp")
     counts = windowed_word_count(lines, 10, 5)
-    query = start_snapshot_sink(counts, f"{scratch}/w", f"{scratch}/wc", "complete", lambda p, b: b, state_partitions=2)
-    await_finish(query, 120)
-    starts = sorted(r.window_start.second for r in SnapshotTable(spark, f"{scratch}/w").read().collect())
+    table = StreamTable(spark, f"{scratch}/w")
+    await_finish(start_table_sink(counts, table, f"{scratch}/wc", "complete", state_partitions=2), 120)
+    starts = sorted(r.window_start.second for r in table.read().collect())
     assert starts == [5, 10]
 
 
