@@ -8,7 +8,7 @@ durable sink with a checkpoint and returns the sink's final contents.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from tessera.sources.files import read_parquet, read_table
 from tessera.streaming.queries import running_word_count, timed_tokens, windowed_word_count
 from tessera.streaming.runner import (
     await_finish,
+    start_append_sink,
     start_batch_append_sink,
     start_table_sink,
     wait_for_consumed,
@@ -29,6 +30,7 @@ from tessera.streaming.runner import (
 from tessera.streaming.sources import table_stream
 
 TIMED_LINES_SCHEMA = "value string, ts timestamp"
+ARRIVED_LINES_SCHEMA = "value string, event_ts timestamp, arrived_at timestamp"
 PERSON_JSON_SCHEMA = "line_id bigint, value string"
 
 
@@ -172,6 +174,51 @@ FROM s GROUP BY id, sid
 """
 
 
+def stream_sessions_event_time(spark: SparkSession, data_dir: str, gap_ms: int = 10_000, delay_s: int = 600,
+                               out_path: str | None = None, checkpoint: str | None = None,
+                               max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
+    """Sessions per token id by event time, from lines as they arrive (``arrived_lines``).
+
+    A line counts if it arrives within ``delay_s`` after its event and not before it. The watermark
+    has the same delay, so a session is emitted once, when no line can reach it any more,
+    and its state is freed. Files must arrive in order of their lines' arrival. Returns the emitted sessions
+    and those still open when the input ends: ``id, session_start, session_end, duration_ms, num_events``."""
+    out_path = out_path or fresh_path(spark, "event-sessions")
+    checkpoint = checkpoint or fresh_path(spark, "event-sessions-checkpoint")
+    lines = table_stream(spark, data_dir, "arrived_lines", ARRIVED_LINES_SCHEMA, max_files_per_trigger)
+    waited = F.unix_micros("arrived_at") - F.unix_micros("event_ts")
+    in_time = lines.where(waited.between(0, delay_s * 1_000_000))
+    events = timed_tokens(in_time, ts_col="event_ts").withWatermark("ts", f"{delay_s} seconds")
+    # Spark joins sessions that touch, but an event a whole gap later starts a new one.
+    length = gap_ms * 1000 - 1
+    sessions = events.groupBy("word", F.session_window("ts", f"{length} microseconds")).agg(F.count("*").alias("events"))
+    query = start_append_sink(sessions, out_path, checkpoint, state_partitions=spark.sparkContext.defaultParallelism)
+    await_finish(query, timeout_s)
+    closed = spark.read.schema(sessions.schema).parquet(out_path)
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        still_open = state.select("value.word", "value.session_window", F.col("value.count").alias("events"))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        still_open = closed.limit(0)  # no line has arrived yet
+    start, end = F.unix_micros("session_window.start"), F.unix_micros("session_window.end") - length
+    return closed.union(still_open).select(
+        F.col("word").alias("id"), F.timestamp_micros(start).alias("session_start"), F.timestamp_micros(end).alias("session_end"),
+        (F.floor(end / 1000) - F.floor(start / 1000)).alias("duration_ms"), F.col("events").cast("int").alias("num_events"))
+
+
+STREAM_SESSIONS_EVENT_TIME_SQL = f"""
+WITH t AS (SELECT unnest({TOKENS_SQL}) AS id, event_ts AS ts FROM arrived_lines
+           WHERE event_ts <= arrived_at AND arrived_at - event_ts <= INTERVAL 10 MINUTE),
+f AS (SELECT id, ts, coalesce(ts - lag(ts) OVER (PARTITION BY id ORDER BY ts) < INTERVAL 10 SECOND, false) AS joins FROM t),
+s AS (SELECT id, ts, sum(CASE WHEN joins THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT id, min(ts) AS session_start, max(ts) AS session_end,
+       (epoch_ms(max(ts)) - epoch_ms(min(ts)))::BIGINT AS duration_ms, count(*)::INTEGER AS num_events
+FROM s GROUP BY id, sid
+"""
+
+
 def _session_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     return timed_tokens(timed_line_stream(spark, data_dir, max_files_per_trigger))
 

@@ -59,6 +59,7 @@ CASES = [
     (streams.stream_tumbling_count, streams.STREAM_TUMBLING_COUNT_SQL),
     (streams.stream_sliding_count, streams.STREAM_SLIDING_COUNT_SQL),
     (streams.token_sessions_event_time, streams.TOKEN_SESSIONS_EVENT_TIME_SQL),
+    (streams.stream_sessions_event_time, streams.STREAM_SESSIONS_EVENT_TIME_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]

@@ -109,10 +109,29 @@ def test_exports_refuse_an_existing_folder(spark, scratch, data_root):
         people.json_to_parquet(spark, folder, out_path=f"{scratch}/pq")
 
 
+def test_event_time_sessions_do_not_depend_on_batches(spark, scratch):
+    table = f"{scratch}/data/arrived_lines.parquet"
+    schema = "arrival_no long, value string, event_ts timestamp, arrived_at timestamp"
+    # (line, event, arrival) in seconds: a gap of exactly ten seconds, a late line that joins two
+    # sessions, one later than allowed, one from the future, and a session open at the end.
+    parts = [[("a", 1000, 1000), ("a", 1010, 1010), ("b", 1000, 1001), ("b", 1018, 1018)],
+             [("b", 1009, 1500), ("a", 1005, 1606), ("c", 1700, 1699)],
+             [("a c", 9000, 9001)], [("a", 9005, 9600)]]
+    for index, part in enumerate(parts):
+        add_part(spark, table, [(0, line, at(event), at(arrival)) for line, event, arrival in part], schema, index)
+    expected = [("a", 1000, 0, 1), ("a", 1010, 0, 1), ("a", 9000, 5000, 2), ("b", 1000, 18000, 3), ("c", 9000, 0, 1)]
+    for files in (1, None):
+        got = streams.stream_sessions_event_time(spark, f"{scratch}/data", max_files_per_trigger=files)
+        assert sorted(map(tuple, got.selectExpr("id", "unix_seconds(session_start)", "duration_ms", "num_events").collect())) == expected
+
+
 def test_stream_jobs_on_empty_input_return_empty_tables(spark, scratch):
     data = f"{scratch}/data"
     os.makedirs(f"{data}/timed_lines.parquet")
     os.makedirs(f"{data}/msg_log.parquet")
+    os.makedirs(f"{data}/arrived_lines.parquet")
+    assert streams.stream_sessions_event_time(spark, data).count() == 0
+    assert messages.stream_messages_to_table(spark, data).count() == 0
     assert streams.stream_word_count(spark, data).count() == 0
     assert streams.stream_word_count_to_table(spark, data).columns == ["word", "count"]
     assert streams.stream_windowed_count_watermark(spark, data).count() == 0
