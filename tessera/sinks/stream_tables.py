@@ -38,7 +38,7 @@ class StreamTable:
 
     Without ``keys`` every batch is the whole table. With ``keys`` a batch holds changes, and the
     table has one row per key: the one with the greatest ``order`` columns, whatever order
-    they arrive in, or without ``order`` the one written last.
+    they arrive in, or without ``order`` the one written last; such a batch has one row per key at most.
 
     A batch of changes writes its own rows only. Eight parts of one level are merged into one
     part of the next, so a row is rewritten once per level and a reader merges few parts.
@@ -75,7 +75,9 @@ class StreamTable:
 
     def _rows(self, parts: list[tuple[str, int]]) -> DataFrame:
         rows = self.spark.read.parquet(*[f"{self.root}/data/{name}" for name, _ in parts])
-        return latest_rows(rows, self.keys, self.order).select(*rows.columns) if self.keys else rows
+        if len(parts) == 1:  # a part has one row per key
+            return rows
+        return latest_rows(rows, self.keys, self.order).select(*rows.columns)
 
     def read(self) -> DataFrame | None:
         """The table as of the newest commit; None when there is none."""
