@@ -11,30 +11,30 @@ def write_table(spark, folder, name, rows, schema):
 
 def test_teenagers_between_bounds(spark, scratch):
     # Invented 'name, age' lines.
-    lines = [(1, "Michael, 29"), (2, "Andy, 30"), (3, "Justin, 19"), (4, "Ann, 12"), (5, "Bo, 13"),
+    lines = [(1, "Mira, 29"), (2, "Oto, 30"), (3, "Juno, 19"), (4, "Ann, 12"), (5, "Bo, 13"),
              (6, "Cy, 20"), (7, "Di,"), (8, "Ed, 13.0")]
     write_table(spark, scratch, "person_lines", lines, "line_id long, value string")
     got = sorted(tuple(r) for r in people.teenagers_from_text(spark, scratch).collect())
-    assert got == [(3, "Name: Justin"), (5, "Name: Bo")]
+    assert got == [(3, "Name: Juno"), (5, "Name: Bo")]
 
 
 def test_people_json_age_rules(spark, scratch):
     # Invented people records.
-    lines = [(1, '{"name":"Michael"}'), (2, '{"name":"Andy", "age":30}'), (3, '{"name":"Justin", "age":19}'),
-             (4, '{"name":"Justin", "age":19}'), (5, '{"age":19}')]
+    lines = [(1, '{"name":"Mira"}'), (2, '{"name":"Oto", "age":30}'), (3, '{"name":"Juno", "age":19}'),
+             (4, '{"name":"Juno", "age":19}'), (5, '{"age":19}')]
     write_table(spark, scratch, "person_json", lines, "line_id long, value string")
     plus_one = sorted(tuple(r) for r in people.people_age_plus_one(spark, scratch).collect())
-    assert plus_one == [(1, "Michael", None), (2, "Andy", 31), (3, "Justin", 20), (4, "Justin", 20)]
+    assert plus_one == [(1, "Mira", None), (2, "Oto", 31), (3, "Juno", 20), (4, "Juno", 20)]
     older = [tuple(r) for r in people.people_older_than(spark, scratch).collect()]
-    assert older == [(2, "Andy", 30)]
+    assert older == [(2, "Oto", 30)]
     by_age = {r.age: r["count"] for r in people.people_count_by_age(spark, scratch).collect()}
     assert by_age == {None: 1, 30: 1, 19: 2}
     labels = sorted(r.label for r in people.teenagers_via_parquet(spark, scratch).collect())
-    assert labels == ["Name: Justin", "Name: Justin"]
+    assert labels == ["Name: Juno", "Name: Juno"]
 
 
 def test_salaries_small(spark, scratch):
-    rows = [(1, "Michael", "a", 3000), (2, "Andy", "a", 4500), (3, "Justin", "b", 3500), (4, "Berta", "b", 4000)]
+    rows = [(1, "Mira", "a", 3000), (2, "Oto", "a", 4500), (3, "Juno", "b", 3500), (4, "Berta", "b", 4000)]
     write_table(spark, scratch, "employees", rows, "emp_id long, name string, dept string, salary long")
     assert employees.average_salary_sql(spark, scratch).first().average_salary == 3750.0
     assert employees.average_salary_typed(spark, scratch).first().average_salary == 3750.0
