@@ -2,7 +2,6 @@
 
 from tessera.operators.aggregates import (
     MergeableAggregate,
-    average_finish,
     hit_rate,
     mergeable_average,
     reduce_values,
@@ -50,7 +49,6 @@ __all__ = [
     "MergeableAggregate",
     "approx_distinct",
     "approx_quantiles",
-    "average_finish",
     "clean_people_json",
     "conform",
     "count_matching_lines",

@@ -1,22 +1,23 @@
 """Sums, hit rates and mergeable (two-stage) aggregates.
 
 Spark's built-in aggregates already split into a partial step before the shuffle and a
-merge step after it. For caller-defined aggregates written in Python,
-:class:`MergeableAggregate` gives the same shape: ``partial`` folds each Arrow batch of a
-partition into one buffer row per group (``mapInPandas``), only those buffers are
-shuffled, and ``merge`` plus ``finish`` run per group over at most one buffer per
-input partition (``applyInPandas``). No group's raw rows ever meet in one Python worker,
-so a group holding a third of the input costs no more memory than a small one.
+merge step after it. :class:`MergeableAggregate` gives caller-defined aggregates written in
+Python the same shape: every task folds its rows into one buffer per key, only buffers are
+shuffled, and they are merged pair by pair. No key's rows ever meet in one Python worker,
+so a key holding a third of the input costs no more memory than a small one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tessera.operators.folding import KEYS_HELD, fold_records
 from tessera.runtime import ship_package
 
 
@@ -50,12 +51,6 @@ def hit_rate(df: DataFrame, predicate: Column, scale: float = 1.0) -> DataFrame:
     )
 
 
-def average_finish(total: Column, count: Column) -> Column:
-    """Finish an average from a (sum, count) buffer: sum / count in floating point, NaN
-    (not null) when the count is zero."""
-    return F.coalesce(F.try_divide(total.cast("double"), count), F.lit(float("nan")))
-
-
 def register_average_finish(spark: SparkSession, name: str = "finish_average") -> str:
     """Register the finishing step of the mergeable average as a SQL function.
 
@@ -75,157 +70,99 @@ def register_average_finish(spark: SparkSession, name: str = "finish_average") -
 
 
 class MergeableAggregate:
-    """A caller-defined aggregate in three vectorised steps over pandas frames.
-
-    * ``partial(rows) -> buffers``: fold one batch of input rows (the key columns plus
-      the inputs) into buffer rows, one per key present in the batch.
-    * ``merge(buffers) -> buffers``: combine buffer rows of the same key into one; it
-      must be associative and commutative, since partials arrive in any order.
-    * ``finish(buffers) -> outputs``: turn each merged buffer into output columns.
-
-    ``buffer_schema`` and ``output_schema`` are DDL strings without the key columns.
-    ``zero`` is one buffer row for an empty input (global aggregates only), so that no
-    input still yields one output row. ``post`` is an optional last step as column
-    expressions over the finished rows, run in the JVM; use it where a value must not
-    pass through Arrow, which turns a floating-point NaN into null.
+    """A caller-defined aggregate that works on exact Python values.
+
+    A buffer is a dictionary with the fields of ``buffer_schema``; it starts as ``zero``.
+
+    * ``update(buffer, record) -> buffer`` adds one input record, a dictionary by column name.
+    * ``merge(buffer, buffer) -> buffer`` combines two buffers; it must be associative and
+      commutative, since buffers arrive in any order.
+    * ``finish(buffer) -> outputs`` gives the fields of ``output_schema``.
+
+    Both schemas are DDL strings without the key columns, whose names they must not repeat.
     """
 
-    def __init__(self, buffer_schema: str, output_schema: str,
-                 partial: Callable[[pd.DataFrame, list[str]], pd.DataFrame],
-                 merge: Callable[[pd.DataFrame, list[str]], pd.DataFrame],
-                 finish: Callable[[pd.DataFrame], pd.DataFrame],
-                 zero: dict | None = None,
-                 post: Callable[[DataFrame, list[str]], DataFrame] | None = None):
+    def __init__(self, buffer_schema: str, output_schema: str, zero: dict, update: Callable[[dict, dict], dict],
+                 merge: Callable[[dict, dict], dict], finish: Callable[[dict], dict]):
         self.buffer_schema = buffer_schema
         self.output_schema = output_schema
-        self.partial = partial
+        self.zero = zero
+        self.update = update
         self.merge = merge
         self.finish = finish
-        self.zero = zero
-        self.post = post
 
     def aggregate(self, df: DataFrame, keys: list[str] | None, inputs: list[str]) -> DataFrame:
-        result = self._aggregate(df, keys, inputs)
-        return self.post(result, list(keys or [])) if self.post else result
-
-    def _aggregate(self, df: DataFrame, keys: list[str] | None, inputs: list[str]) -> DataFrame:
+        """One row per key, null keys included, or one row for the whole table if there are no ``keys``."""
         ship_package(df.sparkSession)
         keys = list(keys or [])
-        key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema) if keys else ""
-        buffer_ddl = f"{key_ddl}, {self.buffer_schema}" if keys else self.buffer_schema
-        output_ddl = f"{key_ddl}, {self.output_schema}" if keys else self.output_schema
-        partial, merge, finish = self.partial, self.merge, self.finish
-
-        def fold_partition(batches):
-            buffers = None
+        zero, update, merge, finish = self.zero, self.update, self.merge, self.finish
+        rows = df.select(*keys, *[name for name in inputs if name not in keys])
+        key_fields = df.select(*keys).schema.fields
+        buffer_type = StructType([*key_fields, *StructType.fromDDL(self.buffer_schema).fields])
+        output_type = StructType([*key_fields, *StructType.fromDDL(self.output_schema).fields])
+        buffer_arrow, output_arrow = to_arrow_schema(buffer_type), to_arrow_schema(output_type)
+
+        def as_batch(held: dict[tuple, dict]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([dict(zip(keys, key)) | buffer for key, buffer in held.items()], buffer_arrow)
+
+        def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: dict[tuple, dict] = {}
             for batch in batches:
-                if batch.empty:
-                    continue
-                part = partial(batch, keys)
-                buffers = part if buffers is None else merge(pd.concat([buffers, part], ignore_index=True), keys)
-            if buffers is not None:
-                yield buffers
-
-        partials = df.select(*keys, *inputs).mapInPandas(fold_partition, buffer_ddl)
-        if not keys and self.zero is not None:
-            zero_row = df.sparkSession.createDataFrame([tuple(self.zero.values())], self.buffer_schema)
-            partials = partials.unionByName(zero_row)
-
-        def merge_group(group_key, buffers):
-            merged = merge(buffers, keys)
-            out = finish(merged)
-            for name, value in zip(keys, group_key):
-                out.insert(keys.index(name), name, value)
-            return out
-
-        if keys:
-            return partials.groupBy(*keys).applyInPandas(merge_group, output_ddl)
-
-        def merge_all(buffers: pd.DataFrame) -> pd.DataFrame:
-            return finish(merge(buffers.drop(columns=["__all"]), []))
-
-        # A global aggregate merges at most one buffer per input partition (plus the zero).
-        return partials.withColumn("__all", F.lit(0)).groupBy("__all").applyInPandas(merge_all, output_ddl)
-
-
-def _average_partial(value: str, reject_nulls: bool):
-    def partial(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-        if reject_nulls and rows[value].isna().any():
-            raise ValueError(f"record without a {value}: the typed average takes only records with a {value}")
-        if keys:
-            grouped = rows.groupby(keys, dropna=False, sort=False)[value]
-            out = grouped.agg(["sum", "count", "size"]).reset_index()
-            out = out.rename(columns={"sum": "buffer_sum", "count": "buffer_count", "size": "buffer_rows"})
-            return out.astype({"buffer_sum": "int64", "buffer_count": "int64", "buffer_rows": "int64"})
-        column = rows[value]
-        return pd.DataFrame({"buffer_sum": [int(column.dropna().sum())], "buffer_count": [int(column.count())],
-                             "buffer_rows": [len(column)]})
-    return partial
-
-
-_BUFFER = ["buffer_sum", "buffer_count", "buffer_rows"]
-
-
-def _average_merge(buffers: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    if keys:
-        return buffers.groupby(keys, dropna=False, sort=False)[_BUFFER].sum().reset_index()
-    return pd.DataFrame({c: [int(buffers[c].sum())] for c in _BUFFER})
-
+                for record in batch.to_pylist():
+                    key = tuple(record[k] for k in keys)
+                    held[key] = update(held.get(key, zero), record)
+                if len(held) > KEYS_HELD:
+                    yield as_batch(held)
+                    held = {}
+            if held:
+                yield as_batch(held)
+
+        def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist([{k: buffer[k] for k in keys} | finish(buffer) for buffer in batch.to_pylist()], output_arrow)
 
-def _buffers_out(buffers: pd.DataFrame) -> pd.DataFrame:
-    return buffers[_BUFFER].astype("int64").reset_index(drop=True)
+        buffers = rows.mapInArrow(updated, buffer_type)
+        if not keys:  # an empty table has a result too
+            buffers = buffers.unionByName(df.sparkSession.createDataFrame([zero], buffer_type))
+        merged = fold_records(buffers, lambda one, other: one | merge(one, other), keys)
+        return merged.mapInArrow(finished, output_type)
 
 
 def mergeable_average(value: str, output: str = "average", reject_nulls: bool = False,
                       rows_output: str | None = None) -> MergeableAggregate:
-    """Average as a :class:`MergeableAggregate` with a (sum, count, rows) buffer.
+    """Average of whole numbers as a :class:`MergeableAggregate`: an exact 64-bit sum, divided at
+    the end, and NaN for a group without values.
 
-    The sum is exact (64-bit integers) and divided in floating point at the end, in the
-    JVM, so a group without values gives NaN. With ``reject_nulls`` a null value fails
-    the job, the typed form that reads whole records; otherwise nulls are skipped. With
-    ``rows_output`` the number of rows of each group is returned as well.
+    With ``reject_nulls`` a null value fails the job, the typed form that reads whole records;
+    otherwise nulls are skipped. With ``rows_output`` the number of rows of each group is
+    returned as well.
     """
-    def post(merged: DataFrame, keys: list[str]) -> DataFrame:
-        columns = [F.col(k) for k in keys]
-        if rows_output:
-            columns.append(F.col("buffer_rows").alias(rows_output))
-        columns.append(average_finish(F.col("buffer_sum"), F.col("buffer_count")).alias(output))
-        return merged.select(*columns)
-
-    return MergeableAggregate(
-        buffer_schema="buffer_sum bigint, buffer_count bigint, buffer_rows bigint",
-        output_schema="buffer_sum bigint, buffer_count bigint, buffer_rows bigint",
-        partial=_average_partial(value, reject_nulls),
-        merge=_average_merge,
-        finish=_buffers_out,
-        zero={"buffer_sum": 0, "buffer_count": 0, "buffer_rows": 0},
-        post=post,
-    )
+    def update(buffer: dict, record: dict) -> dict:
+        found = record[value]
+        if found is None and reject_nulls:
+            raise ValueError(f"record without a {value}: the typed average takes only records with a {value}")
+        return {"buffer_sum": buffer["buffer_sum"] + (found or 0), "buffer_count": buffer["buffer_count"] + (found is not None),
+                "buffer_rows": buffer["buffer_rows"] + 1}
+
+    zero = {"buffer_sum": 0, "buffer_count": 0, "buffer_rows": 0}
+
+    def finish(buffer: dict) -> dict:
+        average = buffer["buffer_sum"] / buffer["buffer_count"] if buffer["buffer_count"] else float("nan")
+        return ({rows_output: buffer["buffer_rows"]} if rows_output else {}) | {output: average}
+
+    return MergeableAggregate("buffer_sum bigint, buffer_count bigint, buffer_rows bigint",
+                              f"{f'{rows_output} bigint, ' if rows_output else ''}{output} double", zero, update,
+                              lambda one, other: {name: one[name] + other[name] for name in zero}, finish)
 
 
 def reduce_values(df: DataFrame, value: str, fn: Callable, value_type: str,
                   keys: list[str] | None = None, output: str = "reduced") -> DataFrame:
     """Fold the values with a caller's associative, commutative two-argument function,
-    overall or per key; the value is its own buffer. Nulls are skipped; a group
-    without values gives null."""
-    def fold(series: pd.Series):
-        acc = None
-        for v in series.dropna().tolist():
-            acc = v if acc is None else fn(acc, v)
-        return acc
-
-    def partial(rows: pd.DataFrame, ks: list[str]) -> pd.DataFrame:
-        if ks:
-            return rows.groupby(ks, dropna=False, sort=False)[value].agg(fold).reset_index() \
-                .rename(columns={value: "buffer"})
-        return pd.DataFrame({"buffer": [fold(rows[value])]})
-
-    def merge(buffers: pd.DataFrame, ks: list[str]) -> pd.DataFrame:
-        return partial(buffers.rename(columns={"buffer": value}), ks)
-
-    def finish(buffers: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({output: buffers["buffer"]})
-
-    agg = MergeableAggregate(f"buffer {value_type}", f"{output} {value_type}", partial, merge, finish,
-                             zero=None)
-    return agg.aggregate(df, keys, [value])
+    overall or per key. Nulls are skipped; a group without values gives null."""
+    def either(one: dict, other: dict) -> dict:
+        if one[output] is None or other[output] is None:
+            return one if other[output] is None else other
+        return one | {output: fn(one[output], other[output])}
+
+    values = df.select(*(keys or []), F.col(value).cast(value_type).alias(output))
+    return fold_records(values, either, keys)

@@ -81,6 +81,18 @@ def test_reduce_values_with_caller_function(spark):
     assert total == 30
 
 
+def test_caller_aggregates_stay_exact_beside_nulls(spark):
+    df = spark.createDataFrame([(2 ** 60 + 1,), (None,), (-2 ** 60,)], "v long").coalesce(1)
+    assert mergeable_average("v").aggregate(df, None, ["v"]).first().average == 0.5
+    assert reduce_values(df, "v", lambda a, b: a + b, "bigint").first().reduced == 1
+
+
+def test_caller_aggregate_passes_many_keys_on_in_parts(spark):
+    df = spark.range(30_000).selectExpr("id % 15000 AS k", "id AS v").coalesce(1)
+    found = mergeable_average("v", rows_output="n").aggregate(df, ["k"], ["v"])
+    assert found.selectExpr("count(*)", "min(n)", "max(n)", "sum(average)").first() == (15000, 2, 2, 15000 * 14999.5)
+
+
 def test_hit_rate_estimates_pi_and_is_null_on_empty(spark):
     from tessera.functions import hashed_unit_coordinate
     ids = spark.range(0, 200000, 1, 4)
