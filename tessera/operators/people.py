@@ -101,13 +101,19 @@ def parse_delimited_fields(lines: DataFrame, names: list[str], value_col: str =
     return lines.select(*keep, *columns)
 
 
+def with_empty_names(people: DataFrame) -> DataFrame:
+    """People read from CSV, which does not tell an empty field from a missing one: a line always
+    has a first field, so a null name is an empty one."""
+    return people.withColumn("name", F.coalesce("name", F.lit("")))
+
+
 def parse_people_csv_lines(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None,
                            sep: str = ";", header: str = PERSON_CSV_HEADER,
                            schema: str = PERSON_CSV_SCHEMA) -> DataFrame:
     """Parse CSV lines held in a column (quotes honoured, values not trimmed) under a
     declared schema, dropping lines equal to the header. A field that does not parse
-    as its type is null; extra fields are ignored."""
+    as its type is null, and so is an empty field other than the name; extra fields are ignored."""
     keep = keep or []
     parsed = lines.where(F.col(value_col) != header).select(
-        *keep, F.from_csv(F.col(value_col), schema, {"sep": sep, "mode": "PERMISSIVE"}).alias("__r"))
-    return parsed.select(*keep, "__r.*")
+        *keep, F.from_csv(F.col(value_col), schema, {"sep": sep, "escape": '"'}).alias("__r"))
+    return with_empty_names(parsed.select(*keep, "__r.*"))

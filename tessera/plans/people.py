@@ -18,6 +18,7 @@ from tessera.operators.people import (
     parse_name_age_lines,
     parse_people_csv_lines,
     parse_people_json,
+    with_empty_names,
 )
 from tessera.runtime import fresh_path, unique_name
 from tessera.sinks.catalog import drop_table, save_bucketed_table
@@ -278,9 +279,9 @@ def read_people_csv(spark: SparkSession, path: str,
     """People from ';'-separated CSV files with a header row under a declared schema
     (default ``name, age, job``; files that carry a line id first take
     ``"line_id bigint, name string, age int, job string"``). Quoted fields may hold ';';
-    values are not trimmed; a field that is not of its type is null; extra fields are
-    ignored; lines equal to the header are dropped."""
-    return read_csv(spark, path, sep=";", header=True, schema=schema)
+    values are not trimmed; a field that is not of its type is null, and so is an empty
+    one other than the name; extra fields are ignored; lines equal to the header are dropped."""
+    return with_empty_names(read_csv(spark, path, sep=";", header=True, schema=schema))
 
 
 def write_people_bucketed(spark: SparkSession, data_dir: str, table: str = "people_bucketed",

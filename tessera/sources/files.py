@@ -44,8 +44,9 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 def read_csv(spark: SparkSession, path: str, sep: str = ";", header: bool = True,
              schema: StructType | str | None = None, infer_schema: bool = False) -> DataFrame:
     """Read delimited files. Give a schema to skip inference; a header line of each file
-    (and any line equal to it) is dropped when ``header`` is set."""
-    reader = spark.read.option("sep", sep).option("header", header)
+    (and any line equal to it) is dropped when ``header`` is set. A doubled quote inside a quoted
+    field stands for one quote."""
+    reader = spark.read.option("sep", sep).option("header", header).option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.operators.people import clean_people_json, parse_people_json
+from tessera.operators.people import clean_people_json, parse_people_csv_lines, parse_people_json
 from tessera.plans import employees, people, streams
 
 # Made-up lines; some hold more or less than one JSON object.
@@ -41,3 +41,13 @@ def test_averages_are_exact_beyond_double_precision(spark, scratch):
 def test_a_deadline_that_passes_is_an_error(spark, data_root):
     with pytest.raises(TimeoutError):
         streams.stream_session_expiry(spark, f"{data_root}/sf0.001", timeout_ms=60_000, deadline_s=4)
+
+
+def test_csv_quotes_and_empty_names_read_alike_from_lines_and_files(spark, scratch):
+    lines = ['"a ""b"";c";3;x', ";4;", '"";n/a;"y"', "back\\slash;8;d;more"]
+    expected = [('a "b";c', 3, "x"), ("", 4, None), ("", None, "y"), ("back\\slash", 8, "d")]
+    table = spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1)
+    assert list(map(tuple, parse_people_csv_lines(table).collect())) == expected
+    with open(f"{scratch}/people.csv", "w") as file:
+        file.write("\n".join(["name;age;job", *lines]))
+    assert list(map(tuple, people.read_people_csv(spark, scratch).collect())) == expected
