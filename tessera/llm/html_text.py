@@ -1,10 +1,12 @@
-"""Main text of web pages, from the containers that a host's pages agree on.
-
-Every page proposes the container that holds its article: starting at the root, the path
-descends while one child holds most of the text. A container is named by the tags and
-classes on its way, with digits generalised, so that pages made from one template propose the same name. Each host's most proposed
-name wins, and all its pages are extracted again from that container; a page without it
-keeps its own.
+"""Main text of web pages: what stands in their article, or all but what a host repeats around it.
+
+Navigation, advertisements and the like are set aside by tag or name. An article or main
+element that holds most of the remaining headings and paragraphs is taken whole. On other pages all
+text stays, unless the pages of a host agree on a container: it holds most of the text, and
+outside it there is only loose text, the same on different pages. Containers are named
+by the tags and classes on their way, with digits generalised, so that pages made from one
+template propose the same name. A page with headings or paragraphs outside the container that
+most of its host's pages propose keeps all its text.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ MARKUP = re.compile(
     r"|<[/!?a-z][^>]*+(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))", re.IGNORECASE)
 
+# Names of containers in a main element, and in a main or article element.
+MARKED = (re.compile(r"/main(?![^./])"), re.compile(r"/(?:main|article)(?![^./])"))
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
 # Elements that never belong to an article, and parts of class names and ids that mark such elements.
 ASIDE = {"head", "nav", "footer", "aside", "form", "menu", "dialog"}
@@ -37,6 +42,7 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "bre
                "cookie", "cookies", "disclaimer", "disqus", "footer", "header", "login", "masthead", "menu", "nav", "navbar", "navigation",
                "newsletter", "notice", "popup", "promo", "promotion", "related", "reply", "replies", "search", "share", "sharing", "sidebar",
                "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "dt", "dd", "blockquote", "pre", "figcaption"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -44,10 +50,12 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 
 @dataclass(frozen=True)
 class Block:
-    """White-space-normalised text of one block and the name of the container around it."""
+    """White-space-normalised text of one block, the name of the container around it, and whether it
+    is a heading, paragraph or the like rather than loose text."""
 
     container: str
     text: str
+    prose: bool
 
 
 def _names(attributes: str) -> list[str]:
@@ -68,13 +76,13 @@ def blocks(page: str | None) -> list[Block]:
     found: list[Block] = []
     stack: list[tuple[str, str, bool]] = []  # tag, container name, set aside
     text: list[str] = []
-    name, aside, at = "", False, 0
+    name, aside, prose, at = "", False, False, 0
 
     def close() -> None:
         words = html.unescape("".join(text)).split()
         text.clear()
         if words:
-            found.append(Block(name, " ".join(words)))
+            found.append(Block(name, " ".join(words), prose))
 
     page = page or ""
     for match in MARKUP.finditer(page):
@@ -86,6 +94,8 @@ def blocks(page: str | None) -> list[Block]:
             continue
         if tag not in INLINE:
             close()
+            if tag not in VOID:
+                prose = tag in PROSE and not match["end"]
         if match["end"]:
             if any(tag == opened for opened, *_ in stack):
                 while stack.pop()[0] != tag:
@@ -113,34 +123,59 @@ def blocks(page: str | None) -> list[Block]:
     return found
 
 
-def proposed_container(page: str | None) -> str:
-    """Name of the container that holds most of the page's text; empty for the whole body."""
+def _inside(block: Block, container: str) -> bool:
+    return block.container == container or block.container.startswith(f"{container}/")
+
+
+def _marked(found: list[Block]) -> list[Block]:
+    """Blocks in the main element, or else in all article elements, if these hold most of the prose."""
+    for elements in MARKED:
+        inside = [b for b in found if elements.search(b.container)]
+        outside = sum(len(b.text) for b in found if b.prose and not elements.search(b.container))
+        if inside and sum(len(b.text) for b in inside) >= outside:
+            return inside
+    return []
+
+
+def proposed_container(page: str | None) -> tuple[str, str]:
+    """Name of the container that holds most of the text and all headings and paragraphs, and a digest of
+    the text outside it. The name is empty if nothing is outside, or if the page marks its article."""
+    found = blocks(page)
+    if _marked(found):
+        return "", ""
     held: dict[str, int] = defaultdict(int)
+    prose: dict[str, int] = defaultdict(int)
     children: dict[str, set[str]] = defaultdict(set)
-    for block in blocks(page):
-        name, size = block.container, len(block.text)
-        held[name] += size
+    for block in found:
+        name = block.container
+        held[name] += len(block.text)
+        prose[name] += block.prose
         while name:
             parent = name.rpartition("/")[0]
             children[parent].add(name)
-            held[parent] += size
+            held[parent] += len(block.text)
+            prose[parent] += block.prose
             name = parent
     at = ""
     while children[at]:
-        best = max(children[at], key=lambda child: (child.rpartition("/")[2].split(".")[0] in ("article", "main"), held[child], child))
-        marked = best.rpartition("/")[2].split(".")[0] in ("article", "main")
-        if not marked and held[best] < MOST_OF_TEXT * held[at]:
+        best = max(children[at], key=lambda child: (held[child], child))
+        if held[best] < MOST_OF_TEXT * held[at] or prose[best] < prose[at]:
             break
         at = best
-    return at
+    outside = "\n".join(b.text for b in found if not _inside(b, at))
+    return (at, xxhash.xxh64_hexdigest(outside.encode(errors="replace"))) if outside else ("", "")
 
 
 def main_text(page: str | None, container: str | None = None) -> str:
-    """Text of the blocks inside ``container``, joined by spaces; the page's own proposal is used if
-    it has no such container."""
+    """Text of the page's article, joined by spaces. A page that does not mark one gives the text inside
+    ``container``, or all its text if it has no such container or has headings or paragraphs outside."""
     found = blocks(page)
-    inside = lambda name: [b.text for b in found if b.container == name or b.container.startswith(f"{name}/")]
-    return " ".join((inside(container) if container is not None else []) or inside(proposed_container(page)))
+    chosen = _marked(found)
+    if not chosen and container:
+        chosen = [b for b in found if _inside(b, container)]
+        if any(b.prose and not _inside(b, container) for b in found):
+            chosen = found
+    return " ".join(b.text for b in chosen or found)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -149,19 +184,23 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Takes ``page_id``, ``url`` and ``html``; other columns are ignored. Returns one row per input row:
     ``page_id``, ``url``, ``text`` and ``n_chars``, its code points. A null or empty page has empty text; pages
     whose url is null or has no host vote together as one host. An empty table gives an
-    empty result. Only host names and container names are shuffled, never pages."""
+    empty result. Only host names, container names and digests are shuffled, never pages."""
     ship_package(pages.sparkSession)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^/?#]*//([^/?#:]*)", 1), F.lit("")))
 
-    @F.pandas_udf("string")
-    def proposals(htmls: pd.Series) -> pd.Series:
-        return pd.Series([proposed_container(page) for page in htmls], dtype=object)
+    @F.pandas_udf("container string, outside string")
+    def proposals(htmls: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([proposed_container(page) for page in htmls], columns=["container", "outside"], dtype=object)
 
     @F.pandas_udf("string")
     def texts(htmls: pd.Series, containers: pd.Series) -> pd.Series:
         return pd.Series([main_text(page, name) for page, name in zip(htmls, containers)], dtype=object)
 
-    votes = pages.select(host.alias("voter"), proposals("html").alias("container")).groupBy("voter", "container").count()
+    # Text around a container belongs to the template only if different pages have it; copies of one page prove nothing.
+    proposed = (pages.select(host.alias("voter"), proposals("html").alias("cut"), F.xxhash64("html").alias("page"))
+                .groupBy("voter", "cut").agg(F.count("*").alias("pages"), (F.min("page") < F.max("page")).alias("repeated")))
+    votes = (proposed.select("voter", "pages", F.when(F.col("repeated"), F.col("cut.container")).otherwise("").alias("container"))
+             .groupBy("voter", "container").agg(F.sum("pages").alias("count")))
     winners = votes.groupBy("voter").agg(F.max(F.struct("count", "container"))["container"].alias("container"))
     hosts = pages.select(F.approx_count_distinct(host)).first()[0]
     winners = F.broadcast(winners) if hosts <= BROADCAST_HOSTS else winners

@@ -47,6 +47,19 @@ def test_pages_use_the_container_their_host_agrees_on(spark):
     assert html_text.extract_pages(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><h1>Title</h1><p>Lead</p><div class='body'>{long}</div></article>", "Title Lead {long}"),
+    ("<section class='one'><p>{long}</p></section><section class='two'><p>second part</p></section>", "{long} second part"),
+    ("<div class='post'><h1>Title</h1><div class='body'>{long}</div></div>", "Title {long}"),
+    ("<article id='a'><p>{long}</p></article><article id='b'><p>other</p></article>loose", "{long} other"),
+    ("<div class='text'><p>{long}</p></div><article class='teaser'><p>other</p></article>", "{long} other"),
+])
+def test_text_beside_the_largest_container_stays(spark, page, text):
+    longs = [f"{word} words of text {word}" for word in ("many", "more", "some")]
+    table = spark.createDataFrame([(i, "http://h.example/", page.format(long=long)) for i, long in enumerate(longs)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_pages(table).collect()} == {i: text.format(long=long) for i, long in enumerate(longs)}
+
+
 # Made-up turns: control strings and backslashes in any order.
 spoken = st.lists(st.sampled_from([*chat.INSTRUCTIONS.controls, "\\", "[", "<", "/", "a", " "]), max_size=8).map("".join)
 
