@@ -36,13 +36,15 @@ ATTRIBUTE = re.compile(r"\b(class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(
 # Names of containers in a main element, and in a main or article element.
 MARKED = (re.compile(r"/main(?![^./])"), re.compile(r"/(?:main|article)(?![^./])"))
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
-# Elements that never belong to an article, and parts of class names and ids that mark such elements.
+# Elements that never belong to an article, and the roles that start the class names and ids of such elements.
 ASIDE = {"head", "nav", "footer", "aside", "form", "menu", "dialog"}
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                "cookie", "cookies", "disclaimer", "disqus", "footer", "header", "login", "masthead", "menu", "nav", "navbar", "navigation",
                "newsletter", "notice", "popup", "promo", "promotion", "related", "reply", "replies", "search", "share", "sharing", "sidebar",
                "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "dt", "dd", "blockquote", "pre", "figcaption"}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+PROSE = {*HEADINGS, "p", "li", "dt", "dd", "blockquote", "pre", "figcaption"}
+ROLE = re.compile(r"[^a-z]*(?:site[^a-z]+)?([a-z]+)")
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -64,29 +66,37 @@ def _names(attributes: str) -> list[str]:
     return [name for wanted in ("class", "id", "role") for kind, names in found if kind == wanted for name in names]
 
 
-def _is_aside(tag: str, names: list[str], inside_article: bool) -> bool:
-    if tag in ("html", "body", "main", "article"):
+def _is_aside_tag(tag: str, inside_article: bool) -> bool:
+    return (tag in ASIDE and tag != "form") or (tag == "header" and not inside_article)
+
+
+def _has_aside_name(tag: str, names: list[str], inside_article: bool) -> bool:
+    """Whether an element is named as one beside the article, like ``sidebar-left`` or ``site-header``. Forms count
+    as such; headings do not, since their ids repeat their text, nor does the header of an article."""
+    if tag in ("html", "body", "main", "article", *HEADINGS):
         return False
-    return (tag in ASIDE or (tag == "header" and not inside_article)
-            or any(part in ASIDE_NAMES for name in names for part in re.split(r"[^a-z]+", name)))
+    roles = {match[1] for name in names if (match := ROLE.match(name))}
+    return tag == "form" or bool(roles & (ASIDE_NAMES - {"header"} if inside_article else ASIDE_NAMES))
 
 
 def blocks(page: str | None) -> list[Block]:
-    """Text blocks of a page in order, without those set aside by tag or name."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, container name, set aside
+    """Text blocks of a page in order, without those set aside by tag or name. An element that is only named
+    so stays if it holds most of the text: of the article and main elements, or of a page without them."""
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    # Tag, container name, and the numbers of the elements around that are set aside by name; None inside one set aside by tag.
+    stack: list[tuple[str, str, tuple[int, ...] | None]] = []
     text: list[str] = []
-    name, aside, prose, at = "", False, False, 0
+    name, around, prose, at, named = "", (), False, 0, 0
 
     def close() -> None:
         words = html.unescape("".join(text)).split()
         text.clear()
         if words:
-            found.append(Block(name, " ".join(words), prose))
+            found.append((Block(name, " ".join(words), prose), around))
 
     page = page or ""
     for match in MARKUP.finditer(page):
-        if not aside:
+        if around is not None:
             text.append(page[at:match.start()])
         at = match.end()
         tag = (match["tag"] or "").lower()
@@ -98,29 +108,45 @@ def blocks(page: str | None) -> list[Block]:
                 prose = tag in PROSE and not match["end"]
         if match["end"]:
             if any(tag == opened for opened, *_ in stack):
+                # An inline element that is set aside ends its own text only.
+                close()
                 while stack.pop()[0] != tag:
                     pass
-                close()
         elif tag not in VOID:
             if tag not in INLINE:
                 # A new block ends an open paragraph, and the body ends an open head.
                 while stack and (stack[-1][0] == "p" or (tag == "body" and stack[-1][0] == "head")):
                     stack.pop()
-                name, aside = stack[-1][1:] if stack else ("", False)
+                name, around = stack[-1][1:] if stack else ("", ())
             names = _names(match["attributes"]) if match["attributes"] else []
-            hidden = aside or _is_aside(tag, names, bool(re.search(r"\b(?:article|main)\b", name)))
-            if hidden or tag in CONTAINERS or tag == "p":
-                if hidden and not aside:
+            inside_article = bool(re.search(r"\b(?:article|main)\b", name))
+            inner, beside = name, around
+            if around is None or _is_aside_tag(tag, inside_article):
+                beside = None
+            elif _has_aside_name(tag, names, inside_article):
+                beside, named = (*around, named), named + 1
+            if beside != () or tag in CONTAINERS or tag == "p":
+                if beside != around:
                     close()
-                inner = name
                 if tag in CONTAINERS and tag not in ("html", "body"):
                     inner = f"{name}/{'.'.join([tag, *(re.sub(r'[0-9]+', '#', n) for n in names)])}"
-                stack.append((tag, inner, hidden))
-        name, aside = stack[-1][1:] if stack else ("", False)
-    if not aside:
+                stack.append((tag, inner, beside))
+        name, around = stack[-1][1:] if stack else ("", ())
+    if around is not None:
         text.append(page[at:])
     close()
-    return found
+    return _without_asides(found)
+
+
+def _without_asides(found: list[tuple[Block, tuple[int, ...]]]) -> list[Block]:
+    """Leave out the blocks inside elements that are named as asides and do not hold most of the text."""
+    counted = [(b, around) for b, around in found if MARKED[-1].search(b.container)] or found
+    held: dict[int, int] = defaultdict(int)
+    for block, around in counted:
+        for element in around:
+            held[element] += len(block.text)
+    most = sum(len(b.text) for b, _ in counted) / 2
+    return [b for b, around in found if all(held[element] > most for element in around)]
 
 
 def _inside(block: Block, container: str) -> bool:

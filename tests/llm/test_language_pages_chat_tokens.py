@@ -60,6 +60,19 @@ def test_text_beside_the_largest_container_stays(spark, page, text):
     assert {r.page_id: r.text for r in html_text.extract_pages(table).collect()} == {i: text.format(long=long) for i, long in enumerate(longs)}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article><p>the article</p></article></div>", "the article"),
+    ("<nav>a long list of links</nav><div class='sidebar-layout'><article>the article</article></div>", "the article"),
+    ("<form id='search'><div class='sidebar'>x</div><div><p>the page</p></div></form>", "the page"),
+    ("<article><header class='entry-header'><h1>Title</h1></header><p>the article</p></article>", "Title the article"),
+    ("<article><h2 id='search-engines'>Search engines</h2><p>the article</p></article>", "Search engines the article"),
+    ("<div class='site-header'>Site</div><ul class='menu'><li><ul><li>a</li></ul></li><li>b</li></ul><p>the article <span class='ad'><span>c</span>d</span></p>", "the article"),
+    ("<div class='ad'>much longer than the article</div><article>short</article><footer>end</footer>", "short"),
+])
+def test_only_elements_beside_the_article_are_set_aside(page, text):
+    assert html_text.main_text(page) == text
+
+
 # Made-up turns: control strings and backslashes in any order.
 spoken = st.lists(st.sampled_from([*chat.INSTRUCTIONS.controls, "\\", "[", "<", "/", "a", " "]), max_size=8).map("".join)
 
