@@ -10,7 +10,9 @@ one sketch length that suits its largest item.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import stored
@@ -29,18 +31,29 @@ def _with_words(rows: DataFrame) -> DataFrame:
 # expanded with explode_outer; explode adds a filter that repeats the array's expression.
 
 
-def _with_texts(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Replace ``words`` by the distinct runs of ``size`` words, or of all where there are fewer."""
-    starts = F.when(F.size("words") > 0, F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1))))
-    runs = F.transform(starts, lambda i: F.array_join(F.slice("words", i, size), " "))
-    return rows.withColumn(name, F.array_distinct(F.coalesce(runs, F.array().cast("array<string>")))).drop("words")
+def _runs(size: int, shorter: Sequence[int], run: Callable[[Column, int], Column], kind: str) -> Column:
+    """``run(start, length)`` for every run of ``size`` words, or for all words where there are fewer, and
+    for every run of the lengths in ``shorter``."""
+    def every(length: int, last: Column, possible: Column) -> Column:
+        runs = F.transform(F.when(possible, F.sequence(F.lit(0), last)), lambda i: run(i, length))
+        return F.coalesce(runs, F.array().cast(f"array<{kind}>"))
+
+    words = F.size("words")
+    return F.concat(every(size, F.greatest(words - size, F.lit(0)), words > 0),
+                    *[every(length, words - length, words >= length) for length in shorter])
+
+
+def _with_texts(rows: DataFrame, size: int, name: str, shorter: Sequence[int] = ()) -> DataFrame:
+    """Replace ``words`` by its distinct runs."""
+    runs = _runs(size, shorter, lambda i, length: F.array_join(F.slice("words", i + 1, length), " "), "string")
+    return rows.withColumn(name, F.array_distinct(runs)).drop("words")
 
 
-def _with_hashes(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Replace ``words`` by the hashes of those runs, each made from the hashes of its words."""
+def _with_hashes(rows: DataFrame, size: int, name: str, shorter: Sequence[int] = ()) -> DataFrame:
+    """Replace ``words`` by the hashes of its runs, each made from the hashes of its words."""
     hashed = rows.withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
-    starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0))))
-    return hashed.withColumn(name, F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(size)]))).drop("words")
+    runs = _runs(size, shorter, lambda i, length: F.xxhash64(*[F.get("words", i + k) for k in range(length)]), "bigint")
+    return hashed.withColumn(name, runs).drop("words")
 
 
 def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least: float = 0.8) -> DataFrame:
@@ -49,8 +62,8 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, leas
     Takes ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``items``; other columns are
     ignored. Words are lower-cased runs of letters and digits; an item is contained if at
     least the share ``least`` of its distinct shingles of ``shingle_words`` words occurs in the
-    document. Items or documents with fewer words are one shingle; those without words
-    match nothing. Returns ``doc_id``, ``item_id``, ``shingles`` (of the item), ``found`` and
+    document. An item with fewer words is one shingle, sought among the document's runs of as many
+    words; items without words match nothing. Returns ``doc_id``, ``item_id``, ``shingles`` (of the item), ``found`` and
     ``containment``, one row per pair; repeated rows give one pair, and rows without an id are
     left out. An empty table on either side gives an empty result.
     """
@@ -63,17 +76,18 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, leas
     sketches = hashed.select("item_id", F.explode_outer(F.slice(F.array_sort("hashes"), 1, lacking + 1)).alias("item_hash"))
     total = hashed.agg(F.sum(F.size("hashes"))).first()[0] or 0
     small = total <= BROADCAST_SHINGLES
+    shorter = sorted(row[0] for row in worded.select(F.size("words")).where(F.size("words") < shingle_words).distinct().collect())
     sketches = F.broadcast(sketches) if small else sketches
 
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    in_docs = _with_hashes(_with_words(texts), shingle_words, "hashes").select("doc_id", F.explode_outer("hashes").alias("doc_hash"))
+    in_docs = _with_hashes(_with_words(texts), shingle_words, "hashes", shorter).select("doc_id", F.explode_outer("hashes").alias("doc_hash"))
     candidates = stored(in_docs.join(sketches, F.col("doc_hash") == F.col("item_hash"))
                         .select(F.col("doc_id").alias("candidate"), "item_id").distinct(), "candidates")
 
     sought = candidates.join(F.broadcast(known) if small else known, "item_id").select("candidate", "item_id", "texts")
     suspects = texts.join(candidates.select("candidate").distinct(), F.col("doc_id") == F.col("candidate"), "left_semi")
     found = F.size(F.array_intersect("texts", "inside"))
-    return (_with_texts(_with_words(suspects), shingle_words, "inside")
+    return (_with_texts(_with_words(suspects), shingle_words, "inside", shorter)
             .join(sought, F.col("doc_id") == F.col("candidate"))
             .select("doc_id", "item_id", F.size("texts").alias("shingles"), found.alias("found"))
             .groupBy("doc_id", "item_id").agg(F.max("shingles").alias("shingles"), F.max("found").alias("found"))
