@@ -64,8 +64,8 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, leas
     least the share ``least`` of its distinct shingles of ``shingle_words`` words occurs in the
     document. An item with fewer words is one shingle, sought among the document's runs of as many
     words; items without words match nothing. Returns ``doc_id``, ``item_id``, ``shingles`` (of the item), ``found`` and
-    ``containment``, one row per pair; repeated rows give one pair, and rows without an id are
-    left out. An empty table on either side gives an empty result.
+    ``containment``, one row per pair; where an id has several texts, it is that of the
+    greatest containment. Rows without an id are left out. An empty table on either side gives an empty result.
     """
     worded = _with_words(items.where("item_id IS NOT NULL").select("item_id", "text")).where(F.size("words") > 0).distinct()
     known = _with_texts(worded, shingle_words, "texts")
@@ -90,6 +90,7 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, leas
     return (_with_texts(_with_words(suspects), shingle_words, "inside", shorter)
             .join(sought, F.col("doc_id") == F.col("candidate"))
             .select("doc_id", "item_id", F.size("texts").alias("shingles"), found.alias("found"))
-            .groupBy("doc_id", "item_id").agg(F.max("shingles").alias("shingles"), F.max("found").alias("found"))
             .withColumn("containment", F.col("found") / F.col("shingles"))
-            .where(F.col("containment") >= least - 1e-9))
+            .where(F.col("containment") >= least - 1e-9)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("containment", "shingles", "found")).alias("best"))
+            .select("doc_id", "item_id", "best.shingles", "best.found", "best.containment"))
