@@ -28,9 +28,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a test item of the benchmark."""
-    leaks = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leaked"], "left_anti")
+    """Drop the documents that contain a test item of the benchmark. Those without an id are known by their text."""
+    key = F.coalesce(F.concat(F.lit("id "), docs["doc_id"].cast("string")), F.concat(F.lit("text "), F.sha2(docs["text"], 256)))
+    leaks = decontamination.contaminated(docs.select(key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaks, key == leaks["leaked"], "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

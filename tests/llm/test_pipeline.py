@@ -52,6 +52,12 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, folder):
     assert "[EMAIL]" in texts[1002] and "jo@" not in texts[1002]
 
 
+def test_leaks_without_an_id_are_dropped(spark, folder, good):
+    item = read_table(spark, folder, "benchmark").where("item_id = 1").first().text
+    docs = spark.createDataFrame([(None, f"{good()} {item}"), (None, "clean text"), (None, None), (1, item), (2, "clean text")], "doc_id bigint, text string")
+    assert {tuple(r) for r in corpus_pipeline.drop_leaks(spark, docs, folder).collect()} == {(None, "clean text"), (None, None), (2, "clean text")}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_stages_keep_the_columns_and_take_empty_tables(spark, folder, name, stage):
     docs = read_table(spark, folder, "documents")
