@@ -17,7 +17,7 @@ import itertools
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import stored
@@ -50,15 +50,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp`` (bigint) of every document."""
+def with_fingerprints(docs: DataFrame, shingle_words: int = 3, *more: Column) -> DataFrame:
+    """``doc_id`` and ``fp`` (bigint) of every document, and the columns ``more``."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("bigint")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprints("text").alias("fp"))
+    return docs.select("doc_id", fingerprints("text").alias("fp"), *more)
 
 
 def near_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -117,10 +117,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest doc_id,
-    with all its columns. doc_id identifies a document: rows that repeat both id and text
-    are one document, and documents without an id stay if their group has no id at all."""
-    groups = stored(near_duplicate_groups(docs, shingle_words, max_bits), "groups")
-    keepers = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("keeper")).distinct()
-    kept = docs.join(keepers, docs["doc_id"].eqNullSafe(keepers["keeper"]), "left_semi")
-    repeated = groups.groupBy("doc_id").count().where("count > 1").limit(1).count()
+    with all its columns. A document is known by its doc_id and text: rows that repeat both
+    are one document. One without an id is kept only if its group has no id at all."""
+    prints = stored(with_fingerprints(docs, shingle_words, F.xxhash64("text").alias("text_hash")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fp", "text_hash"))
+    lowest = prints.groupBy("fp").agg(first.alias("low"))
+    member = connected_components(near_links(prints, max_bits))
+    keepers = stored(lowest.join(member, lowest.fp == member.node, "left").groupBy(F.coalesce("component", "fp").alias("component"))
+                     .agg(F.min("low").alias("low")).select(F.col("low.doc_id").alias("keeper"), F.col("low.text_hash").alias("keeper_hash")), "keepers")
+    kept = docs.join(keepers, docs["doc_id"].eqNullSafe(keepers["keeper"]) & (F.xxhash64(docs["text"]) == keepers["keeper_hash"]), "left_semi")
+    repeated = prints.groupBy("doc_id", "text_hash").count().where("count > 1").limit(1).count()
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
