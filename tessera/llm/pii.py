@@ -30,19 +30,23 @@ STRICT = {
 }
 LOOSE = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64} ?[\[(] ?at ?[\])] ?[a-z0-9-]{1,63}(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[a-z0-9-]{1,63}){1,4}",
-    "ip": r"(?i)(?<![0-9a-z:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![0-9a-z:])",
-    "phone": r"(?<![0-9A-Za-z+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z]|[.-][0-9])",
+    # All eight groups, or fewer around a double colon.
+    "ip": r"(?i)(?<![0-9a-z:])(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?!(?:[0-9a-f]*+:){9})"
+          r"(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,6}+::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,5}+)?|::[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,6}+))(?![0-9a-z:])",
+    # Three groups, four or five pairs, or an area code and one long group.
+    "phone": r"(?<![0-9A-Za-z+.-])(?:(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z]|[.-][0-9])"
+             r"|(?<![0-9] )(?:[0-9]{2}(?:[ .-][0-9]{2}){3,4}|(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{5,8})(?![0-9A-Za-z]|[ ./-][0-9]))",
 }
 WELL_FORMED = {
     "email": r"(?i)(?:\.|dot ?[\])]) ?[a-z]{2,12}$",
     "ip": r"(?i)[a-f]|::|:0+:",
-    "phone": r"^(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}$",
+    "phone": r"^(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4}|(?:\(0[1-9][0-9]{0,3}\) ?|0[1-9][0-9]{0,3}[ ./-])[0-9]{5,8})$",
 }
-# Endings of common mail domains, first digits of routed addresses, area codes that are never assigned.
+# Endings of common mail domains, first digits of routed addresses, first digits of area codes, with or without a trunk zero.
 KNOWN = {
     "email": r"(?i)(?:com|org|net|edu|gov|info|de|fr|es|uk|eu|io)$",
     "ip": r"(?i)^(?:2[0-9a-f]{3}|fe80|fd[0-9a-f]{2}):",
-    "phone": r"^\(?[2-9]",
+    "phone": r"^\(?(?:[2-9]|0[1-9])",
 }
 # Words that come before such data, and words that come before other numbers.
 BEFORE = {
@@ -136,7 +140,7 @@ def _with_spans(docs: DataFrame, text: str) -> DataFrame:
 
     docs = docs.withColumn("pii_strict", F.concat(*[strict(kind) for kind in KINDS])).drop(*[f"pii_{kind}" for kind in KINDS])
     at = F.col("pii_text").rlike(r"(?i)[\[(] ?at ?[\])]")
-    needs = {"email": at, "ip": digit & F.col("pii_text").contains(":"), "phone": digit}
+    needs = {"email": at, "ip": F.col("pii_text").contains("::") | (digit & F.col("pii_text").contains(":")), "phone": digit}
     for kind in LOOSE:
         docs = _matches(docs, f"pii_{kind}", LOOSE[kind], needs[kind])
 
