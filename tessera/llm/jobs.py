@@ -9,12 +9,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (chat, decontamination, html_text, language, pii, quality_classifier, quality_rules, sharding,
-                         simhash, tokens)
-from tessera.runtime import ship_package
+from tessera.llm import (alignment, chat, decontamination, html_text, language, pii, quality_classifier, quality_rules, search,
+                         sharding, simhash, tokens, warc)
+from tessera.runtime import fresh_path, ship_package
 from tessera.sources import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,33 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.quality_scores(docs, quality_classifier.train_classifier(docs, read_table(spark, data_dir, "labels")))
 
 
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model share the bytes of every document. Their files,
+    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``, lie in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_LEVEL_TOKENIZER), "rb") as file:
+        byte_level = file.read()
+    return alignment.align_tokens(read_table(spark, data_dir, "documents"), byte_level, tokens.read_model(os.path.join(folder, PIECE_MODEL)))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each test item of the benchmark best."""
+    return search.ranked(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 20)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write all pages as web archives under ``out_path``, equal pages once, and list what the archives hold: ``page_id``,
+    ``payload_bytes``, ``payload_digest``, ``record_type`` and, for revisits, the page they refer to. A damaged record is an error."""
+    pages = read_table(spark, data_dir, "pages")
+    path = out_path or fresh_path(spark, "archives")
+    warc.write_archives(pages, path)
+    found = warc.read_archives(spark, path, suffix=".txt", payloads=False)
+    kind = pages.schema["page_id"].dataType
+    sound = F.when(F.col("fault").isNotNull(), F.raise_error(F.concat(F.lit("damaged archive "), "archive", F.lit(": "), "fault"))).otherwise(F.col("type"))
+    return found.select(warc.page_key("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", sound.alias("record_type"),
+                        warc.page_key("refers_to").cast(kind).alias("refers_to"))
+
+
 def conversation_digests(turns: DataFrame, template: chat.Template = chat.INSTRUCTIONS) -> DataFrame:
     """Format conversations and read them back, to compare with the turns they came from.
 
