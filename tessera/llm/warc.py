@@ -15,11 +15,11 @@ import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.runtime import ship_package
@@ -250,8 +250,6 @@ def read_archives(spark: SparkSession, path: str, compressed: bool = True, suffi
     return lines.mapInArrow(records, f"archive string, {RECORD}")
 
 
-def page_key(name: str) -> F.Column:
+def page_key(name: str) -> Column:
     """The page id in a column of record ids, as text; null if the page had none."""
-    unquoted = F.udf(unquote, "string")
-    inner = F.regexp_extract(name, f"^<{PAGE}(.*)>$", 1)
-    return F.when(inner == "", None).when(inner.contains("%"), unquoted(inner)).otherwise(inner)
+    return F.url_decode(F.nullif(F.regexp_extract(name, f"^<{PAGE}(.*)>$", 1), F.lit("")))

@@ -138,6 +138,12 @@ def test_pages_come_back_from_their_archives(spark, scratch):
     assert warc.read_archives(spark, f"{scratch}/none", suffix=".txt").count() == 0
 
 
+def test_page_ids_of_any_text_are_read_from_record_names(spark):
+    names = ["a%b +/é", "", "7"]
+    records = [(warc.parse_record(gzip.decompress(warc.record(name or None, None, b"", "2026-01-01T00:00:00Z")))[1],) for name in names] + [(None,)]
+    assert [r[0] for r in spark.createDataFrame(records, "name string").select(warc.page_key("name")).collect()] == ["a%b +/é", None, "7", None]
+
+
 @pytest.mark.parametrize("compressed", [True, False])
 def test_records_after_damage_are_found_and_gaps_reported(spark, scratch, compressed):
     """Archives damaged on purpose: a flipped byte, a cut record, foreign bytes, and a record inside a payload."""
