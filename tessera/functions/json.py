@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tessera.functions.columns import as_column
 
@@ -19,20 +20,31 @@ PERSON_JSON_SCHEMA = (
     "favorite_color string, tags array<string>"
 )
 
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+def parse_object(value, schema: StructType) -> Column:
+    """Parse a string that is exactly one JSON object into a struct of ``schema``; anything else gives null.
+
+    Spark's parser stops where its value ends, whatever follows. So the string is read as the first element of an array
+    whose second element is a mark: only if the parser reaches the mark was there nothing else before it. The mark is a hash of
+    the string, which therefore cannot contain it."""
+    value = as_column(value)
+    mark = "mark"
+    while mark in {name.lower() for name in schema.names}:
+        mark += "_"
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"{mark}":"'), F.sha2(value, 256), F.lit('"}]'))
+    elements = F.from_json(marked, ArrayType(StructType([*schema, StructField(mark, StringType())])), STRICT_JSON)
+    # Bound to a variable, the array is parsed once.
+    whole = lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[mark] == F.sha2(value, 256)), F.get(found, F.lit(0)).dropFields(mark))
+    return F.get(F.transform(F.array(elements), whole), F.lit(0))
+
+
 def parse_person(value) -> Column:
-    """Parse a line that is exactly one JSON object into the people struct; anything else
-    gives null.
-
-    The line is read as the only element of an array, so text after the object counts:
-    a second object makes two elements, and other text is not JSON."""
-    person_type = f"struct<{PERSON_JSON_SCHEMA}>"
-    elements = F.from_json(F.concat(F.lit("["), as_column(value), F.lit("]")), f"array<{person_type}>")
-    none = F.struct(F.lit(0).alias("n"), F.lit(None).cast(person_type).alias("person"))
-    return F.aggregate(elements, none, lambda seen, person: F.struct((seen["n"] + 1).alias("n"), person.alias("person")),
-                       lambda seen: F.when(seen["n"] == 1, seen["person"]))
+    """Parse a line that is exactly one JSON object into the people struct; anything else gives null."""
+    return parse_object(value, StructType.fromDDL(PERSON_JSON_SCHEMA))
 
 
 def json_string(field: Column) -> Column:

@@ -11,15 +11,15 @@ import json
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
+from tessera.functions.json import parse_object
 from tessera.operators.folding import fold_records
 from tessera.operators.udf import flat_map_rows
 
 PLAIN_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
-STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def _number(text: str) -> int | float:
@@ -90,10 +90,8 @@ def json_object_schema(strings: DataFrame, col: str) -> StructType:
 def read_objects(strings: DataFrame, col: str, schema: StructType) -> DataFrame:
     """The JSON objects of a column as a table with the fields of ``schema``, one row for each; strings
     that are not one JSON object give no row."""
-    # As the only element of an array, an object may have no text after it.
-    elements: Column = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), ArrayType(schema), STRICT_JSON)
-    rows = strings.select(elements.alias("objects")).where("size(objects) = 1 AND objects[0] IS NOT NULL")
-    return rows.select(F.inline("objects"))
+    rows = strings.select(parse_object(col, schema).alias("object")).where("object IS NOT NULL")
+    return rows.select(F.inline(F.array("object")))
 
 
 def filled_fields(strings: DataFrame, col: str) -> DataFrame:

@@ -8,7 +8,6 @@ once, always as an identical row.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from tessera.operators.messages import (
 )
 from tessera.operators.words import word_count
 from tessera.runtime import fresh_path
-from tessera.sinks.stream_tables import StreamTable
+from tessera.sinks.stream_tables import StreamTable, append_batch, appended_rows, not_stored
 from tessera.sources.files import read_table
 from tessera.streaming.queries import payload_word_count
 from tessera.streaming.runner import await_finish, start_table_sink
@@ -107,33 +106,24 @@ def compact_latest_per_key(spark: SparkSession, data_dir: str, table_root: str |
     return live_keys(latest) if latest is not None else compact_latest(spark.createDataFrame([], MESSAGE_LOG_SCHEMA))
 
 
+MESSAGES_TABLE_SCHEMA = "part_no int, msg_offset bigint, msg_ts timestamp, msg_key string, text string, stream string, epoch bigint, topic string"
+
+
 def append_new_records(batch: DataFrame, epoch: int, path: str) -> None:
-    """Write the records of a micro-batch that no earlier one has stored to ``path/epoch=N``,
-    partitioned by topic.
+    """Append the records of a micro-batch that no other one has stored, partitioned by topic.
 
     The stored records themselves tell which ones are new, so nothing has to be remembered
-    beside them. Only their ids are read, and only files whose offsets overlap the batch's. A
-    batch that is repeated after a failure overwrites its own folder."""
-    spark = batch.sparkSession
-    unique = batch.dropDuplicates(RECORD_ID)
-    reach = batch.agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")).first()
-    stored = read_messages_table(spark, path)
-    if stored is not None and reach["low"] is not None:
-        ids = stored.where((F.col("epoch") < epoch) & F.col("msg_offset").between(reach["low"], reach["high"])).select(RECORD_ID)
-        unique = unique.join(ids, RECORD_ID, "left_anti")
-    decode_messages(unique).write.mode("overwrite").partitionBy("topic").parquet(f"{path}/epoch={epoch}")
+    beside them. Only their ids are read, and of each log partition only the offsets that the batch reaches."""
+    stored = read_messages_table(batch.sparkSession, path)
+    unique = not_stored(batch.dropDuplicates(RECORD_ID), epoch, stored, RECORD_ID)
+    # In order of their offsets, so that readers can skip most of a file.
+    append_batch(decode_messages(unique).sortWithinPartitions(*RECORD_ID), epoch, path, ["topic"])
 
 
 def read_messages_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table that :func:`stream_messages_to_table` writes, with the batch of each row as ``epoch``; None
+    """The table that :func:`stream_messages_to_table` writes, with ``stream`` and ``epoch`` of each row's batch; None
     before the first batch."""
-    schema = "part_no int, msg_offset bigint, msg_ts timestamp, msg_key string, text string, epoch bigint, topic string"
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    return appended_rows(spark, path, MESSAGES_TABLE_SCHEMA)
 
 
 def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str | None = None,
@@ -141,7 +131,8 @@ def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str |
                              timeout_s: float | None = None, table: str = MESSAGE_LOG) -> DataFrame:
     """Ingest the message log as a stream into a Parquet table partitioned by topic,
     exactly once: repeated deliveries are dropped within and across batches (see
-    :func:`append_new_records`), and a restart resumes from the checkpoint."""
+    :func:`append_new_records`), and a restart resumes from the checkpoint. A new stream into the same table adds
+    the records that it lacks."""
     out_path = out_path or fresh_path(spark, "messages-table")
     checkpoint = checkpoint or fresh_path(spark, "messages-table-checkpoint")
     stream = message_stream(spark, data_dir, max_files_per_trigger, table)

@@ -8,15 +8,16 @@ durable sink with a checkpoint and returns the sink's final contents.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators.people import parse_people_json
 from tessera.operators.sessions import gap_sessions, session_updates
 from tessera.plans.text import TOKENS_SQL
 from tessera.runtime import fresh_path
-from tessera.sinks.stream_tables import StreamTable
+from tessera.sinks.stream_tables import StreamTable, append_batch, appended_rows, not_stored
 from tessera.sources.files import read_parquet, read_table
 from tessera.streaming.queries import running_word_count, timed_tokens, windowed_word_count
 from tessera.streaming.runner import (
@@ -276,9 +277,9 @@ def stream_people_json_ingest(spark: SparkSession, data_dir: str, table_path: st
     """Ingest people records arriving as files in a folder, read as a file stream under
     a declared schema (line_id, value). Each batch is parsed once: valid rows are
     appended under ``outcome=clean`` (``line_id, name, age, city, state``), invalid
-    lines under ``outcome=quarantine`` with their line id, raw text and reason. Each
-    batch is written to its own ``epoch=N`` folder through ``foreachBatch`` (a replayed
-    batch overwrites its folder), so each line lands exactly once across restarts.
+    lines under ``outcome=quarantine`` with their line id, raw text and reason. A repeated
+    batch replaces its own rows, and lines that the table already has are left out, so each line lands exactly
+    once across restarts and in a second stream over the same files.
     Returns the clean table (see :func:`read_people_stream_quarantine` for the rest)."""
     table_path = table_path or fresh_path(spark, "people-stream")
     checkpoint = checkpoint or fresh_path(spark, "people-stream-checkpoint")
@@ -289,19 +290,16 @@ def stream_people_json_ingest(spark: SparkSession, data_dir: str, table_path: st
                          F.when(~F.col("valid"), F.col("raw_value")).alias("raw_value"), "error",
                          outcome.alias("outcome"))
 
+    stored = StructType([*rows.schema, StructField("stream", StringType()), StructField("epoch", LongType())])
+
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        (batch.write.mode("overwrite").partitionBy("outcome")
-         .parquet(f"{table_path}/epoch={epoch}"))
+        new = not_stored(batch, epoch, appended_rows(batch.sparkSession, table_path, stored), ["line_id"])
+        append_batch(new, epoch, table_path, ["outcome"])
 
     query = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     await_finish(query, timeout_s)
-    try:
-        written = spark.read.schema(rows.schema).parquet(table_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        written = spark.createDataFrame([], rows.schema)  # no file has arrived yet
+    written = _or_empty(appended_rows(spark, table_path, stored), rows)
     return written.where(F.col("outcome") == "clean").select("line_id", "name", "age", "city", "state")
 
 

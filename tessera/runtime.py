@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +69,20 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, **settings: object) -> Iterator[None]:
+    """Hold SQL settings while a job of this session starts or runs; ``__`` stands for a dot."""
+    names = {name.replace("__", "."): str(value) for name, value in settings.items()}
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -11,17 +11,21 @@ from tessera.sinks.files import (
     write_static_partition,
     write_text,
 )
-from tessera.sinks.jdbc import write_jdbc_options, write_jdbc_properties
-from tessera.sinks.stream_tables import StreamTable, latest_rows
+from tessera.sinks.jdbc import sync_jdbc_table, write_jdbc_options, write_jdbc_properties
+from tessera.sinks.stream_tables import StreamTable, append_batch, appended_rows, latest_rows, not_stored
 
 __all__ = [
     "StreamTable",
+    "append_batch",
+    "appended_rows",
     "convert_format",
     "create_database",
     "drop_table",
     "latest_rows",
+    "not_stored",
     "save_bucketed_table",
     "save_table",
+    "sync_jdbc_table",
     "write_jdbc_options",
     "write_jdbc_properties",
     "write_json",

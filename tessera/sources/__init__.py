@@ -2,13 +2,15 @@
 
 from tessera.sources.catalog import read_qualified_table
 from tessera.sources.files import query_file, read_csv, read_json, read_parquet, read_table, read_text
-from tessera.sources.jdbc import read_jdbc_options, read_jdbc_properties
+from tessera.sources.jdbc import even_ranges, read_jdbc_options, read_jdbc_properties, read_jdbc_ranges
 
 __all__ = [
+    "even_ranges",
     "query_file",
     "read_csv",
     "read_jdbc_options",
     "read_jdbc_properties",
+    "read_jdbc_ranges",
     "read_json",
     "read_parquet",
     "read_qualified_table",

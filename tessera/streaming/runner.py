@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.sinks.stream_tables import StreamTable
+from tessera.runtime import session_settings
+from tessera.sinks.stream_tables import StreamTable, append_batch
 
 
 def _with_state_partitions(spark: SparkSession, partitions: int | None, start: Callable[[], StreamingQuery]) -> StreamingQuery:
@@ -17,12 +18,8 @@ def _with_state_partitions(spark: SparkSession, partitions: int | None, start: C
     The state store provider is the session's (see :func:`tessera.runtime.build_session`)."""
     if not partitions:
         return start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
+    with session_settings(spark, spark__sql__shuffle__partitions=partitions):
         return start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _trigger(writer, trigger: str | None):
@@ -86,17 +83,13 @@ def start_append_sink(result: DataFrame, path: str, checkpoint: str, fmt: str =
 def start_batch_append_sink(result: DataFrame, path: str, checkpoint: str, output_mode: str,
                             trigger: str | None = "availableNow",
                             state_partitions: int | None = None) -> StreamingQuery:
-    """Append each micro-batch's rows to ``path/epoch=N`` through ``foreachBatch``
-    (overwriting that folder if the batch is replayed), for output modes the file sink
-    does not take, such as ``update``."""
+    """Append each micro-batch's rows through ``foreachBatch``, for output modes the file sink does not take, such
+    as ``update``. A repeated batch replaces its own rows only; other streams may have written to ``path`` before."""
     spark = result.sparkSession
 
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch}")
-
     def start() -> StreamingQuery:
         writer = (result.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-                  .foreachBatch(write_batch))
+                  .foreachBatch(lambda batch, epoch: append_batch(batch, epoch, path)))
         return _trigger(writer, trigger).start()
 
     return _with_state_partitions(spark, state_partitions, start)

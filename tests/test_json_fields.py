@@ -1,5 +1,6 @@
 import os
 
+from tessera.functions.json import parse_person, person_columns
 from tessera.operators.json_fields import filled_fields, json_object_schema
 from tessera.plans.people import people_json_fields
 
@@ -24,11 +25,20 @@ def test_types_are_the_narrowest_that_fit_all_lines(spark):
 def test_other_values_are_ignored(spark):
     # Made-up lines that are not one JSON object.
     bad = [None, "", "  ", "[1]", '[{"a": 1}]', "3", "null", '{"a": 1} {"a": 2}', '{"a": 1', '{"a": 1} x', '{"a": NaN}', "{'a': 1}"]
+    bad += ['{"a": 1}] junk', '{"a": 1},{"a": 2}', '{"a": 1}, {"mark": "x"}]', '{"a": 1},', "[{\"a\": 1}", '{"a": 1}]']
     assert found(spark, bad) == {}
     assert found(spark, [*bad, ' {"a": 1} ']) == {"a": ("bigint", 1)}
     assert len(json_object_schema(spark.createDataFrame([], "value string"), "value")) == 0
 
 
+def test_only_whole_objects_are_people(spark):
+    # Made-up lines; a repeated key is still one object.
+    lines = ['{"name":"A"}] junk', "{'name':'A'}", '{"name":"A"}]', '{"name":"A"} {"name":"B"}', '{"name":"A"}x', "", None, '["A"]', "null", '{"name":"A"', '{"name":"A"},']
+    good = ['{"name":"A"}', ' {"name":"A","name":"B"}\t', '{"name":"C","mark":1}', '{"name":"D","age":{"x":[1]}}']
+    table = spark.createDataFrame([(line,) for line in lines + good], "value string").select("value", person_columns(parse_person("value"))["name"].alias("name"))
+    assert {r.value: r.name for r in table.where("name IS NOT NULL").collect()} == dict(zip(good, "ABCD"))
+
+
 def test_people_lines(spark, data_root):
     got = {r.field: r.type for r in people_json_fields(spark, os.path.join(data_root, "sf0.001")).collect()}
     assert got["address"].startswith("struct<city:string") and got["tags"] == "array<string>"

@@ -35,7 +35,9 @@ def test_averages_are_exact_beyond_double_precision(spark, scratch):
     found = {r.dept: (r.employees, str(r.average_salary)) for r in employees.average_salary_by_dept(spark, scratch).collect()}
     assert found == {"x": (3, "0.5"), None: (1, "nan")}
     with pytest.raises(Exception, match="record without a salary"):
-        employees.average_salary_typed(spark, scratch).collect()
+        employees.typed_average(employees.employees(spark, scratch)).collect()
+    assert tuple(employees.average_salary_typed(spark, scratch, f"{scratch}/rejected").first()) == (0.5, 2)
+    assert sorted(r.emp_id for r in spark.read.parquet(f"{scratch}/rejected").collect()) == [2, 4]
 
 
 def test_a_deadline_that_passes_is_an_error(spark, data_root):

@@ -108,7 +108,7 @@ def test_repeated_batches_change_nothing(spark, scratch):
     restarted = StreamTable(spark, f"{scratch}/t", ["word"])
     restarted.write_batch(b1, 1)
     assert rows_of(table) == rows_of(restarted) == [("a", 1), ("b", 5), ("c", 1), (None, 7)]
-    assert table.latest_epoch() == 1  # the empty batch committed nothing
+    assert table.latest_commit() == 1  # the empty batch committed nothing
 
 
 def test_latest_rows_keep_tombstones_against_late_records(spark, scratch):
@@ -129,7 +129,7 @@ def test_small_batches_do_not_rewrite_the_table(spark, scratch):
         if epoch < 7:  # until the first merge, a batch's folder holds its own rows only
             assert spark.read.parquet(f"{scratch}/keep/data/batch-{epoch}").count() == 1
     assert rows_of(table) == sorted([(i, {0: 15, 1: 16, 2: 17}.get(i, 0)) for i in range(1000)], key=repr)
-    assert sorted(os.listdir(f"{scratch}/keep/commits")) == ["epoch=16", "epoch=17"]
+    assert sorted(os.listdir(f"{scratch}/keep/commits")) == ["commit=16", "commit=17"]
     assert sorted(os.listdir(f"{scratch}/keep/data")) == ["batch-15-level-1", "batch-16", "batch-17", "batch-7-level-1"]
 
 

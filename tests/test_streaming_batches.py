@@ -3,9 +3,13 @@ batches: watermarks, merges of late records, restarts."""
 
 import datetime
 import os
+import shutil
 import time
 
+import pytest
+
 from tessera.plans import messages, streams
+from tessera.sinks.stream_tables import StreamTable, appended_rows, append_batch, not_stored
 
 UTC = datetime.timezone.utc
 
@@ -78,6 +82,73 @@ def test_people_stream_lands_each_line_once_across_restarts(spark, scratch):
     assert [(r.line_id, r.raw_value) for r in quarantine] == [(2, '{"name":"Bo"')]
 
 
+def before_last_commit(checkpoint):
+    """A copy of a checkpoint as it is if the job dies after its sink has taken the last batch."""
+    last = max(int(name) for name in os.listdir(f"{checkpoint}/commits") if name.isdigit())
+    return shutil.copytree(checkpoint, f"{checkpoint}-crashed", ignore=lambda folder, names: [
+        n for n in names if folder.endswith("/commits") and n.strip(".").split(".")[0] == str(last)])
+
+
+def test_a_batch_that_only_the_table_has_runs_again(spark, scratch):
+    data, schema = f"{scratch}/data", "value string, ts timestamp"
+    add_part(spark, f"{data}/timed_lines.parquet", [("a b", at(1)), ("a", at(2))], schema, 0)
+    for job, root in ((streams.stream_word_count, "whole"), (streams.stream_word_count_to_table, "keyed")):
+        job(spark, data, table_root=f"{scratch}/{root}", checkpoint=f"{scratch}/{root}-c")
+    checkpoints = [before_last_commit(f"{scratch}/{root}-c") for root in ("whole", "keyed")]
+    add_part(spark, f"{data}/timed_lines.parquet", [("a c", at(3))], schema, 1)
+    for job, root, checkpoint in zip((streams.stream_word_count, streams.stream_word_count_to_table), ("whole", "keyed"), checkpoints):
+        found = job(spark, data, table_root=f"{scratch}/{root}", checkpoint=checkpoint)
+        assert {r.word: r["count"] for r in found.collect()} == {"a": 3, "b": 1, "c": 1}
+
+
+def test_a_second_stream_adds_to_a_table_or_is_refused(spark, scratch):
+    data = f"{scratch}/data"
+    add_part(spark, f"{data}/timed_lines.parquet", [("a b", at(1))], "value string, ts timestamp", 0)
+    people = [(1, '{"name":"Ann"}'), (2, "broken")]  # made-up people lines
+    add_part(spark, f"{data}/person_json.parquet", people, "line_id long, value string", 0)
+    schema = "topic string, part_no int, msg_offset long, msg_ts timestamp, msg_key binary, msg_value binary"
+    add_part(spark, f"{data}/msg_log.parquet", [("t", 0, 1, at(5), bytearray(b"k1"), bytearray(b"v1"))], schema, 0)
+    streams.stream_word_count_to_table(spark, data, table_root=f"{scratch}/words")
+    with pytest.raises(Exception, match="state of another stream"):
+        streams.stream_word_count_to_table(spark, data, table_root=f"{scratch}/words")
+    assert StreamTable(spark, f"{scratch}/words", ["word"]).read().count() == 2
+    streams.stream_people_json_ingest(spark, data, f"{scratch}/people")
+    messages.stream_messages_to_table(spark, data, f"{scratch}/log")
+    messages.compact_latest_per_key(spark, data, f"{scratch}/latest")
+    # New streams, without the first ones' checkpoints, over the old input and more.
+    add_part(spark, f"{data}/person_json.parquet", [(3, '{"name":"Bo"}')], "line_id long, value string", 1)
+    add_part(spark, f"{data}/msg_log.parquet", [("t", 0, 2, at(6), bytearray(b"k2"), bytearray(b"v2"))], schema, 1)
+    assert sorted(r.name for r in streams.stream_people_json_ingest(spark, data, f"{scratch}/people").collect()) == ["Ann", "Bo"]
+    assert streams.read_people_stream_quarantine(spark, f"{scratch}/people").count() == 1
+    assert sorted(r.text for r in messages.stream_messages_to_table(spark, data, f"{scratch}/log").collect()) == ["v1", "v2"]
+    assert sorted(r.text for r in messages.compact_latest_per_key(spark, data, f"{scratch}/latest").collect()) == ["v1", "v2"]
+    for _ in range(2):
+        updates = streams.stream_session_updates(spark, data, timeout_ms=600_000, out_path=f"{scratch}/sessions")
+    assert sorted(r.id for r in updates.collect()) == ["a", "a", "b", "b"]
+
+
+def test_only_stored_files_that_a_batch_reaches_are_compared(spark, scratch):
+    """One log partition starts at offset 0 and another is far ahead: its old files are left alone."""
+    ids, schema = ["topic", "part_no", "msg_offset"], "topic string, part_no int, msg_offset long"
+    for epoch in range(10):
+        append_batch(spark.range(epoch * 100, epoch * 100 + 100).selectExpr("'t' AS topic", "1 AS part_no", "id AS msg_offset").coalesce(1), epoch, f"{scratch}/log")
+    stored = appended_rows(spark, f"{scratch}/log", f"{schema}, stream string, epoch long")
+    batch = spark.createDataFrame([("t", 0, 0), ("t", 1, 999), ("t", 1, 1000)], schema)
+    reached = not_stored(batch, 10, stored, ids)
+    assert sorted(map(tuple, reached.collect())) == [("t", 0, 0), ("t", 1, 1000)]
+
+    class Watched:
+        """Stands in for the stored table and keeps the condition it is asked for."""
+
+        def where(self, condition):
+            self.rows = stored.where(condition)
+            return self.rows
+
+    watched = Watched()
+    not_stored(batch, 10, watched, ids)
+    assert watched.rows.count() == 1
+
+
 def test_session_updates_across_batches(spark, scratch):
     data = f"{scratch}/data"
     schema = "value string, ts timestamp"
