@@ -1,17 +1,17 @@
-"""Main text of web pages: what stands in their article, or all but what a host repeats around it.
+"""Main text of web pages, from the container that the pages of a host agree on.
 
-Navigation, advertisements and the like are set aside by tag or name. An article or main
-element that holds most of the remaining headings and paragraphs is taken whole. On other pages all
-text stays, unless the pages of a host agree on a container: it holds most of the text, and
-outside it there is only loose text, the same on different pages. Containers are named
+Navigation, advertisements, comments and the like are set aside by tag or name. Every page then proposes a container. An
+article or main element that holds most of the remaining headings and paragraphs is one. On other pages
+it is an element with most of the text, if there is only loose text outside it, the same on different pages. Containers are named
 by the tags and classes on their way, with digits generalised, so that pages made from one
-template propose the same name. A page with headings or paragraphs outside the container that
-most of its host's pages propose keeps all its text.
+template propose the same name, and each page gives the text inside the container that its host's pages propose most.
+A page without it, or with more articles than it holds, is judged by itself.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from dataclasses import dataclass
@@ -42,6 +42,7 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "bre
                "cookie", "cookies", "disclaimer", "disqus", "footer", "header", "login", "masthead", "menu", "nav", "navbar", "navigation",
                "newsletter", "notice", "popup", "promo", "promotion", "related", "reply", "replies", "search", "share", "sharing", "sidebar",
                "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 PROSE = {*HEADINGS, "p", "li", "dt", "dd", "blockquote", "pre", "figcaption"}
 ROLE = re.compile(r"[^a-z]*(?:site[^a-z]+)?([a-z]+)")
@@ -66,6 +67,14 @@ def _names(attributes: str) -> list[str]:
     return [name for wanted in ("class", "id", "role") for kind, names in found if kind == wanted for name in names]
 
 
+def _roles(names: list[str]) -> set[str]:
+    return {match[1] for name in names if (match := ROLE.match(name))}
+
+
+def _is_comment(tag: str, names: list[str]) -> bool:
+    return tag not in ("html", "body", "main", *HEADINGS) and bool(_roles(names) & COMMENT_NAMES)
+
+
 def _is_aside_tag(tag: str, inside_article: bool) -> bool:
     return (tag in ASIDE and tag != "form") or (tag == "header" and not inside_article)
 
@@ -75,18 +84,20 @@ def _has_aside_name(tag: str, names: list[str], inside_article: bool) -> bool:
     as such; headings do not, since their ids repeat their text, nor does the header of an article."""
     if tag in ("html", "body", "main", "article", *HEADINGS):
         return False
-    roles = {match[1] for name in names if (match := ROLE.match(name))}
+    roles = _roles(names)
     return tag == "form" or bool(roles & (ASIDE_NAMES - {"header"} if inside_article else ASIDE_NAMES))
 
 
 def blocks(page: str | None) -> list[Block]:
     """Text blocks of a page in order, without those set aside by tag or name. An element that is only named
-    so stays if it holds most of the text: of the article and main elements, or of a page without them."""
+    so stays if it holds most of the text: of the article and main elements, or of a page without them. Comments stay
+    only if there are no headings or paragraphs besides."""
     found: list[tuple[Block, tuple[int, ...]]] = []
     # Tag, container name, and the numbers of the elements around that are set aside by name; None inside one set aside by tag.
     stack: list[tuple[str, str, tuple[int, ...] | None]] = []
     text: list[str] = []
     name, around, prose, at, named = "", (), False, 0, 0
+    comments: set[int] = set()
 
     def close() -> None:
         words = html.unescape("".join(text)).split()
@@ -123,8 +134,10 @@ def blocks(page: str | None) -> list[Block]:
             inner, beside = name, around
             if around is None or _is_aside_tag(tag, inside_article):
                 beside = None
-            elif _has_aside_name(tag, names, inside_article):
+            elif (comment := _is_comment(tag, names)) or _has_aside_name(tag, names, inside_article):
                 beside, named = (*around, named), named + 1
+                if comment:
+                    comments.add(named - 1)
             if beside != () or tag in CONTAINERS or tag == "p":
                 if beside != around:
                     close()
@@ -135,7 +148,8 @@ def blocks(page: str | None) -> list[Block]:
     if around is not None:
         text.append(page[at:])
     close()
-    return _without_asides(found)
+    others = [(block, around) for block, around in found if comments.isdisjoint(around)]
+    return _without_asides(others if any(block.prose for block, _ in others) else found)
 
 
 def _without_asides(found: list[tuple[Block, tuple[int, ...]]]) -> list[Block]:
@@ -163,12 +177,21 @@ def _marked(found: list[Block]) -> list[Block]:
     return []
 
 
+def _marked_element(found: list[Block]) -> str:
+    """Name of the innermost article or main element that holds all the given blocks; empty if there is none."""
+    shared = os.path.commonprefix([f"{block.container}/".split("/") for block in found])
+    while shared and not MARKED[-1].search(f"/{shared[-1]}"):
+        shared.pop()
+    return "/".join(shared)
+
+
 def proposed_container(page: str | None) -> tuple[str, str]:
-    """Name of the container that holds most of the text and all headings and paragraphs, and a digest of
-    the text outside it. The name is empty if nothing is outside, or if the page marks its article."""
+    """Name of the container that holds the page's article, and a digest of the text outside it. On a page that marks its article,
+    that is the element, and the digest is empty. On others it is the container that holds most of the text and all headings and
+    paragraphs; the name is empty if nothing is outside."""
     found = blocks(page)
-    if _marked(found):
-        return "", ""
+    if marked := _marked(found):
+        return _marked_element(marked), ""
     held: dict[str, int] = defaultdict(int)
     prose: dict[str, int] = defaultdict(int)
     children: dict[str, set[str]] = defaultdict(set)
@@ -193,15 +216,15 @@ def proposed_container(page: str | None) -> tuple[str, str]:
 
 
 def main_text(page: str | None, container: str | None = None) -> str:
-    """Text of the page's article, joined by spaces. A page that does not mark one gives the text inside
-    ``container``, or all its text if it has no such container or has headings or paragraphs outside."""
+    """Text of the page's article, joined by spaces: that inside ``container``, if it holds all that the page marks as
+    article, and on a page without such marks all headings and paragraphs. Otherwise the page's own marks count, or else all its text."""
     found = blocks(page)
-    chosen = _marked(found)
-    if not chosen and container:
-        chosen = [b for b in found if _inside(b, container)]
-        if any(b.prose and not _inside(b, container) for b in found):
-            chosen = found
-    return " ".join(b.text for b in chosen or found)
+    marked = _marked(found)
+    inside = [b for b in found if container and _inside(b, container)]
+    needed = marked or ([] if container and MARKED[-1].search(container) else [b for b in found if b.prose])
+    if inside and all(_inside(b, container) for b in needed):
+        return " ".join(b.text for b in inside)
+    return " ".join(b.text for b in marked or found)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -222,10 +245,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def texts(htmls: pd.Series, containers: pd.Series) -> pd.Series:
         return pd.Series([main_text(page, name) for page, name in zip(htmls, containers)], dtype=object)
 
-    # Text around a container belongs to the template only if different pages have it; copies of one page prove nothing.
+    # Text around a container belongs to the template only if different pages have it; copies of one page prove nothing. An
+    # article that is marked as such needs no proof.
     proposed = (pages.select(host.alias("voter"), proposals("html").alias("cut"), F.xxhash64("html").alias("page"))
                 .groupBy("voter", "cut").agg(F.count("*").alias("pages"), (F.min("page") < F.max("page")).alias("repeated")))
-    votes = (proposed.select("voter", "pages", F.when(F.col("repeated"), F.col("cut.container")).otherwise("").alias("container"))
+    votes = (proposed.select("voter", "pages", F.when(F.col("repeated") | (F.col("cut.outside") == ""), F.col("cut.container")).otherwise("").alias("container"))
              .groupBy("voter", "container").agg(F.sum("pages").alias("count")))
     winners = votes.groupBy("voter").agg(F.max(F.struct("count", "container"))["container"].alias("container"))
     hosts = pages.select(F.approx_count_distinct(host)).first()[0]

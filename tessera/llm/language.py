@@ -34,15 +34,17 @@ _PLAIN = np.array([i if chr(i).isalpha() else 32 for i in range(128)], np.uint32
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of a text and how often each occurs."""
     counts = np.zeros(1 << FEATURE_BITS, np.int64)
-    for at in range(0, len(text), CHARS_AT_ONCE):  # two characters of overlap keep the n-grams whole
-        part = text[max(0, at - 2):at + CHARS_AT_ONCE].lower()
-        codes = np.frombuffer(part.encode("utf-32-le"), np.uint32)
+    text = text.lower()
+    for at in range(0, len(text), CHARS_AT_ONCE):
+        before = min(at, 2)  # characters of overlap, which keep the n-grams whole
+        codes = np.frombuffer(text[at - before:at + CHARS_AT_ONCE].encode("utf-32-le"), np.uint32)
         codes = np.where(codes < 128, _PLAIN[codes & 127], codes)
         run = codes * np.uint32(2654435761)
         for n in range(3):
             if n:
                 run = run[:-1] * np.uint32(2246822519) + codes[n:] * np.uint32(3266489917) + np.uint32(n)
-            counts += np.bincount(run >> np.uint32(32 - FEATURE_BITS), minlength=len(counts))
+            # Those inside the overlap have been counted.
+            counts += np.bincount(run[max(before - n, 0):] >> np.uint32(32 - FEATURE_BITS), minlength=len(counts))
     found = np.flatnonzero(counts)
     return found, counts[found]
 

@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and international phone numbers with a strict
 form are always spans. Looser candidates (numbers without a country code, written-out
 addresses, long IP addresses) are judged by three labelers: a pattern of well-formed values, a gazetteer
-of known endings and codes, and the words before the candidate. How far each labeler can be trusted is
-estimated without labelled data, by expectation maximisation over the counts of their
+of known endings and codes, and the words before the candidate. How far each labeler can be trusted for each
+kind of data is estimated without labelled data, by expectation maximisation over the counts of their
 vote patterns; the same step's posteriors then train a logistic classifier of spans.
 """
 
@@ -13,9 +13,11 @@ from __future__ import annotations
 import functools
 import itertools
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -42,11 +44,16 @@ WELL_FORMED = {
     "ip": r"(?i)[a-f]|::|:0+:",
     "phone": r"^(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4}|(?:\(0[1-9][0-9]{0,3}\) ?|0[1-9][0-9]{0,3}[ ./-])[0-9]{5,8})$",
 }
-# Endings of common mail domains, first digits of routed addresses, first digits of area codes, with or without a trunk zero.
+# Generic domain endings; those of countries are their ISO codes, and a few more.
+GENERIC_ENDINGS = ("com org net edu gov mil int info biz name pro aero asia cat coop jobs mobi museum post tel travel app blog cloud club dev "
+                   "online page shop site store tech xyz eu uk su ac").split()
+# International calling codes of one and two digits; all others have three.
+CALLING_CODES = ("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98 "
+                 "2[1-69][0-9] 3[578][0-9] 42[0-9] 50[0-9] 59[0-9] 6[789][0-9] 8[0578][0-9] 9[679][0-9]").split()
+# First digits of routed addresses; calling codes, and area codes with or without a trunk zero.
 KNOWN = {
-    "email": r"(?i)(?:com|org|net|edu|gov|info|de|fr|es|uk|eu|io)$",
     "ip": r"(?i)^(?:2[0-9a-f]{3}|fe80|fd[0-9a-f]{2}):",
-    "phone": r"^\(?(?:[2-9]|0[1-9])",
+    "phone": rf"^\(?(?:00(?:{'|'.join(CALLING_CODES)})|[2-9]|0[1-9])",
 }
 # Words that come before such data, and words that come before other numbers.
 BEFORE = {
@@ -57,6 +64,41 @@ BEFORE = {
 }
 LABELERS = ("form", "known", "before")
 CONTEXT_CHARS = 40
+AT_ONCE = 128
+
+
+def known_patterns(spark: SparkSession) -> dict[str, str]:
+    """The gazetteer: a pattern of known values for each kind of candidate."""
+    countries = [str(code).lower() for code in spark.sparkContext._jvm.java.util.Locale.getISOCountries()]
+    return KNOWN | {"email": rf"(?i)(?:^|[^a-z0-9])(?:{'|'.join(sorted({*GENERIC_ENDINGS, *countries}))})$"}
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array from left to right with a state, and return what ``step(state, item)`` gives besides the next state.
+
+    An appended array is copied, so results are gathered in blocks first; the time then grows with the items alone."""
+    none = F.array().cast(f"array<{kind}>")
+
+    def one(held: Column, item: Column) -> Column:
+        state, result = step(held["state"], item)
+        return F.struct(state.alias("state"), F.array_append(held["out"], result).alias("out"))
+
+    def whole(items: Column) -> Column:
+        def block(held: Column, number: Column) -> Column:
+            part = F.slice(items, number * AT_ONCE + 1, F.lit(AT_ONCE))
+            return _bind(F.aggregate(part, F.struct(held["state"].alias("state"), none.alias("out")), one),
+                         lambda done: F.struct(done["state"].alias("state"), F.array_append(held["out"], done["out"]).alias("out")))
+
+        blocks = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / AT_ONCE).cast("int"))
+        found = F.aggregate(blocks, F.struct(start.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("out")), block)["out"]
+        return F.when(F.size(items) > 0, F.flatten(found)).otherwise(none)
+
+    return _bind(items, whole)
 
 
 @dataclass(frozen=True)
@@ -98,6 +140,9 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+SPAN = "struct<start:int,end:int,value:string,context:string>"
+
+
 def _matches(docs: DataFrame, name: str, pattern: str, possible: Column) -> DataFrame:
     """Add column ``name``: the pattern's matches with start, end, value and the text before.
 
@@ -106,18 +151,29 @@ def _matches(docs: DataFrame, name: str, pattern: str, possible: Column) -> Data
     found, between = f"{name}_found", f"{name}_between"
     docs = docs.withColumn(found, F.when(possible, F.regexp_extract_all("pii_text", F.lit(pattern), F.lit(0))))
     docs = docs.withColumn(between, F.when(F.size(found) > 0, F.split("pii_text", pattern, -1)))
-    kind = "array<struct<start:int,end:int,value:string,context:string>>"
+    docs = docs.withColumn(name, F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>")))
 
-    def add(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(between, i))
+    def place(at: Column, i: Column) -> tuple[Column, Column]:
+        start = at + F.length(F.get(between, i))
         end = start + F.length(F.get(found, i))
-        span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"),
-                        F.right(F.get(between, i), F.lit(CONTEXT_CHARS)).alias("context"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        return end, F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"),
+                             F.right(F.get(between, i), F.lit(CONTEXT_CHARS)).alias("context"))
 
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1),
-                        F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans")), add)["spans"]
-    return docs.withColumn(name, F.when(F.size(found) > 0, spans).otherwise(F.array().cast(kind))).drop(found, between)
+    return docs.withColumn(name, running(F.col(name), F.lit(0), place, SPAN)).drop(found, between)
+
+
+def _apart(loose: Column, strict: Column) -> Column:
+    """The spans of ``loose`` that overlap none of ``strict``, by one pass from each side over both in order."""
+    fields = lambda s, rank, *more: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), *more)
+    words = lambda s: (s["value"].alias("value"), s["context"].alias("context"))
+    blank = (F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("context"))
+    both = F.array_sort(F.concat(F.transform(strict, lambda s: fields(s, 0, *blank)), F.transform(loose, lambda s: fields(s, 1, *words(s)))))
+    marked = "struct<start:int,rank:int,end:int,value:string,context:string,hit:boolean>"
+    mark = lambda s, hit: F.struct(*[s[name].alias(name) for name in ("start", "rank", "end", "value", "context")], hit.alias("hit"))
+    after = running(both, F.lit(0), lambda last, s: (F.when(s["rank"] == 0, F.greatest(last, s["end"])).otherwise(last), mark(s, s["start"] < last)), marked)
+    whole = _bind(after, lambda spans: running(F.reverse(spans), F.lit(2 ** 31 - 1), lambda following, s: (
+        F.when(s["rank"] == 0, s["start"]).otherwise(following), mark(s, s["hit"] | (s["end"] > following))), marked))
+    return F.when(F.size(loose) > 0, F.filter(whole, lambda s: (s["rank"] == 1) & ~s["hit"])).otherwise(F.array().cast(f"array<{marked}>"))
 
 
 def _vote(yes: Column, no: Column | None = None) -> Column:
@@ -127,6 +183,7 @@ def _vote(yes: Column, no: Column | None = None) -> Column:
 def _with_spans(docs: DataFrame, text: str) -> DataFrame:
     """Add ``pii_strict`` and ``pii_loose``, arrays of spans; the loose ones carry votes and do
     not overlap a strict one."""
+    known = known_patterns(docs.sparkSession)
     digit = F.col("pii_text").rlike("[0-9]")
     needs = {"email": F.col("pii_text").contains("@"), "ip": digit & F.col("pii_text").contains("."), "card": digit,
              "phone": digit & F.col("pii_text").contains("+")}
@@ -145,10 +202,9 @@ def _with_spans(docs: DataFrame, text: str) -> DataFrame:
         docs = _matches(docs, f"pii_{kind}", LOOSE[kind], needs[kind])
 
     def judged(kind: str) -> Column:
-        free = F.filter(f"pii_{kind}", lambda s: ~F.exists("pii_strict", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-        return F.transform(free, lambda s: F.struct(
+        return F.transform(_apart(F.col(f"pii_{kind}"), F.col("pii_strict")), lambda s: F.struct(
             F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-            _vote(s["value"].rlike(WELL_FORMED[kind])).alias("form"), _vote(s["value"].rlike(KNOWN[kind])).alias("known"),
+            _vote(s["value"].rlike(WELL_FORMED[kind])).alias("form"), _vote(s["value"].rlike(known[kind])).alias("known"),
             _vote(s["context"].rlike(BEFORE[kind][0]), s["context"].rlike(BEFORE[kind][1])).alias("before")))
 
     return docs.withColumn("pii_loose", F.concat(*[judged(kind) for kind in LOOSE])).drop("pii_text", *[f"pii_{kind}" for kind in LOOSE])
@@ -193,20 +249,21 @@ def estimate(votes: dict[tuple[int, ...], int], rounds: int = 50) -> SpanModel:
     return SpanModel(weights[0], tuple(weights[1:]))
 
 
-def train_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
-    """Estimate the labelers on the candidates of all documents. Only counts of vote patterns,
-    27 at most, reach the driver."""
+def train_span_models(docs: DataFrame, text: str = "text") -> dict[str, SpanModel]:
+    """Estimate the labelers for each kind on the candidates of all documents. Only counts of vote patterns,
+    27 a kind at most, reach the driver."""
     loose = _with_spans(docs.select(text), text).select(F.explode_outer("pii_loose").alias("s")).where("s IS NOT NULL")
-    counted = loose.groupBy(*[F.col(f"s.{name}").alias(name) for name in LABELERS]).count().collect()
-    return estimate({tuple(row[name] for name in LABELERS): row["count"] for row in counted})
+    counted = loose.groupBy(*[F.col(f"s.{name}").alias(name) for name in ("kind", *LABELERS)]).count().collect()
+    return {kind: estimate({tuple(row[name] for name in LABELERS): row["count"] for row in counted if row["kind"] == kind}) for kind in LOOSE}
 
 
-def with_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
+def with_personal_data(docs: DataFrame, models: dict[str, SpanModel], text: str = "text") -> DataFrame:
     """Add ``pii_strict`` and ``pii_spans``: arrays of (kind, start, end) with code point offsets, end
     exclusive. ``pii_strict`` holds the strict matches; ``pii_spans`` also the accepted candidates,
     by kind as in ``KINDS`` and then by start."""
     found = _with_spans(docs, text)
-    plain = F.transform(F.filter("pii_loose", model.accepts), lambda s: F.struct(s["kind"], s["start"], s["end"]))
+    accepted = F.filter("pii_loose", lambda s: functools.reduce(or_, [(s["kind"] == kind) & model.accepts(s) for kind, model in models.items()]))
+    plain = F.transform(accepted, lambda s: F.struct(s["kind"], s["start"], s["end"]))
     found = found.withColumn("pii_all", F.concat("pii_strict", plain))
     in_order = F.concat(*[F.array_sort(_of_kind("pii_all", kind)) for kind in KINDS])
     return found.withColumn("pii_spans", in_order).drop("pii_loose", "pii_all")
@@ -225,7 +282,7 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     null, repeated rows each get their result, and an empty table gives an empty result.
     """
     rows = docs.select("doc_id", text)
-    found = with_personal_data(rows, train_span_model(rows, text), text)
+    found = with_personal_data(rows, train_span_models(rows, text), text)
     counts = [F.size(_of_kind("pii_strict", kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed("pii_strict"), 256).alias("base_sha256"), _listed("pii_spans").alias("spans"))
 
@@ -235,15 +292,24 @@ def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
     columns stay; spans that overlap are replaced together, and a null text stays null."""
     # The row travels as one column, so that its names cannot clash with those used here.
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    found = with_personal_data(rows, train_span_model(rows))
+    found = with_personal_data(rows, train_span_models(rows))
     by_start = found.withColumn("pii_spans", F.array_sort(F.transform("pii_spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))))
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        mark = F.when(span["start"] >= state["at"], F.concat(before, F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], mark).alias("out"))
+    def cut(at: Column, span: Column) -> tuple[Column, Column]:
+        # An overlapping span has no text before it and no mark of its own.
+        mark = F.when(span["start"] >= at, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
+        return F.greatest(at, span["end"]), F.struct(at.alias("at"), F.greatest(at, span["start"]).alias("to"), mark.alias("mark"))
+
+    by_start = by_start.withColumn("pii_cuts", running(F.col("pii_spans"), F.lit(0), cut, "struct<at:int,to:int,mark:string>"))
+
+    def replaced(number: Column) -> Column:
+        """Text of a block of cuts. A place in a text is found by counting from its start, so the block is cut out first."""
+        cuts = F.slice("pii_cuts", number * AT_ONCE + 1, F.lit(AT_ONCE))
+        return _bind(cuts, lambda own: _bind(
+            F.substring("text", own[0]["at"] + 1, F.element_at(own, -1)["to"] - own[0]["at"]),
+            lambda part: F.array_join(F.transform(own, lambda c: F.concat(F.substring(part, c["at"] - own[0]["at"] + 1, c["to"] - c["at"]), c["mark"])), "")))
 
-    whole = F.aggregate("pii_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                        lambda state: F.concat(state["out"], F.substring("text", state["at"] + 1, F.length("text"))))
-    hidden = F.when(F.size("pii_spans") > 0, whole).otherwise(F.col("text"))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("pii_cuts") - 1) / AT_ONCE).cast("int")), replaced)
+    rest = F.substring("text", F.array_max(F.transform("pii_spans", lambda s: s["end"])) + 1, F.length("text"))
+    hidden = F.when(F.size("pii_spans") > 0, F.concat(F.array_join(blocks, ""), rest)).otherwise(F.col("text"))
     return by_start.select(*[(hidden if name == text else F.col("row")[name]).alias(name) for name in docs.columns])

@@ -72,7 +72,9 @@ def near_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
         mask = (1 << high) - (1 << low)
         slots += [F.struct(F.lit(signed(1 << bit)).alias("bit"), F.lit(signed(mask)).alias("mask"),
                            F.lit(bit == low).alias("first"), F.lit(bit).alias("no")) for bit in range(low, high)]
-    values = fingerprints.select("fp").where("fp IS NOT NULL").distinct()
+    # Few tasks may hold all fingerprints, which are small; their variants need more.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = fingerprints.select("fp").where("fp IS NOT NULL").distinct().repartition(tasks)
     variants = values.select("fp", F.explode(F.array(*slots)).alias("slot")).select(
         "fp", F.col("slot.no").cast("tinyint").alias("no"),
         F.xxhash64("slot.no", F.expr("fp & slot.mask & ~slot.bit")).alias("variant"))

@@ -25,9 +25,14 @@ def test_languages_are_told_apart_on_held_out_documents(spark):
 
 
 def test_counts_do_not_depend_on_slices(monkeypatch):
-    text = "Ein überaus langer Text " * 40
-    whole = dict(zip(*map(list, language.ngrams(text))))
-    assert sum(whole.values()) == 3 * len(text) - 3
+    for text in ("Ein überaus langer Text İ " * 40, "a", "ab", "abc"):
+        whole = language.ngrams(text)
+        for size in (1, 2, 3, 100):
+            with monkeypatch.context() as patch:
+                patch.setattr(language, "CHARS_AT_ONCE", size)
+                assert [x.tolist() for x in language.ngrams(text)] == [x.tolist() for x in whole]
+        n = len(text.lower())
+        assert whole[1].sum() == n + max(0, n - 1) + max(0, n - 2)
 
 
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style><script>var t="</p>";</script></head>
@@ -73,6 +78,31 @@ def test_only_elements_beside_the_article_are_set_aside(page, text):
     assert html_text.main_text(page) == text
 
 
+LONG = "<p>" + "many words of a comment " * 20 + "</p>"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><h1>Title</h1><p>the article</p><section class='comments'>{long}</section></article>", "Title the article"),
+    ("<article><p>the article</p></article><div id='comments'><h3>Comments</h3>{long}</div>", "the article"),
+    ("<main><article><p>the article</p><article class='comment'>{long}</article></article></main>", "the article"),
+    ("<article><p>the article</p></article><article class='comment'>{long}</article>", "the article"),
+    ("<div><p>the article</p><ol class='comment-list'><li>{long}</li></ol></div>", "the article"),
+    ("<article class='comment'><p>all there is</p></article>", "all there is"),
+])
+def test_comments_of_any_length_are_left_out(page, text):
+    assert html_text.main_text(page.format(long=LONG)) == text
+
+
+def test_pages_that_mark_their_article_vote_and_follow_the_winner(spark):
+    """On a host that agrees on its article element, a page keeps to it even if more text stands around."""
+    page = "<body><div class='wrap'><article class='post-{n}'><h1>T{n}</h1><p>{text}</p></article></div><div class='x'><p>{more}</p></div></body>"
+    texts = ["long text " * 30, "other text " * 30, "third text " * 30, "short"]
+    rows = [(i, "http://h.example/", page.format(n=i, text=t, more="around it " * 9)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert html_text.proposed_container(rows[0][2])[0] == "/div.wrap/article.post-#"
+    assert {r.page_id: r.text for r in html_text.extract_pages(table).collect()} == {i: f"T{i} {t}".strip() for i, t in enumerate(texts)}
+
+
 # Made-up turns: control strings and backslashes in any order.
 spoken = st.lists(st.sampled_from([*chat.INSTRUCTIONS.controls, "\\", "[", "<", "/", "a", " "]), max_size=8).map("".join)
 
