@@ -8,7 +8,7 @@ once, always as an identical row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.binary import decode_utf8
@@ -145,6 +145,40 @@ def stream_messages_to_table(spark: SparkSession, data_dir: str, out_path: str |
     return written.select("topic", "part_no", "msg_offset", "msg_ts", "msg_key", "text")
 
 
+def tickets_with_latest_note(spark: SparkSession, data_dir: str, tickets: str = "ticket-text", notes: str = "app-notes") -> DataFrame:
+    """Each record of one topic with the latest record that another topic had for the same key by then:
+    ``part_no, msg_offset, msg_ts, text, note_ts, note_text``. A tombstone as the latest note means no note.
+
+    A key's records are matched hour by hour. Each hour starts with the last note before it, so a key with very many records is not one
+    task's work."""
+    log = messages(spark, data_dir).where(F.col("topic").isin(tickets, notes)).dropDuplicates(RECORD_ID)
+    is_note = F.col("topic") == notes
+    note = F.struct("msg_ts", "part_no", "msg_offset", "msg_value")
+    rows = log.select("msg_key", F.date_trunc("hour", "msg_ts").alias("hour"), F.when(is_note, note).alias("note"), F.when(~is_note, note).alias("ticket"),
+                      "msg_ts", F.when(is_note, 0).otherwise(1).alias("rank"), "part_no", "msg_offset")
+    keyed = rows.where("msg_key IS NOT NULL")
+    hours = keyed.groupBy("msg_key", "hour").agg(F.max("note").alias("last_note"))
+    before = F.last("last_note", ignorenulls=True).over(Window.partitionBy("msg_key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    # Null times sort first.
+    handed_on = hours.withColumn("note", before).where("note IS NOT NULL").select("msg_key", "hour", "note")
+    so_far = Window.partitionBy("msg_key", "hour").orderBy("msg_ts", "rank", "part_no", "msg_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = keyed.unionByName(handed_on, allowMissingColumns=True).withColumn("note", F.last("note", ignorenulls=True).over(so_far))
+    found = matched.unionByName(rows.where("msg_key IS NULL").withColumn("note", F.lit(None).cast(rows.schema["note"].dataType))).where("ticket IS NOT NULL")
+    return found.select("ticket.part_no", "ticket.msg_offset", "ticket.msg_ts", decode_utf8(F.col("ticket.msg_value")).alias("text"),
+                        F.when(F.col("note.msg_value").isNotNull(), F.col("note.msg_ts")).alias("note_ts"), decode_utf8(F.col("note.msg_value")).alias("note_text"))
+
+
+# Payloads as bytes, since DuckDB does not decode invalid UTF-8.
+TICKETS_WITH_LATEST_NOTE_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, part_no, msg_offset) * FROM msg_log WHERE topic IN ('ticket-text', 'app-notes'))
+SELECT t.part_no, t.msg_offset, t.msg_ts, t.msg_value AS text,
+       CASE WHEN n.msg_value IS NOT NULL THEN n.msg_ts END AS note_ts, n.msg_value AS note_text
+FROM d t LEFT JOIN d n ON n.topic = 'app-notes' AND n.msg_key = t.msg_key AND n.msg_ts <= t.msg_ts
+WHERE t.topic = 'ticket-text'
+QUALIFY row_number() OVER (PARTITION BY t.part_no, t.msg_offset ORDER BY n.msg_ts DESC NULLS LAST, n.part_no DESC, n.msg_offset DESC) = 1
+"""
+
+
 def stream_message_word_count(spark: SparkSession, data_dir: str, subscribe_type: str = "subscribePattern",
                               topics: str = ".*", table_root: str | None = None,
                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,

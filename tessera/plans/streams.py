@@ -9,7 +9,7 @@ durable sink with a checkpoint and returns the sink's final contents.
 from __future__ import annotations
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -220,6 +220,75 @@ FROM s GROUP BY id, sid
 """
 
 
+HOUR = 3_600_000_000
+MINUTE = 60_000_000
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:
+    """How many sessions of the live feed were open at once at the busiest moment of each UTC hour, and when that was first:
+    ``hour_start, peak_sessions, peak_at``. A session is open from its first event to its last, both included.
+
+    Openings and closings are added up minute by minute and then across the minutes of an hour, so a busy hour is not one task's work."""
+    lines = read_table(spark, data_dir, "arrived_lines", ["value", "event_ts"])
+    sessions = gap_sessions(timed_tokens(lines, ts_col="event_ts"), "word", "ts", gap_seconds).select(
+        F.unix_micros("session_start").alias("start"), F.unix_micros("session_end").alias("end"))
+    hour = lambda at: F.floor(F.col(at) / HOUR)
+    reached = sessions.select("start", "end", F.explode(F.sequence(hour("start"), hour("end"))).alias("hour"))
+    opened = F.struct(F.greatest("start", F.col("hour") * HOUR).alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closed = F.struct(F.col("end").alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    changes = reached.select("hour", F.explode(F.when(hour("end") == F.col("hour"), F.array(opened, closed)).otherwise(F.array(opened))).alias("c"))
+    moments = changes.groupBy("hour", F.floor(F.col("c.at") / MINUTE).alias("minute"), F.col("c.at").alias("at")).agg(
+        F.sum("c.opened").alias("opened"), F.sum("c.closed").alias("closed"))
+    # What closes at a moment is still open then.
+    in_minute = Window.partitionBy("hour", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    open_now = F.sum(F.col("opened") - F.col("closed")).over(in_minute) + F.col("closed")
+    minutes = moments.withColumn("open", open_now).groupBy("hour", "minute").agg(
+        F.max(F.struct("open", (-F.col("at")).alias("at"))).alias("peak"), F.sum(F.col("opened") - F.col("closed")).alias("left"))
+    before = F.coalesce(F.sum("left").over(Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    peaks = minutes.withColumn("before", before).groupBy("hour").agg(
+        F.max(F.struct((F.col("before") + F.col("peak.open")).alias("open"), F.col("peak.at").alias("at"))).alias("peak"))
+    return peaks.select(F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"), F.col("peak.open").alias("peak_sessions"),
+                        F.timestamp_micros(-F.col("peak.at")).alias("peak_at"))
+
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT unnest({TOKENS_SQL}) AS id, epoch_us(event_ts) AS moment FROM arrived_lines),
+f AS (SELECT id, moment, coalesce(moment - lag(moment) OVER (PARTITION BY id ORDER BY moment) < 10000000, false) AS joins FROM t),
+g AS (SELECT id, moment, sum(CASE WHEN joins THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY moment) AS sid FROM f),
+s AS (SELECT min(moment) AS first_at, max(moment) AS last_at FROM g GROUP BY id, sid),
+h AS (SELECT first_at, last_at, unnest(range(first_at // 3600000000, last_at // 3600000000 + 1)) AS hour FROM s),
+m AS (SELECT DISTINCT hour, greatest(first_at, hour * 3600000000) AS moment FROM h),
+c AS (SELECT m.hour, m.moment, count(*) AS sessions FROM m JOIN h ON h.hour = m.hour AND h.first_at <= m.moment AND h.last_at >= m.moment GROUP BY ALL)
+SELECT make_timestamp(hour * 3600000000) AS hour_start, sessions::BIGINT AS peak_sessions, make_timestamp(moment) AS peak_at
+FROM c QUALIFY row_number() OVER (PARTITION BY hour ORDER BY sessions DESC, moment) = 1
+"""
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str, delays_s: tuple[int, ...] = (0, 1, 10, 60, 600, 3600, 10800)) -> DataFrame:
+    """How many lines of the live feed a stream could lose at each watermark delay: ``delay_s, lines, lost_lines``. A line is lost
+    if its event lies more than the delay before the latest event received until then.
+
+    The latest event is found per minute of arrival and then handed on from minute to minute, so no task sees the whole feed."""
+    lines = read_table(spark, data_dir, "arrived_lines", ["arrival_no", "event_ts", "arrived_at"]).select(
+        "arrival_no", F.unix_micros("event_ts").alias("event"), F.unix_micros("arrived_at").alias("arrived"), F.floor(F.unix_micros("arrived_at") / MINUTE).alias("minute"))
+    by_minute = lines.groupBy(F.col("minute").alias("of_minute")).agg(F.max("event").alias("latest"))
+    earlier = by_minute.select("of_minute", F.max("latest").over(Window.orderBy("of_minute").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
+    in_minute = Window.partitionBy("minute").orderBy("arrived", "arrival_no").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.max("event").over(in_minute), "earlier")  # ignores nulls: the first line has nothing before it
+    late = lines.join(earlier, F.col("minute") == F.col("of_minute")).select(F.coalesce(latest - F.col("event"), F.lit(0)).alias("late"))
+    counts = late.agg(F.count("*").alias("lines"), *[F.count_if(F.col("late") > delay * 1_000_000).alias(f"lost_{i}") for i, delay in enumerate(delays_s)])
+    rows = [F.struct(F.lit(delay).alias("delay_s"), F.col("lines"), F.col(f"lost_{i}").alias("lost_lines")) for i, delay in enumerate(delays_s)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+WATERMARK_DELAY_REPORT_SQL = """
+WITH r AS (SELECT epoch_us(event_ts) AS event, max(epoch_us(event_ts)) OVER (ORDER BY arrived_at, arrival_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+           FROM arrived_lines)
+SELECT delay_s::INTEGER AS delay_s, count(event)::BIGINT AS lines, count(*) FILTER (latest - event > delay_s::BIGINT * 1000000)::BIGINT AS lost_lines
+FROM (SELECT unnest([0, 1, 10, 60, 600, 3600, 10800]) AS delay_s) LEFT JOIN r ON true GROUP BY delay_s
+"""
+
+
 def _session_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     return timed_tokens(timed_line_stream(spark, data_dir, max_files_per_trigger))
 

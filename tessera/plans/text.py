@@ -291,3 +291,28 @@ FROM p
 def needle_filter(spark: SparkSession, data_dir: str, needle: str) -> DataFrame:
     """Lines containing ``needle``, as a built-in expression (pushed into the scan plan)."""
     return lines_of(spark, data_dir, ["line_id", "value"]).where(contains_text("value", needle))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set phrases of the corpus. For each pair of neighbouring words of a line, how often it occurs and how many times as often
+    as chance would have it: ``first_word, second_word, count, lift``. Words are the non-empty pieces between spaces."""
+    words = F.filter(F.split("value", " "), lambda word: word != "")
+    lines = read_table(spark, data_dir, "text_lines", ["value"]).select(words.alias("words")).where("size(words) > 1")
+    pairs = lines.select(F.explode(F.arrays_zip(
+        F.slice("words", F.lit(1), F.size("words") - 1).alias("first"), F.slice("words", F.lit(2), F.size("words") - 1).alias("second"))).alias("pair"))
+    counts = pairs.groupBy(F.col("pair.first").alias("first_word"), F.col("pair.second").alias("second_word")).count()
+    firsts = counts.groupBy(F.col("first_word").alias("first")).agg(F.sum("count").alias("of_first"))
+    seconds = counts.groupBy(F.col("second_word").alias("second")).agg(F.sum("count").alias("of_second"))
+    total = counts.agg(F.sum("count").cast("double")).scalar()
+    return (counts.join(firsts, F.col("first_word") == F.col("first")).join(seconds, F.col("second_word") == F.col("second"))
+            .select("first_word", "second_word", "count", (F.col("count") * total / (F.col("of_first").cast("double") * F.col("of_second"))).alias("lift")))
+
+
+CORPUS_PHRASES_SQL = """
+WITH w AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS words FROM text_lines),
+p AS (SELECT unnest(list_zip(words[:-2], words[2:])) AS pair FROM w WHERE len(words) > 1),
+c AS (SELECT pair[1] AS first_word, pair[2] AS second_word, count(*)::BIGINT AS count FROM p GROUP BY ALL)
+SELECT first_word, second_word, count,
+       count * (sum(count) OVER ())::DOUBLE / ((sum(count) OVER (PARTITION BY first_word))::DOUBLE * sum(count) OVER (PARTITION BY second_word)) AS lift
+FROM c
+"""

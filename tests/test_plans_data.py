@@ -26,6 +26,10 @@ CASES = [
     (text.udf_filter_lines, text.UDF_FILTER_LINES_SQL),
     (text.explode_timed_tokens, text.EXPLODE_TIMED_TOKENS_SQL),
     (text.hit_rate, text.HIT_RATE_SQL),
+    (text.corpus_phrases, text.CORPUS_PHRASES_SQL),
+    (streams.peak_concurrent_sessions, streams.PEAK_CONCURRENT_SESSIONS_SQL),
+    (streams.watermark_delay_report, streams.WATERMARK_DELAY_REPORT_SQL),
+    (employees.average_salary_typed, employees.AVERAGE_SALARY_TYPED_SQL),
     (people.people_json_ingest, people.PEOPLE_JSON_INGEST_SQL),
     (people.people_quarantine, people.PEOPLE_QUARANTINE_SQL),
     (people.rejected_name_age_lines, people.REJECTED_NAME_AGE_LINES_SQL),
@@ -204,3 +208,15 @@ def test_parse_json_column_keeps_every_row(spark, data_root, duck):
             assert (row.address.city if row.address else None) == valid[line_id][3]
         else:
             assert row.name is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_tickets_get_the_note_their_account_had_by_then(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    expected = duckdb.sql(messages.TICKETS_WITH_LATEST_NOTE_SQL.replace("FROM msg_log", f"FROM '{folder}/msg_log.parquet'")).fetchall()
+    text_of = lambda payload: None if payload is None else bytes(payload).decode("utf-8", "replace")
+    found = [tuple(r) for r in messages.tickets_with_latest_note(spark, folder).collect()]
+    naive = lambda ts: ts and ts.replace(tzinfo=None)
+    assert {(p, o): (naive(t), x, naive(n), y) for p, o, t, x, n, y in found} == {
+        (p, o): (naive(t), text_of(x), naive(n), text_of(y)) for p, o, t, x, n, y in expected}
+    assert len(found) == len(expected) > 0 and any(row[4] for row in found)
