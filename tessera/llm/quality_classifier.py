@@ -107,6 +107,7 @@ def quality_scores(docs: DataFrame, model: Discriminant) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, model: Discriminant) -> DataFrame:
-    """Documents scored at ``THRESHOLD`` or above, with all their columns."""
+    """Documents scored at ``THRESHOLD`` or above, with all their columns. Null, empty and blank texts are all judged as a
+    text without words: the labelled documents decide whether such texts stay. Repeated rows stay or go together."""
     ship_package(docs.sparkSession)
     return docs.where(quality_score(model) >= THRESHOLD)

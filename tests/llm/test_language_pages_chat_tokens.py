@@ -1,8 +1,13 @@
 """Language, page text, chat and token operators on small made-up rows."""
 
+import html
+import itertools
+import math
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,6 +40,37 @@ def test_counts_do_not_depend_on_slices(monkeypatch):
         assert whole[1].sum() == n + max(0, n - 1) + max(0, n - 2)
 
 
+def test_probabilities_match_a_plain_count_of_ngrams():
+    text = "Ein Text, 2 Zeilen\nÜber İ \U0001F600!"
+    plain = "".join(c if ord(c) > 127 or c.isalpha() else " " for c in text.lower())
+    counts = Counter()
+    for at, n in itertools.product(range(len(plain)), range(3)):
+        if at + n < len(plain):
+            value = ord(plain[at]) * 2654435761 % 2**32
+            for k in range(1, n + 1):
+                value = (value * 2246822519 + ord(plain[at + k]) * 3266489917 + k) % 2**32
+            counts[value >> 32 - language.FEATURE_BITS] += 1
+    assert dict(zip(*map(np.ndarray.tolist, language.ngrams(text)))) == counts
+    rng = np.random.default_rng(1)
+    model = language.LanguageModel(("a", "b", "c"), rng.normal(0, 1, (3, 1 << language.FEATURE_BITS)), rng.random(1 << language.FEATURE_BITS) + 1, 0.7)
+    values = {f: (1 + math.log(n)) * model.idf[f] for f, n in counts.items()}
+    length = math.sqrt(sum(v * v for v in values.values()))
+    odds = [math.exp(sum(w[f] * v for f, v in values.items()) / length / 0.7) for w in model.weights]
+    assert np.allclose(model.probabilities(text), [o / sum(odds) for o in odds])
+
+
+def test_extra_columns_with_clashing_names_are_ignored(spark):
+    names = ["held_out", "lang_pred", "score", "found", "chosen", "of", "share", "label"]
+    docs = spark.createDataFrame([(i, "one text" if i % 2 else "другой текст", "en" if i % 2 else "ru", *names) for i in range(200)],
+                                 ["doc_id", "text", "lang", *names])
+    found = language.languages(docs, language.train_language_model(docs))
+    assert found.columns == ["doc_id", "held_out", "lang_pred", "score"]
+    assert {(r.doc_id % 2, r.lang_pred) for r in found.collect()} == {(0, "ru"), (1, "en")}
+    names = ["turns", "segments", "fault", "found", "formatted"]
+    turns = spark.createDataFrame([(1, 0, "user", "a", *names), (1, 1, "assistant", "b", *names)], ["conv_id", "turn", "role", "text", *names])
+    assert [(r.n_turns, r.loss_chars) for r in jobs.conversation_digests(turns).collect()] == [(2, 1)]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style><script>var t="</p>";</script></head>
 <body class="with-sidebar"><header>Site</header><nav><ul><li>Home</li></ul></nav><div class="ad-box">Buy</div>
 <div class="post-{n}"><h1>A &amp; B</h1><p>one <b>t</b>wo<br>three &lt;x&gt;<p>a < b<!-- no --></p><div class="comments"><p>first!</p></div></div>
@@ -103,6 +139,25 @@ def test_pages_that_mark_their_article_vote_and_follow_the_winner(spark):
     assert {r.page_id: r.text for r in html_text.extract_pages(table).collect()} == {i: f"T{i} {t}".strip() for i, t in enumerate(texts)}
 
 
+# Made-up parts of pages: what belongs to the article, and what stands around it.
+inline = st.lists(st.tuples(st.sampled_from(["{}", "<b>{}</b>", "<a href='/x'>{}</a>", "{}<!-- no -->", "<span class='hint'>{}</span>"]),
+                            st.text(st.sampled_from("ab<&>\"é \n"), min_size=1, max_size=8)), min_size=1, max_size=4)
+block = st.tuples(st.sampled_from(["<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote><p>{}</p></blockquote>", "<div>{}</div>", "<p>{}"]), inline)
+around = st.sampled_from(["", "<nav><a href='/'>Home</a></nav>", "<script>var a = '<p>no</p>';</script>", "<style>p { color: red }</style>", "<div class='ad'>Buy</div>",
+                          "<form><input name='q'><button>Go</button></form>", "<aside>See also</aside>", "<footer>The end</footer>"])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(block, around), min_size=1, max_size=8))
+def test_text_of_any_article_is_that_of_its_blocks(parts):
+    page, expected = "", []
+    for ((tag, pieces), beside) in parts:
+        page += tag.format("".join(form.format(html.escape(text)) for form, text in pieces)) + beside
+        expected += " ".join("".join(text for _, text in pieces).split()).split()
+    page = f"<body><header>Site</header><div class='wrap'><article><h1>Title</h1>{page}</article></div></body>"
+    assert html_text.main_text(page) == " ".join(["Title", *expected])
+
+
 # Made-up turns: control strings and backslashes in any order.
 spoken = st.lists(st.sampled_from([*chat.INSTRUCTIONS.controls, "\\", "[", "<", "/", "a", " "]), max_size=8).map("".join)
 
@@ -137,3 +192,28 @@ def test_token_ids_match_the_model_and_decode_to_the_text(spark):
     assert found.where("lossless AND n_tokens = size(ids)").count() == len(texts)
     assert dict(tokens.decode(found, tokens.read_model(path)).collect()) == {i: t or "" for i, t in enumerate(texts)}
     assert tokens.encode(table.limit(0), tokens.read_model(path)).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer model")
+def test_token_ids_are_those_of_plain_merging(spark):
+    """Join the neighbours whose union ranks highest until none is a piece; characters without a piece become bytes."""
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    rank = {model.id_to_piece(i): model.get_score(i) for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+
+    def merged(text):
+        parts = list("▁" + text.replace(" ", "▁")) if text else []
+        while True:
+            pairs = [(-rank[a + b], i) for i, (a, b) in enumerate(itertools.pairwise(parts)) if a + b in rank]
+            if not pairs:
+                return [i for p in parts for i in ([model.piece_to_id(p)] if p in rank else [model.piece_to_id(f"<0x{b:02X}>") for b in p.encode()])]
+            at = min(pairs)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+    rng = random.Random(3)
+    words = ["the", "unbelievable", "tokens", "aaaaaaa", "été", "日本語", "\U0001F600", "3.14159", "x_y", " ", "\n", "don't", "ﬀ"]
+    texts = ["", *(rng.choice(["", " "]).join(rng.choices(words, k=rng.randint(1, 15))) for _ in range(100))]
+    found = tokens.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), tokens.read_model(path))
+    assert {r.doc_id: r.ids for r in found.collect()} == {i: merged(t) for i, t in enumerate(texts)}
