@@ -18,7 +18,7 @@ from tessera.sources import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. A null text is judged like an empty one."""
     return quality_classifier.good_documents(docs, quality_classifier.train_classifier(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -42,7 +42,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents with the SentencePiece model in the folder named by ``TOKENIZER_DIR``."""
+    """Encode the documents with the SentencePiece model in the folder named by ``TOKENIZER_DIR``.
+    A null text has no ids, like an empty one."""
     return tokens.encode(docs, tokens.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)))
 
 
