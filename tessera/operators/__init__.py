@@ -16,8 +16,11 @@ from tessera.operators.messages import (
     hourly_records,
     latest_per_key,
     live_keys,
+    missing_offsets,
     partition_offsets,
+    versions_per_key,
 )
+from tessera.operators.neighbours import with_next
 from tessera.operators.people import (
     clean_people_json,
     parse_delimited_fields,
@@ -71,6 +74,7 @@ __all__ = [
     "map_values",
     "matching_line_length",
     "mergeable_average",
+    "missing_offsets",
     "parse_delimited_fields",
     "parse_json_strings",
     "parse_name_age_lines",
@@ -87,5 +91,7 @@ __all__ = [
     "sum_values",
     "token_totals",
     "top_words",
+    "versions_per_key",
+    "with_next",
     "word_count",
 ]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.binary import byte_length, decode_utf8
+from tessera.operators.neighbours import with_next
 from tessera.sinks.stream_tables import latest_rows
 
 RECORD_ID = ["topic", "part_no", "msg_offset"]
@@ -43,6 +44,14 @@ def partition_offsets(records: DataFrame) -> DataFrame:
         (F.col("deliveries") - F.col("records")).cast("bigint").alias("repeats"))
 
 
+def missing_offsets(records: DataFrame, offsets_per_block: int = 1_000_000) -> DataFrame:
+    """The runs of offsets that each (topic, part_no) lacks between its first and its last record:
+    ``topic, part_no, first_missing, last_missing, missing``. Repeated deliveries leave no gap."""
+    found = with_next(records.select(*RECORD_ID), ["topic", "part_no"], ["msg_offset"], F.floor(F.col("msg_offset") / offsets_per_block))
+    return found.select("topic", "part_no", (F.col("msg_offset") + 1).alias("first_missing"), (F.col("next.msg_offset") - 1).alias("last_missing")).where(
+        "last_missing >= first_missing").withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
+
+
 def hourly_records(records: DataFrame) -> DataFrame:
     """Distinct records per topic and UTC hour of producer time, with keyed records and
     payload bytes. Late records count in the hour of their own timestamp.
@@ -85,3 +94,20 @@ def live_keys(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("msg_value").isNotNull()).select(
         "topic", decode_utf8("msg_key").alias("msg_key"), "msg_ts", "part_no", "msg_offset",
         decode_utf8("msg_value").alias("text"))
+
+
+def versions_per_key(records: DataFrame) -> DataFrame:
+    """Every value that each (topic, msg_key) had, and how long:
+    ``topic, msg_key, valid_from, valid_to, part_no, msg_offset, text``.
+
+    A value holds from its own time until that of the key's next record in the order of :func:`latest_per_key`; ``valid_to`` is null
+    for a current one. A tombstone ends a value and is none itself. Records without a key are ignored, and repeated
+    deliveries count once."""
+    order = ["msg_ts", "part_no", "msg_offset"]
+    keyed = records.where("msg_key IS NOT NULL").select("topic", "msg_key", *order, "msg_value")
+    found = with_next(keyed, ["topic", "msg_key"], order, F.date_trunc("hour", "msg_ts"))
+    # Copies of a record follow each other; the last one has the next record.
+    repeated = F.col("next").eqNullSafe(F.struct(*order))
+    return found.where(F.col("msg_value").isNotNull() & ~repeated).select(
+        "topic", decode_utf8("msg_key").alias("msg_key"), F.col("msg_ts").alias("valid_from"), F.col("next.msg_ts").alias("valid_to"),
+        "part_no", "msg_offset", decode_utf8("msg_value").alias("text"))

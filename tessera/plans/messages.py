@@ -18,7 +18,9 @@ from tessera.operators.messages import (
     hourly_records,
     latest_per_key,
     live_keys,
+    missing_offsets,
     partition_offsets,
+    versions_per_key,
 )
 from tessera.operators.words import word_count
 from tessera.runtime import fresh_path
@@ -56,6 +58,19 @@ FROM r GROUP BY topic, part_no
 """
 
 
+def missing_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to fetch again after an ingest with losses: each run of missing offsets inside a log partition,
+    ``topic, part_no, first_missing, last_missing, missing``."""
+    return missing_offsets(messages(spark, data_dir, RECORD_ID))
+
+
+MISSING_OFFSET_RANGES_SQL = """
+WITH n AS (SELECT topic, part_no, msg_offset, lead(msg_offset) OVER (PARTITION BY topic, part_no ORDER BY msg_offset) AS following FROM msg_log)
+SELECT topic, part_no, msg_offset + 1 AS first_missing, following - 1 AS last_missing, following - msg_offset - 1 AS missing
+FROM n WHERE following > msg_offset + 1
+"""
+
+
 def hourly_records_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records per topic and UTC hour of producer time:
     ``topic, hour_start, records, keyed_records, payload_bytes``."""
@@ -179,6 +194,21 @@ QUALIFY row_number() OVER (PARTITION BY t.part_no, t.msg_offset ORDER BY n.msg_t
 """
 
 
+def key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log as a history table: every value of each key with the time it held, so that
+    ``valid_from <= t AND (valid_to > t OR valid_to IS NULL)`` gives the table of :func:`compact_latest_per_key` as it was at any time t:
+    ``topic, msg_key, valid_from, valid_to, part_no, msg_offset, text``."""
+    return versions_per_key(messages(spark, data_dir))
+
+
+# Keys and payloads as bytes, since DuckDB does not decode invalid UTF-8.
+KEY_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, part_no, msg_offset) * FROM msg_log WHERE msg_key IS NOT NULL),
+n AS (SELECT *, lead(msg_ts) OVER (PARTITION BY topic, msg_key ORDER BY msg_ts, part_no, msg_offset) AS valid_to FROM d)
+SELECT topic, msg_key, msg_ts AS valid_from, valid_to, part_no, msg_offset, msg_value AS text FROM n WHERE msg_value IS NOT NULL
+"""
+
+
 def stream_message_word_count(spark: SparkSession, data_dir: str, subscribe_type: str = "subscribePattern",
                               topics: str = ".*", table_root: str | None = None,
                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,

@@ -57,6 +57,7 @@ CASES = [
     (users.write_users_partitioned_bucketed, users.WRITE_USERS_PARTITIONED_BUCKETED_SQL),
     (users.users_file_query, users.USERS_FILE_QUERY_SQL),
     (messages.msg_partition_offsets, messages.MSG_PARTITION_OFFSETS_SQL),
+    (messages.missing_offset_ranges, messages.MISSING_OFFSET_RANGES_SQL),
     (messages.hourly_records_per_topic, messages.HOURLY_RECORDS_PER_TOPIC_SQL),
     (streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     (streams.stream_word_count_to_table, streams.STREAM_WORD_COUNT_TO_TABLE_SQL),
@@ -220,3 +221,16 @@ def test_tickets_get_the_note_their_account_had_by_then(spark, data_root, scale)
     assert {(p, o): (naive(t), x, naive(n), y) for p, o, t, x, n, y in found} == {
         (p, o): (naive(t), text_of(x), naive(n), text_of(y)) for p, o, t, x, n, y in expected}
     assert len(found) == len(expected) > 0 and any(row[4] for row in found)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_history_holds_every_value_of_each_key(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    expected = duckdb.sql(messages.KEY_HISTORY_SQL.replace("FROM msg_log", f"FROM '{folder}/msg_log.parquet'")).fetchall()
+    plain = lambda value: bytes(value).decode("utf-8", "replace") if isinstance(value, (bytes, bytearray)) else value.replace(tzinfo=None) if hasattr(value, "tzinfo") else value
+    history = messages.key_history(spark, folder)
+    found = history.collect()
+    assert sorted(map(repr, (tuple(map(plain, r)) for r in found))) == sorted(map(repr, (tuple(map(plain, r)) for r in expected)))
+    current = history.where("valid_to IS NULL").select("topic", "msg_key", "valid_from", "part_no", "msg_offset", "text")
+    latest = messages.compact_latest(messages.messages(spark, folder))
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, latest.collect()))
