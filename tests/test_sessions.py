@@ -2,6 +2,7 @@ import datetime
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tessera.operators.sessions import combine_events, gap_sessions, session_state_function
 
@@ -124,3 +125,18 @@ def test_session_stream_emits_updates_then_expiry(spark, scratch):
         query.stop()
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("id", "duration_ms", "num_events", "expired").collect())
     assert got == [("a", 3000, 2, False), ("a", 3000, 2, True), ("b", 0, 1, False), ("b", 0, 1, True)]
+
+
+def test_every_session_of_the_expiry_job_ends_once(spark, data_root):
+    """The whole job: one update and one last row for each token, with the counts of a plain aggregate."""
+    from tessera.plans.streams import stream_session_expiry
+    from tessera.sources import read_table
+    from tessera.streaming import timed_tokens
+    folder = f"{data_root}/sf0.001"
+    events = timed_tokens(read_table(spark, folder, "timed_lines"), ts_col="ts").groupBy("word").agg(
+        F.max(F.unix_millis("ts")).alias("last"), F.min(F.unix_millis("ts")).alias("first"), F.count("*").alias("events"))
+    expected = {(r.word, r["last"] - r["first"], r.events) for r in events.collect()}
+    found = stream_session_expiry(spark, folder, timeout_ms=3000, deadline_s=90).collect()
+    for expired in (False, True):
+        rows = [(r.id, r.duration_ms, r.num_events) for r in found if r.expired == expired]
+        assert len(rows) == len(expected) and set(rows) == expected
