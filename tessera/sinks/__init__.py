@@ -11,7 +11,7 @@ from tessera.sinks.files import (
     write_static_partition,
     write_text,
 )
-from tessera.sinks.jdbc import sync_jdbc_table, write_jdbc_options, write_jdbc_properties
+from tessera.sinks.jdbc import execute_jdbc, quote_jdbc, sync_jdbc_table, write_jdbc_options, write_jdbc_properties
 from tessera.sinks.stream_tables import StreamTable, append_batch, appended_rows, latest_rows, not_stored
 
 __all__ = [
@@ -21,8 +21,10 @@ __all__ = [
     "convert_format",
     "create_database",
     "drop_table",
+    "execute_jdbc",
     "latest_rows",
     "not_stored",
+    "quote_jdbc",
     "save_bucketed_table",
     "save_table",
     "sync_jdbc_table",
